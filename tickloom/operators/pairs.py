@@ -11,7 +11,7 @@ per bucket before the join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -76,3 +76,30 @@ def align_pairs_lagged(
         .where(F.col("symbol1") < F.col("symbol2"))
         .select(*keys, width, "shift", "symbol1", "symbol2", "t", "close1", "close2")
     )
+
+
+def symbol_codes(closes: DataFrame, symbol: str = "symbol") -> DataFrame:
+    """Dictionary ``symbol, code``: dense integers in binary string order.
+
+    Pair pipelines sort and shuffle tens of rows per close; carrying two small
+    integers instead of two strings makes those sorts and hashes cheaper.
+    ``code1 < code2`` exactly when ``symbol1 < symbol2``.  The dictionary has
+    one row per instrument, so ranking it in one partition is cheap.
+    """
+    distinct = closes.select(symbol).distinct()
+    return distinct.select(symbol, F.dense_rank().over(Window.orderBy(symbol)).cast("int").alias("code"))
+
+
+def encode_symbols(closes: DataFrame, codes: DataFrame, symbol: str = "symbol") -> DataFrame:
+    """Replace ``symbol`` by its integer code."""
+    return closes.join(codes, symbol).drop(symbol).withColumnRenamed("code", symbol)
+
+
+def decode_pairs(df: DataFrame, codes: DataFrame) -> DataFrame:
+    """Turn ``symbol1``/``symbol2`` codes back into symbols (columns keep their order)."""
+    c1 = codes.select(F.col("code").alias("symbol1"), F.col("symbol").alias("_s1"))
+    c2 = codes.select(F.col("code").alias("symbol2"), F.col("symbol").alias("_s2"))
+    out = df.join(c1, "symbol1").join(c2, "symbol2")
+    return out.select(
+        *[F.col("_s1").alias(c) if c == "symbol1" else F.col("_s2").alias(c) if c == "symbol2" else F.col(c) for c in df.columns]
+    )

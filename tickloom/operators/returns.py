@@ -31,7 +31,9 @@ def previous_row(
     null ``prev_t``.  With ``within_day`` the series restarts every day.
     """
     chunk = "_chunk"
-    df = df.withColumn(chunk, F.floor(F.col(t) / F.lit(DAY_MS)).cast("long"))
+    # One explicit exchange by (key, day): the in-chunk lag and the per-chunk
+    # summary both read it, so the input is computed and shuffled once.
+    df = df.withColumn(chunk, F.floor(F.col(t) / F.lit(DAY_MS)).cast("long")).repartition(*keys, chunk)
     w = Window.partitionBy(*keys, chunk).orderBy(t)
     lagged = df.select(
         "*",

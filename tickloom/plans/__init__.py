@@ -1 +1,16 @@
 """Whole jobs: each takes a Spark session and the folder holding the tables."""
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what the job ``name`` returns, kept beside the job as ``<name>.sql``.
+
+    The SQL runs over the stored tables registered as views under their own
+    names; tests compare each job with it.
+    """
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

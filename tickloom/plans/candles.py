@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.moments import format_moment, moment_ms
 from tickloom.operators.correlation import pearson, rank_correlations
 from tickloom.operators.graph import connected_components
-from tickloom.operators.pairs import align_pairs, align_pairs_lagged
+from tickloom.operators.pairs import align_pairs, align_pairs_lagged, decode_pairs, encode_symbols, symbol_codes
 from tickloom.operators.returns import pair_returns
 from tickloom.operators.trades import filter_session, with_buckets
 from tickloom.session import run_folder
@@ -44,16 +44,24 @@ def candle_closes(
     return b.repartition("t").dropDuplicates(["t", "symbol"]).select("symbol", "t", "close")
 
 
+def _coded_pairs(spark: SparkSession, base: str, session: tuple[str, str] | None = ("1000", "1800")):
+    closes = candle_closes(spark, base, session)
+    codes = symbol_codes(closes)
+    return align_pairs(encode_symbols(closes, codes), t="t"), codes
+
+
 def aligned_close_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Every pair's closes side by side at each session moment both traded."""
-    a = align_pairs(candle_closes(spark, base), t="t")
-    return a.select("symbol1", "symbol2", format_moment("t").alias("moment"), "close1", "close2")
+    a, codes = _coded_pairs(spark, base)
+    a = a.select("symbol1", "symbol2", format_moment("t").alias("moment"), "close1", "close2")
+    return decode_pairs(a, codes)
 
 
 def pair_return_series(spark: SparkSession, base: str) -> DataFrame:
     """Per pair, simple returns between consecutive shared session moments (null after a zero close)."""
-    r = pair_returns(align_pairs(candle_closes(spark, base), t="t"), ["symbol1", "symbol2"])
-    return r.select(
+    a, codes = _coded_pairs(spark, base)
+    r = pair_returns(a, ["symbol1", "symbol2"])
+    r = r.select(
         "symbol1",
         "symbol2",
         format_moment("t").alias("moment"),
@@ -61,21 +69,23 @@ def pair_return_series(spark: SparkSession, base: str) -> DataFrame:
         "ret1",
         "ret2",
     )
+    return decode_pairs(r, codes)
 
 
 def pair_shared_buckets(spark: SparkSession, base: str) -> DataFrame:
     """How many moments (all hours) each pair shares, and the first and last of them."""
-    a = align_pairs(candle_closes(spark, base, session=None), t="t")
+    a, codes = _coded_pairs(spark, base, session=None)
     g = a.groupBy("symbol1", "symbol2").agg(
         F.count(F.lit(1)).alias("shared"), F.min("t").alias("_lo"), F.max("t").alias("_hi")
     )
-    return g.select(
+    g = g.select(
         "symbol1",
         "symbol2",
         "shared",
         format_moment("_lo").alias("first_moment"),
         format_moment("_hi").alias("last_moment"),
     )
+    return decode_pairs(g, codes)
 
 
 def _pair_corr(spark: SparkSession, base: str, min_returns: int = 2) -> DataFrame:
@@ -83,8 +93,9 @@ def _pair_corr(spark: SparkSession, base: str, min_returns: int = 2) -> DataFram
         "symbol", moment_ms("moment").alias("t"), "close", "ms_of_day"
     )
     closes = filter_session(closes, "1000", "1800").select("symbol", "t", "close")
-    r = pair_returns(align_pairs(closes, t="t"), ["symbol1", "symbol2"])
-    return pearson(r, ["symbol1", "symbol2"], min_returns=min_returns)
+    codes = symbol_codes(closes)
+    r = pair_returns(align_pairs(encode_symbols(closes, codes), t="t"), ["symbol1", "symbol2"])
+    return decode_pairs(pearson(r, ["symbol1", "symbol2"], min_returns=min_returns), codes)
 
 
 def pair_correlations(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
@@ -117,8 +128,9 @@ def lagged_correlations_from_candles(spark: SparkSession, base: str) -> DataFram
         .agg(F.max_by("close", "t").alias("close"))
     )
     keys = ["width_ms", "shift", "symbol1", "symbol2"]
-    r = pair_returns(align_pairs_lagged(closes, list(range(-3, 4))), keys)
-    corr = pearson(r, keys, min_returns=2)
+    codes = symbol_codes(closes)
+    r = pair_returns(align_pairs_lagged(encode_symbols(closes, codes), list(range(-3, 4))), keys)
+    corr = decode_pairs(pearson(r, keys, min_returns=2), codes)
     return corr.select(
         "symbol1",
         "symbol2",
@@ -136,9 +148,9 @@ def correlation_clusters(spark: SparkSession, base: str, threshold: float = 0.6,
     ``|corr| >= threshold``.  Output: ``symbol, cluster, size`` where the
     cluster is named by its smallest symbol.
     """
-    closes = candle_closes(spark, base)
-    r = pair_returns(align_pairs(closes, t="t"), ["symbol1", "symbol2"])
-    corr = pearson(r, ["symbol1", "symbol2"], min_returns=min_steps)
+    a, codes = _coded_pairs(spark, base)
+    r = pair_returns(a, ["symbol1", "symbol2"])
+    corr = decode_pairs(pearson(r, ["symbol1", "symbol2"], min_returns=min_steps), codes)
     edges = corr.where(F.abs("corr") >= threshold).select(F.col("symbol1").alias("src"), F.col("symbol2").alias("dst"))
     labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

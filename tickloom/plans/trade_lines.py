@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.moments import format_moment
 from tickloom.operators import candles as C
 from tickloom.operators.correlation import pearson
-from tickloom.operators.pairs import align_pairs_lagged, signed_shifts
+from tickloom.operators.pairs import align_pairs_lagged, decode_pairs, encode_symbols, signed_shifts, symbol_codes
 from tickloom.operators.returns import pair_returns
 from tickloom.operators.trades import (
     filter_days,
@@ -146,9 +146,10 @@ def _lagged(
 ) -> DataFrame:
     d = filter_symbols(_deals(spark, base, exact_fields=8), pattern, match="prefix")
     closes = C.close_series(d, [w * 1000 for w in widths_s], break_ties=True).drop("last_deal_id")
-    aligned = align_pairs_lagged(closes, signed_shifts(shifts))
+    codes = symbol_codes(closes)
+    aligned = align_pairs_lagged(encode_symbols(closes, codes), signed_shifts(shifts))
     keys = ["width_ms", "shift", "symbol1", "symbol2"]
-    corr = pearson(pair_returns(aligned, keys), keys, min_returns=2)
+    corr = decode_pairs(pearson(pair_returns(aligned, keys), keys, min_returns=2), codes)
     return corr.select(
         "symbol1", "symbol2", (F.col("width_ms") / 1000).cast("int").alias("width_s"), "shift", "corr"
     )

@@ -42,9 +42,12 @@ def parse_trade_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``reason`` (null for a header or a usable deal).  One trailing CR is
     ignored.  Fields after the eighth are ignored.
     """
-    text = F.regexp_replace(F.col(line_col), r"\r$", "")
-    fields = F.split(text, ",", -1)
-    df = lines.withColumn("_text", text).withColumn("_f", fields)
+    c = F.col(line_col)
+    text = F.when(c.endswith("\r"), F.expr(f"substring(`{line_col}`, 1, length(`{line_col}`) - 1)")).otherwise(c)
+    # The split is produced by a one-element explode: filters on the parsed
+    # fields cannot be pushed below a generator, so the line is split once per
+    # row instead of once per predicate that reads a field.
+    df = lines.withColumn("_text", text).withColumn("_f", F.explode(F.array(F.split("_text", ",", -1))))
     f = F.col("_f")
     moment = _field(f, 2)
     direction = _field(f, 7)
