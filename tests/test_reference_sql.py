@@ -16,7 +16,18 @@ from tests.conftest import duck
 from tests.helpers import assert_frames_match
 from tickloom.plans import reference_sql, reference_sql_names
 
-MODULES = [importlib.import_module(f"tickloom.plans.{m}") for m in ("ticks", "trade_lines", "candles", "text", "logs")]
+MODULES = [
+    importlib.import_module(m)
+    for m in (
+        "tickloom.plans.ticks",
+        "tickloom.plans.trade_lines",
+        "tickloom.plans.candles",
+        "tickloom.plans.candle_tables",
+        "tickloom.plans.text",
+        "tickloom.plans.logs",
+        "tickloom.streaming.jobs",
+    )
+]
 
 # Result key of every job with reference SQL (the columns that identify a row).
 KEYS = {
@@ -68,6 +79,14 @@ KEYS = {
     "word_counts": ["word"],
     "word_length_histogram": ["word_len"],
     "word_length_histogram_utf16": ["word_len"],
+    "export_candle_files": ["symbol", "moment"],
+    "incremental_candles_by_day": ["symbol", "moment"],
+    "streaming_session_candles": ["symbol", "moment"],
+    "streaming_daily_range": ["day", "symbol"],
+    "streaming_trade_ingest": ["deal_id"],
+    "streaming_job_log_stats": ["log_file"],
+    "streaming_lagged_correlations": ["symbol1", "symbol2", "width_s", "shift"],
+    "streaming_word_counts": ["word"],
 }
 
 

@@ -86,3 +86,40 @@ def test_word_counts_each_line_once(spark, data_root, tmp_path):
     got = jobs.current_top_words(spark, f"{out}/table").toPandas()
     exp = duck(base).execute(reference_sql("streaming_word_counts")).df()
     assert_frames_match(got, exp, ["word"])
+
+
+def test_incremental_candle_table_absorbs_late_deals(spark, data_root, tmp_path):
+    from tickloom.plans import candle_tables
+
+    base = os.path.join(data_root, "sf0.01")
+    ticks = spark.read.parquet(f"{base}/ticks.parquet")
+    early = str(tmp_path / "early")
+    # A first export that misses every fifth deal; the full table arrives later.
+    ticks.where("deal_id % 5 <> 0").coalesce(1).write.parquet(f"{early}/ticks.parquet")
+    root = str(tmp_path / "table")
+    days = sorted(r[0] for r in ticks.selectExpr("substr(moment, 1, 8)").distinct().collect() if r[0] and r[0].isdigit())
+    candle_tables.update_candles_by_day(spark, early, root, days=days[::-1], batch_days=4)
+    assert candle_tables.finished_days(spark, root) >= set(days[:3])
+    # Restart: nothing left to do, the table is unchanged.
+    before = candle_tables.read_candle_table(spark, root).count()
+    candle_tables.update_candles_by_day(spark, early, root, days=days)
+    assert candle_tables.read_candle_table(spark, root).count() == before
+    # Late deals: reprocess every day (some twice, in another order) from the full table.
+    candle_tables.update_candles_by_day(spark, base, root, days=days[5:] + days, batch_days=7, redo=True)
+    got = candle_tables.read_candle_table(spark, root).toPandas()
+    exp = duck(base).execute(reference_sql("incremental_candles_by_day")).df()
+    assert_frames_match(got, exp, ["symbol", "moment"])
+
+
+def test_exported_candle_files_read_back_exactly(spark, data_root, tmp_path):
+    from tickloom.plans import candle_tables, ticks
+    from tickloom.sources.candle_files import read_candle_files, validated_candles
+
+    base = os.path.join(data_root, "sf0.01")
+    out = str(tmp_path / "export")
+    candle_tables.export_candle_files(spark, base, output=out).count()
+    back = validated_candles(read_candle_files(spark, out)).select("symbol", "moment", "open", "high", "low", "close")
+    assert_frames_match(back.toPandas(), ticks.session_candles(spark, base).toPandas(), ["symbol", "moment"], tol=0)
+    lines = read_candle_files(spark, out).count()
+    candle_tables.export_candle_files(spark, base, output=out).count()
+    assert read_candle_files(spark, out).count() == lines
