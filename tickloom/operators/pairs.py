@@ -57,24 +57,42 @@ def align_pairs_lagged(
     of one plan: the right side is exploded over the shifts and moved by
     ``k*width``, then equi-joined on ``(width, t)``.
 
+    When the shifts are symmetric, only ``k >= 0`` is joined: a joined row
+    with ``symbol1 > symbol2`` at shift ``k`` is the row of the swapped pair at
+    shift ``-k`` (moved back by ``k*width``), so the exploded side and the join
+    work are halved while the output is unchanged.
+
     Output: ``keys..., width, shift, symbol1, symbol2, t, close1, close2`` where
     ``t`` is ``symbol1``'s moment.
     """
     keys = list(keys or [])
     ks = sorted({int(k) for k in shifts})
+    symmetric = ks == sorted({-k for k in ks})
+    joined_ks = [k for k in ks if k >= 0] if symmetric else ks
     left = closes.select(
         *keys, width, F.col("symbol").alias("symbol1"), F.col(t).alias("t"), F.col(close).alias("close1")
     )
     right = (
         closes.select(*keys, width, F.col("symbol").alias("symbol2"), F.col(t).alias("_u"), F.col(close).alias("close2"))
-        .withColumn("shift", F.explode(F.array(*[F.lit(k) for k in ks])))
+        .withColumn("shift", F.explode(F.array(*[F.lit(k) for k in joined_ks])))
         .withColumn("t", F.col("_u") + F.col("shift").cast("long") * F.col(width))
-        .drop("_u")
     )
-    return (
-        left.join(right, on=[*keys, width, "t"], how="inner")
-        .where(F.col("symbol1") < F.col("symbol2"))
-        .select(*keys, width, "shift", "symbol1", "symbol2", "t", "close1", "close2")
+    joined = left.join(right, on=[*keys, width, "t"], how="inner")
+    cols = [*keys, width, "shift", "symbol1", "symbol2", "t", "close1", "close2"]
+    if not symmetric:
+        return joined.where(F.col("symbol1") < F.col("symbol2")).select(*cols)
+    forward = F.col("symbol1") < F.col("symbol2")
+    joined = joined.where(forward | ((F.col("symbol1") > F.col("symbol2")) & (F.col("shift") > 0)))
+    swap = ~forward
+    return joined.select(
+        *keys,
+        width,
+        F.when(swap, -F.col("shift")).otherwise(F.col("shift")).alias("shift"),
+        F.when(swap, F.col("symbol2")).otherwise(F.col("symbol1")).alias("symbol1"),
+        F.when(swap, F.col("symbol1")).otherwise(F.col("symbol2")).alias("symbol2"),
+        F.when(swap, F.col("_u")).otherwise(F.col("t")).alias("t"),
+        F.when(swap, F.col("close2")).otherwise(F.col("close1")).alias("close1"),
+        F.when(swap, F.col("close1")).otherwise(F.col("close2")).alias("close2"),
     )
 
 

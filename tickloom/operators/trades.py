@@ -36,7 +36,7 @@ def priced_trades(ticks: DataFrame) -> DataFrame:
     counts), which saves a de-duplication shuffle.
     """
     return (
-        ticks.where(F.col("moment").isNotNull() & is_finite("price"))
+        ticks.where(F.col("moment").isNotNull() & F.col("price").isNotNull() & is_finite("price"))
         .transform(with_moment_ms)
         .where(F.col("ts_ms").isNotNull())
         .withColumn("day", F.substring("moment", 1, 8))

@@ -182,16 +182,19 @@ def candle_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_range_from_candles(spark: SparkSession, base: str) -> DataFrame:
-    """Daily open, high, low, close and candle count per instrument from candle files, all hours."""
-    b = _timed(read_candle_bars(spark, base)).where(F.col("t").isNotNull()).withColumn("day", F.substring("moment", 1, 8))
-    g = b.groupBy("day", "symbol").agg(
-        F.min_by("open", "t").alias("open"),
+    """Daily open, high, low, close and candle count per instrument from candle files, all hours.
+
+    Days are the first 8 characters of the moment and candles are ordered by
+    moment text, so every stored row counts, parseable or not.
+    """
+    b = read_candle_bars(spark, base).withColumn("day", F.substring("moment", 1, 8))
+    return b.groupBy("day", "symbol").agg(
+        F.min_by("open", "moment").alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", "t").alias("close"),
-        F.count_distinct("t").alias("candles"),
+        F.max_by("close", "moment").alias("close"),
+        F.count_distinct("moment").alias("candles"),
     )
-    return g
 
 
 def candle_bar_checks(spark: SparkSession, base: str) -> DataFrame:
