@@ -31,32 +31,38 @@ def previous_row(
     null ``prev_t``.  With ``within_day`` the series restarts every day.
     """
     chunk = "_chunk"
-    # One explicit exchange by (key, day): the in-chunk lag and the per-chunk
-    # summary both read it, so the input is computed and shuffled once.
-    df = df.withColumn(chunk, F.floor(F.col(t) / F.lit(DAY_MS)).cast("long")).repartition(*keys, chunk)
-    w = Window.partitionBy(*keys, chunk).orderBy(t)
+    # One explicit exchange by (key, day): the in-chunk lag, the per-chunk
+    # summary and the join that carries the previous day in all read it, so
+    # the input is computed and shuffled once.  ``_h`` (a hash of the key and
+    # day) leads every partition and sort key: the keys themselves often start
+    # with low-cardinality columns (width, shift), and a leading hash gives the
+    # sorter a discriminating prefix instead of full-row comparisons.
+    df = df.withColumn(chunk, F.floor(F.col(t) / F.lit(DAY_MS)).cast("long"))
+    df = df.withColumn("_h", F.xxhash64(*keys, chunk))
+    part = ["_h", *keys, chunk]
+    df = df.repartition(*part)
+    w = Window.partitionBy(*part).orderBy(t)
     lagged = df.select(
         "*",
         F.lag(t).over(w).alias("prev_t"),
         *[F.lag(v).over(w).alias(f"prev_{v}") for v in values],
     )
     if within_day:
-        return lagged.drop(chunk)
+        return lagged.drop(chunk, "_h")
 
-    last = lagged.groupBy(*keys, chunk).agg(
+    last = lagged.groupBy(*part).agg(
         F.max(t).alias("_last_t"), *[F.max_by(v, t).alias(f"_last_{v}") for v in values]
     )
-    wd = Window.partitionBy(*keys).orderBy(chunk)
+    wd = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(chunk)
     carry = last.select(
-        *keys,
-        chunk,
+        *part,
         F.lag("_last_t").over(wd).alias("_carry_t"),
         *[F.lag(f"_last_{v}").over(wd).alias(f"_carry_{v}") for v in values],
     )
-    joined = lagged.join(carry, on=[*keys, chunk], how="left")
+    joined = lagged.join(carry, on=part, how="left")
     first = F.col("prev_t").isNull()
     return joined.select(
-        *[c for c in lagged.columns if c not in (chunk, "prev_t") and not c.startswith("prev_")],
+        *[c for c in lagged.columns if c not in (chunk, "_h", "prev_t") and not c.startswith("prev_")],
         F.when(first, F.col("_carry_t")).otherwise(F.col("prev_t")).alias("prev_t"),
         *[F.when(first, F.col(f"_carry_{v}")).otherwise(F.col(f"prev_{v}")).alias(f"prev_{v}") for v in values],
     )
