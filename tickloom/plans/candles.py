@@ -16,7 +16,7 @@ from tickloom.operators.correlation import pearson, rank_correlations
 from tickloom.operators.graph import connected_components
 from tickloom.operators.pairs import align_pairs, align_pairs_lagged, decode_pairs, encode_symbols, symbol_codes
 from tickloom.operators.returns import pair_returns
-from tickloom.operators.trades import filter_session, with_buckets
+from tickloom.operators.trades import filter_days, filter_session, with_buckets
 from tickloom.session import run_folder
 from tickloom.sources.candle_files import validated_candles
 from tickloom.sources.tables import read_candle_bars
@@ -88,16 +88,34 @@ def pair_shared_buckets(spark: SparkSession, base: str) -> DataFrame:
     return decode_pairs(g, codes)
 
 
-def _pair_corr(spark: SparkSession, base: str, min_returns: int = 2) -> DataFrame:
-    closes = validated_candles(read_candle_bars(spark, base)).select(
+def correlations_from_candles(
+    bars: DataFrame,
+    date_from: str | None = None,
+    date_to: str | None = None,
+    time_from: str | None = "1000",
+    time_to: str | None = "1800",
+    min_returns: int = 2,
+) -> DataFrame:
+    """Pair return correlations over candle rows with the correlation job's parameters.
+
+    Candles are validated first (the job fails on a missing close), then kept
+    for days ``[from, to)`` and candle starts ``[from, to)`` within each day.
+    Output: ``symbol1, symbol2, corr, n_returns``.
+    """
+    closes = filter_days(validated_candles(bars), date_from, date_to).select(
         "symbol", moment_ms("moment").alias("t"), "close", "ms_of_day"
     )
-    closes = filter_session(closes, "1000", "1800").select("symbol", "t", "close")
+    closes = filter_session(closes, time_from, time_to).select("symbol", "t", "close")
     codes = symbol_codes(closes)
     r = pair_returns(align_pairs(encode_symbols(closes, codes), t="t"), ["symbol1", "symbol2"])
     return decode_pairs(pearson(r, ["symbol1", "symbol2"], min_returns=min_returns), codes)
 
 
+def correlation_report_line():
+    """``symbol1,symbol2<TAB>corr`` report lines."""
+    return F.concat(F.col("symbol1"), F.lit(","), F.col("symbol2"), F.lit("\t"), F.col("corr").cast("string"))
+
+
 def pair_correlations(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Whole job: validated candles → pair returns over shared session moments → ranked report.
 
@@ -105,9 +123,8 @@ def pair_correlations(spark: SparkSession, base: str, output: str | None = None)
     ``symbol1,symbol2<TAB>corr`` ordered by absolute coefficient, descending.
     """
     out = output or run_folder(spark, "pair_correlations")
-    corr = _pair_corr(spark, base).select("symbol1", "symbol2", "corr")
-    line = F.concat(F.col("symbol1"), F.lit(","), F.col("symbol2"), F.lit("\t"), F.col("corr").cast("string"))
-    write_report(corr, out, line, [F.abs("corr").desc(), "symbol1", "symbol2"], single_file=True)
+    corr = correlations_from_candles(read_candle_bars(spark, base)).select("symbol1", "symbol2", "corr")
+    write_report(corr, out, correlation_report_line(), [F.abs("corr").desc(), "symbol1", "symbol2"], single_file=True)
     tab = F.split("value", "\t", -1)
     pair = F.get(tab, 0)
     back = spark.read.text(out).select(

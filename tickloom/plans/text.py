@@ -16,15 +16,29 @@ def _words(spark: SparkSession, base: str, keep: list[str] | None = None) -> Dat
     return explode_words(read_corpus_lines(spark, base), keep=keep)
 
 
+def top_words_of(lines: DataFrame) -> DataFrame:
+    """``word, n`` for the word or words with the highest count over ``line``, ties kept, by word."""
+    return top_ties(count_words(explode_words(lines))).orderBy("word")
+
+
+def length_histogram_of(lines: DataFrame, utf16: bool = False) -> DataFrame:
+    """``word_len, n`` over the words of ``line``."""
+    return length_histogram(explode_words(lines), utf16=utf16)
+
+
+def tab_report_line(key: str):
+    """``key<TAB>n`` report lines."""
+    return F.concat(F.col(key).cast("string"), F.lit("\t"), F.col("n").cast("string"))
+
+
 def _tab_report(spark: SparkSession, df: DataFrame, key: str, job: str, output: str | None, order: list) -> None:
     out = output or run_folder(spark, job)
-    line = F.concat(F.col(key).cast("string"), F.lit("\t"), F.col("n").cast("string"))
-    write_report(df, out, line, order, single_file=True)
+    write_report(df, out, tab_report_line(key), order, single_file=True)
 
 
 def most_frequent_words(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Whole job: the word or words with the highest count, ties kept, written as ``word<TAB>n``."""
-    top = top_ties(count_words(_words(spark, base))).orderBy("word")
+    top = top_words_of(read_corpus_lines(spark, base))
     _tab_report(spark, top, "word", "most_frequent_words", output, ["word"])
     return top
 
@@ -36,7 +50,7 @@ def word_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def word_length_histogram(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Whole job: word occurrences per length in code points, written as ``word_len<TAB>n``."""
-    h = length_histogram(_words(spark, base))
+    h = length_histogram_of(read_corpus_lines(spark, base))
     _tab_report(spark, h, "word_len", "word_length_histogram", output, ["word_len"])
     return h.orderBy("word_len")
 

@@ -33,13 +33,85 @@ from tickloom.sources.writers import read_candle_lines, write_candle_files, writ
 FIVE_MIN = 300_000
 
 
-def _deals(spark: SparkSession, base: str, **kw) -> DataFrame:
-    d = usable_deals(read_tick_lines(spark, base), **kw)
+def deals_from_lines(lines: DataFrame, **kw) -> DataFrame:
+    """Typed usable deals (``symbol, moment, deal_id, price, ts_ms, ms_of_day, day``) from raw lines."""
+    d = usable_deals(lines, **kw)
     return d.select("src_file", "line_no", "symbol", "moment", "deal_id", "price", "ts_ms", "ms_of_day").withColumn(
         "day", F.substring("moment", 1, 8)
     )
 
 
+def _deals(spark: SparkSession, base: str, **kw) -> DataFrame:
+    return deals_from_lines(read_tick_lines(spark, base), **kw)
+
+
+def candles_from_lines(
+    lines: DataFrame,
+    width_ms: int = FIVE_MIN,
+    securities: str | None = ".*",
+    date_from: str | None = None,
+    date_to: str | None = None,
+    time_from: str | None = "1000",
+    time_to: str | None = "1800",
+    rule: str = "ceil",
+) -> DataFrame:
+    """OHLC candles from raw trade lines with the candle jobs' parameters.
+
+    ``rule='ceil'``: session ends snapped inward, end day included, grid from
+    the epoch.  ``rule='floor'``: ends floored, end day excluded, grid from
+    each midnight.  ``rule='half_open'``: ``[from, to)`` times and days.  The
+    symbol pattern must match the whole symbol.  Equal deal numbers are
+    ordered by (deal id, time, price).
+    """
+    d = filter_symbols(deals_from_lines(lines), securities, match="full")
+    d = filter_days(d, date_from, date_to, inclusive_end=(rule == "ceil"))
+    if rule == "half_open":
+        d = filter_session(d, time_from, time_to)
+        origin = "midnight"
+    else:
+        d = filter_session_aligned(d, time_from or "0000", time_to or "2400", width_ms, rule)
+        origin = "epoch" if rule == "ceil" else "midnight"
+    return C.candles(d, width_ms, origin=origin, break_ties=True)
+
+
+def lagged_from_lines(
+    lines: DataFrame,
+    widths_s: list[int] = (5, 10),
+    shifts: list[int] = (0, 1, 2),
+    securities: str | None = ".*",
+    date_from: str | None = None,
+    date_to: str | None = None,
+    time_from: str | None = None,
+    time_to: str | None = None,
+) -> DataFrame:
+    """Lead-lag correlation grid from raw lines with the lag job's parameters.
+
+    Lines need exactly eight fields; the symbol pattern matches the start of
+    the symbol; days are ``[from, to)`` and times ``[from, to)`` on the trade.
+    Each requested shift is computed in both directions.
+    """
+    d = filter_symbols(deals_from_lines(lines, exact_fields=8), securities, match="prefix")
+    d = filter_session(filter_days(d, date_from, date_to), time_from, time_to)
+    closes = C.close_series(d, [w * 1000 for w in widths_s], break_ties=True).drop("last_deal_id")
+    codes = symbol_codes(closes)
+    aligned = align_pairs_lagged(encode_symbols(closes, codes), signed_shifts(list(shifts)))
+    keys = ["width_ms", "shift", "symbol1", "symbol2"]
+    corr = decode_pairs(pearson(pair_returns(aligned, keys), keys, min_returns=2), codes)
+    return corr.select(
+        "symbol1", "symbol2", (F.col("width_ms") / 1000).cast("int").alias("width_s"), "shift", "corr"
+    )
+
+
+def lagged_report_line():
+    """``symbol1 symbol2 width shift corr`` report lines."""
+    return F.concat_ws(" ", "symbol1", "symbol2", "width_s", "shift", F.col("corr").cast("string"))
+
+
+def daily_report_line():
+    """``day symbol max min`` report lines (maximum first)."""
+    return F.concat_ws(" ", "day", "symbol", F.col("max_price").cast("string"), F.col("min_price").cast("string"))
+
+
 def daily_price_report(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Each day's highest and lowest price per instrument, written as ``day symbol max min``.
 
@@ -48,8 +120,7 @@ def daily_price_report(spark: SparkSession, base: str, output: str | None = None
     """
     out = output or run_folder(spark, "daily_price_report")
     r = C.daily_range(_deals(spark, base, require_id=False))
-    line = F.concat_ws(" ", "day", "symbol", F.col("max_price").cast("string"), F.col("min_price").cast("string"))
-    write_report(r, out, line, ["day", "symbol"])
+    write_report(r, out, daily_report_line(), ["day", "symbol"])
     f = F.split("value", " ", -1)
     back = spark.read.text(out).select(
         F.get(f, 0).alias("day"),
@@ -75,19 +146,18 @@ def _written_candles(spark: SparkSession, candles: DataFrame, job: str, output:
     )
 
 
-def candles_ceil_rule(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
-    """Five-minute candles, session ends snapped inward, epoch grid, one output folder per instrument."""
-    d = filter_symbols(_deals(spark, base), ".*", match="full")
-    d = filter_session_aligned(d, "1000", "1800", FIVE_MIN, "ceil")
-    c = C.candles(d, FIVE_MIN, origin="epoch", break_ties=True)
+def candles_ceil_rule(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
+    """Five-minute candles, session ends snapped inward, epoch grid, one output folder per instrument.
+
+    ``params`` are those of :func:`candles_from_lines` (width, securities, days, times).
+    """
+    c = candles_from_lines(read_tick_lines(spark, base), rule="ceil", **params)
     return _written_candles(spark, c, "candles_ceil_rule", output)
 
 
-def candles_floor_rule(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+def candles_floor_rule(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
     """Five-minute candles, session ends floored, grid from each midnight, one folder per instrument."""
-    d = filter_symbols(_deals(spark, base), ".*", match="full")
-    d = filter_session_aligned(d, "1000", "1800", FIVE_MIN, "floor")
-    c = C.candles(d, FIVE_MIN, origin="midnight", break_ties=True)
+    c = candles_from_lines(read_tick_lines(spark, base), rule="floor", **params)
     return _written_candles(spark, c, "candles_floor_rule", output)
 
 
@@ -95,6 +165,7 @@ def candles_for_date_range(
     spark: SparkSession, base: str, date_from: str = "20250310", date_to: str = "20250314"
 ) -> DataFrame:
     """Five-minute session candles for a range of trading days, end day included."""
+    # Same as the half-open candle rule with the end day included.
     d = filter_days(_deals(spark, base), date_from, date_to, inclusive_end=True)
     d = filter_session(d, "1000", "1800")
     return C.candles(d, FIVE_MIN, break_ties=True)
@@ -141,20 +212,6 @@ def candle_rule_differences(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _lagged(
-    spark: SparkSession, base: str, pattern: str, widths_s: list[int], shifts: list[int]
-) -> DataFrame:
-    d = filter_symbols(_deals(spark, base, exact_fields=8), pattern, match="prefix")
-    closes = C.close_series(d, [w * 1000 for w in widths_s], break_ties=True).drop("last_deal_id")
-    codes = symbol_codes(closes)
-    aligned = align_pairs_lagged(encode_symbols(closes, codes), signed_shifts(shifts))
-    keys = ["width_ms", "shift", "symbol1", "symbol2"]
-    corr = decode_pairs(pearson(pair_returns(aligned, keys), keys, min_returns=2), codes)
-    return corr.select(
-        "symbol1", "symbol2", (F.col("width_ms") / 1000).cast("int").alias("width_s"), "shift", "corr"
-    )
-
-
 def lagged_correlations(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Lead-lag grid (widths 5 and 10 s, shifts 0..2 both ways) from raw lines, written as one ranked report.
 
@@ -163,15 +220,15 @@ def lagged_correlations(spark: SparkSession, base: str, output: str | None = Non
     and the returned rows come from that copy.
     """
     out = output or run_folder(spark, "lagged_correlations")
-    corr = cut_lineage(_lagged(spark, base, ".*", [5, 10], [0, 1, 2]))
-    line = F.concat_ws(" ", "symbol1", "symbol2", "width_s", "shift", F.col("corr").cast("string"))
-    write_report(corr, out, line, [F.abs("corr").desc(), "symbol1", "symbol2", "width_s", "shift"], single_file=True)
+    corr = cut_lineage(lagged_from_lines(read_tick_lines(spark, base), [5, 10], [0, 1, 2], ".*"))
+    order = [F.abs("corr").desc(), "symbol1", "symbol2", "width_s", "shift"]
+    write_report(corr, out, lagged_report_line(), order, single_file=True)
     return corr
 
 
 def lagged_correlations_for_prefix(spark: SparkSession, base: str, pattern: str = "[A-M][A-Z][HMUZ]") -> DataFrame:
     """Lead-lag correlations for instruments whose code begins with ``pattern`` (widths 60, 300 s; shifts -1..1)."""
-    return _lagged(spark, base, pattern, [60, 300], [0, 1])
+    return lagged_from_lines(read_tick_lines(spark, base), [60, 300], [0, 1], pattern)
 
 
 def trade_line_rejects(spark: SparkSession, base: str) -> DataFrame:
