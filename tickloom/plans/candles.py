@@ -201,15 +201,19 @@ def candle_coverage(spark: SparkSession, base: str) -> DataFrame:
 def daily_range_from_candles(spark: SparkSession, base: str) -> DataFrame:
     """Daily open, high, low, close and candle count per instrument from candle files, all hours.
 
-    Days are the first 8 characters of the moment and candles are ordered by
-    moment text, so every stored row counts, parseable or not.
+    Days are the first 8 characters of the moment and every stored row counts
+    toward its day; open and close come from the smallest and largest 17-digit
+    moment.
     """
+    # A 17-digit moment read as a number sorts exactly as its text, and a
+    # numeric ordering key keeps the aggregation hash-based.
     b = read_candle_bars(spark, base).withColumn("day", F.substring("moment", 1, 8))
+    order = F.when(F.col("moment").rlike(r"^[0-9]{17}$"), F.col("moment").cast("long"))
     return b.groupBy("day", "symbol").agg(
-        F.min_by("open", "moment").alias("open"),
+        F.min_by("open", order).alias("open"),
         F.max("high").alias("high"),
         F.min("low").alias("low"),
-        F.max_by("close", "moment").alias("close"),
+        F.max_by("close", order).alias("close"),
         F.count_distinct("moment").alias("candles"),
     )
 

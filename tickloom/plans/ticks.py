@@ -205,7 +205,7 @@ def approx_price_quantiles(spark: SparkSession, base: str, accuracy: int = 10_00
     very active instrument is summarised map-side in bounded memory.  Rank
     error is at most ``n / accuracy``; with ``n <= 100`` the result is exact.
     """
-    t = _priced(spark, base).dropDuplicates(["deal_id"])
+    t = _priced(spark, base).select("deal_id", "day", "symbol", "price").distinct()
     q = t.groupBy("day", "symbol").agg(
         F.percentile_approx("price", [0.05, 0.5, 0.95], accuracy).alias("q"),
         F.count(F.lit(1)).alias("n"),
@@ -246,11 +246,11 @@ def trade_counts_by_symbol_day(spark: SparkSession, base: str) -> DataFrame:
 
 def distinct_deals(spark: SparkSession, base: str) -> DataFrame:
     """One row per deal number with its stored columns unchanged and the number of copies."""
+    # Copies of a deal are identical in every column, so grouping by all of
+    # them is an exact de-duplication that stays a hash aggregation.
     t = read_ticks(spark, base)
     cols = ["symbol", "board", "moment", "price", "volume", "open_pos", "direction"]
-    return t.groupBy("deal_id").agg(
-        *[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies")
-    ).select("deal_id", *cols, "copies")
+    return t.groupBy("deal_id", *cols).agg(F.count(F.lit(1)).alias("copies")).select("deal_id", *cols, "copies")
 
 
 def symbol_code_anomalies(spark: SparkSession, base: str) -> DataFrame:
@@ -271,7 +271,7 @@ def symbol_code_anomalies(spark: SparkSession, base: str) -> DataFrame:
 def late_deal_report(spark: SparkSession, base: str) -> DataFrame:
     """Per (day, symbol): deals, deals reported later than a lower-numbered deal, and the worst delay."""
     t = read_ticks(spark, base).select("symbol", "moment", "deal_id").withColumn("ts_ms", moment_ms("moment"))
-    t = t.where(F.col("ts_ms").isNotNull()).dropDuplicates(["deal_id"])
+    t = t.where(F.col("ts_ms").isNotNull()).select("deal_id", "symbol", "moment", "ts_ms").distinct()
     t = prefix_max_before(t, ["symbol"], "deal_id", "ts_ms", "prev_max")
     delay = F.col("prev_max") - F.col("ts_ms")
     late = F.col("prev_max").isNotNull() & (delay > 0)
