@@ -123,3 +123,30 @@ def test_exported_candle_files_read_back_exactly(spark, data_root, tmp_path):
     lines = read_candle_files(spark, out).count()
     candle_tables.export_candle_files(spark, base, output=out).count()
     assert read_candle_files(spark, out).count() == lines
+
+
+def test_watermarked_candles_drop_deals_behind_the_watermark(spark, tmp_path):
+    from tests.conftest import write_table
+
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    # Made-up deals: the first file runs to 10:30; the second brings one deal 20
+    # minutes behind (dropped) and one 5 minutes behind (kept), then later deals.
+    first = [
+        ("AAA", "F", "20250303100100000", 1, 10.0, 1, 1, "B"),
+        ("AAA", "F", "20250303100400000", 2, 11.0, 1, 1, "B"),
+        ("AAA", "F", "20250303103000000", 3, 12.0, 1, 1, "B"),
+    ]
+    second = [
+        ("AAA", "F", "20250303101000000", 4, 99.0, 1, 1, "B"),
+        ("AAA", "F", "20250303102600000", 5, 13.0, 1, 1, "B"),
+        ("AAA", "F", "20250303110000000", 6, 14.0, 1, 1, "B"),
+    ]
+    write_table(spark, f"{folder}/a", "ticks", first)
+    jobs.watermarked_candles_stream(spark, folder, out, "*.parquet").awaitTermination()
+    write_table(spark, f"{folder}/b", "ticks", second)
+    jobs.watermarked_candles_stream(spark, folder, out, "*.parquet").awaitTermination()
+    got = {r["moment"]: (r["open"], r["close"], r["deals"]) for r in spark.read.parquet(f"{out}/table").collect()}
+    assert got["20250303100000000"] == (10.0, 11.0, 2)
+    assert "20250303101000000" not in got
+    assert got["20250303102500000"] == (13.0, 13.0, 1)
+    assert "20250303110000000" not in got  # still open: its window has not passed the watermark

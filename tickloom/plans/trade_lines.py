@@ -27,7 +27,7 @@ from tickloom.operators.trades import (
 )
 from tickloom.session import cut_lineage, run_folder
 from tickloom.sources.tables import read_tick_lines
-from tickloom.sources.trade_lines import parse_trade_lines, usable_deals
+from tickloom.sources.trade_lines import is_header, parse_trade_lines, usable_deals
 from tickloom.sources.writers import read_candle_lines, write_candle_files, write_report
 
 FIVE_MIN = 300_000
@@ -323,16 +323,13 @@ def load_trade_lines(spark: SparkSession, base: str, output: str | None = None)
     p.where(F.col("reason").isNotNull()).select("src_file", "line_no", "reason", "line").write.mode(
         "overwrite"
     ).parquet(f"{out}/rejects")
-    counts = p.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count(F.when(F.col("header"), 1)).alias("skipped"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
-    ).first()
+    raw = read_tick_lines(spark, base)
+    counts = raw.agg(F.count(F.lit(1)).alias("read"), F.count(F.when(is_header("line"), 1)).alias("skipped")).first()
     table = spark.read.parquet(f"{out}/trades")
     summary = {
         "read": counts["read"],
         "skipped": counts["skipped"],
-        "rejected": counts["rejected"],
+        "rejected": spark.read.parquet(f"{out}/rejects").count(),
         "loaded": table.count(),
     }
     spark.createDataFrame([(json.dumps(summary),)], "value string").coalesce(1).write.mode("overwrite").text(
