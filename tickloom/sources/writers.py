@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.session import cut_lineage
+
 CANDLE_FIELDS = ["symbol", "moment", "open", "high", "low", "close"]
 
 
@@ -20,13 +22,16 @@ def candle_line(df: DataFrame) -> Column:
 
 
 def write_candle_files(candles: DataFrame, path: str) -> None:
-    """One folder per instrument (``symbol=<code>/``) of headerless candle lines.
+    """One folder per instrument (``_part=<symbol>/``) of headerless candle lines.
 
     Rows are range-partitioned on (symbol, moment) and sorted within each
     partition, so an instrument with a long history is spread over several
     files whose name order is moment order, instead of one task writing all
     of it.
     """
+    # Range partitioning samples its input first; the candles are checkpointed
+    # so the sample reads them instead of recomputing them from the trades.
+    candles = cut_lineage(candles)
     lines = candles.select(F.col("symbol").alias("_part"), "symbol", "moment", candle_line(candles).alias("value"))
     (
         lines.repartitionByRange("_part", "moment")
@@ -48,13 +53,17 @@ def read_candle_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_report(df: DataFrame, path: str, line: Column, order: list, single_file: bool = False) -> None:
     """Write ``line`` for every row in a total order.
 
-    ``orderBy`` range-partitions the rows, so the part files, read in name
-    order, are one ordered report.  ``single_file`` merges them into one file,
-    only for outputs whose size is bounded (one row per pair or word length).
+    By default the rows are checkpointed and range-partitioned by ``order``,
+    so the part files, read in name order, are one ordered report (the range
+    sample reads the checkpoint, not the upstream plan).  ``single_file``
+    shuffles the rows into one partition and sorts it there; it is meant for
+    outputs whose size is bounded (one row per pair, tie or word length), and
+    the upstream stages keep their parallelism.
     """
-    out = df.orderBy(*order).select(line.alias("value"))
     if single_file:
-        out = out.coalesce(1)
+        out = df.repartition(1).sortWithinPartitions(*order).select(line.alias("value"))
+    else:
+        out = cut_lineage(df).orderBy(*order).select(line.alias("value"))
     out.write.mode("overwrite").text(path)
 
 

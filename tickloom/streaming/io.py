@@ -67,24 +67,33 @@ def upsert(batch: DataFrame, table: str, keys: list[str], partition: str, first_
     and is idempotent under replay.
     """
     spark = batch.sparkSession
-    batch = cut_lineage(batch)
-    parts = [r[0] for r in batch.select(partition).distinct().collect()]
-    if not parts:
-        return
-    rows = batch
-    if path_exists(spark, table):
-        old = spark.read.schema(batch.schema).parquet(table).where(F.col(partition).isin(parts))
-        if first_by is None:
-            rows = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-        else:
-            rows = old.unionByName(batch)
-    if first_by is not None:
-        w = Window.partitionBy(*keys).orderBy(*first_by)
-        rows = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-    rows = cut_lineage(rows)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(table)
-    )
+    # The batch is read twice (its partition values, then the merge); persist
+    # it for the length of the call, as foreachBatch sinks usually do.
+    batch = batch.persist()
+    try:
+        parts = [r[0] for r in batch.select(partition).distinct().collect()]
+        if not parts:
+            return
+        rows = batch
+        reads_table = path_exists(spark, table)
+        if reads_table:
+            old = spark.read.schema(batch.schema).parquet(table).where(F.col(partition).isin(parts))
+            if first_by is None:
+                rows = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+            else:
+                rows = old.unionByName(batch)
+        if first_by is not None:
+            w = Window.partitionBy(*keys).orderBy(*first_by)
+            rows = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+        if reads_table:
+            # Rows read from the partitions about to be overwritten must be
+            # materialised first.
+            rows = cut_lineage(rows)
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition)
+            .parquet(table)
+        )
+    finally:
+        batch.unpersist()
