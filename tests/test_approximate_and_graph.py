@@ -107,6 +107,7 @@ def test_prefix_max_across_chunks(spark):
 
 
 def test_candle_loader_fails_on_unusable_rows(spark, tmp_path):
+    # Made-up candle rows: one candle exported twice, then one bad row per case.
     good = [("AB1", "20250303100000000", 1.0, 2.0, 0.5, 1.5), ("AB1", "20250303100000000", 1.0, 2.0, 0.5, 1.5)]
     folder = str(tmp_path / "good")
     write_table(spark, folder, "candle_bars", good)
