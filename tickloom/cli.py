@@ -1,4 +1,4 @@
-"""Command-line runner: the batch programs with their original parameters.
+"""Command-line runner for the batch jobs, with the ``candle.*`` parameter names.
 
     python -m tickloom candles --input deals/ --output out/ --candle.width 300000 \\
         --candle.securities 'SBER.*' --candle.date.from 20110111 --candle.date.to 20110112 \\
