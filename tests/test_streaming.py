@@ -150,3 +150,20 @@ def test_watermarked_candles_drop_deals_behind_the_watermark(spark, tmp_path):
     assert "20250303101000000" not in got
     assert got["20250303102500000"] == (13.0, 13.0, 1)
     assert "20250303110000000" not in got  # still open: its window has not passed the watermark
+
+
+def test_lagged_correlations_update_by_day(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.01")
+    ticks = spark.read.parquet(f"{base}/ticks.parquet")
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    # Days arrive in order, then late deals (every tenth deal held back) for the first days.
+    held_back = "deal_id % 10 = 0 AND moment < '20250312'"
+    _stage(spark, ticks.where(f"moment < '20250320' AND NOT ({held_back})"), folder, "first")
+    jobs.lagged_correlations_stream(spark, folder, out, "*.parquet").awaitTermination()
+    _stage(spark, ticks.where("NOT (moment < '20250320') OR moment IS NULL"), folder, "second")
+    jobs.lagged_correlations_stream(spark, folder, out, "*.parquet").awaitTermination()
+    _stage(spark, ticks.where(held_back), folder, "late")
+    jobs.lagged_correlations_stream(spark, folder, out, "*.parquet").awaitTermination()
+    got = jobs._read(spark, f"{out}/correlations", jobs.CORR_DDL).toPandas()
+    exp = duck(base).execute(reference_sql("streaming_lagged_correlations")).df()
+    assert_frames_match(got, exp, ["symbol1", "symbol2", "width_s", "shift"], tol=1e-9)

@@ -89,3 +89,56 @@ def best_shift(df: DataFrame, keys: list[str], shift: str = "shift") -> DataFram
         F.min_by(F.col("corr"), order).alias("best_corr"),
         F.max(F.when(F.col(shift) == 0, F.col("corr"))).alias("zero_corr"),
     )
+
+
+def partial_moments(returns: DataFrame, keys: list[str]) -> DataFrame:
+    """Mergeable moments per group: ``n, mean1, mean2, m2_1, m2_2, c12`` (sums of squared deviations)."""
+    m = return_moments(returns, keys)
+    n = F.col("n_returns")
+    return m.select(
+        *keys,
+        n.alias("n"),
+        "mean1",
+        "mean2",
+        (F.col("var1") * n).alias("m2_1"),
+        (F.col("var2") * n).alias("m2_2"),
+        (F.col("cov") * n).alias("c12"),
+    )
+
+
+def merge_moments(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """Combine partial moments of disjoint parts into ``keys..., n_returns, cov, var1, var2``.
+
+    Uses the parallel update of Chan et al.: sums of squared deviations from
+    each part's mean plus each part's weight times its mean's squared offset
+    from the overall mean.  Two aggregations over the partials (one row per
+    part), never over the underlying steps.
+    """
+    p = partials.where(F.col("n") > 0)
+    totals = p.groupBy(*keys).agg(
+        F.sum("n").alias("_n"),
+        (F.sum(F.col("n") * F.col("mean1")) / F.sum("n")).alias("_mu1"),
+        (F.sum(F.col("n") * F.col("mean2")) / F.sum("n")).alias("_mu2"),
+    )
+    j = p.join(totals, keys)
+    d1 = F.col("mean1") - F.col("_mu1")
+    d2 = F.col("mean2") - F.col("_mu2")
+    g = j.groupBy(*keys, "_n").agg(
+        F.sum(F.col("m2_1") + F.col("n") * d1 * d1).alias("_s1"),
+        F.sum(F.col("m2_2") + F.col("n") * d2 * d2).alias("_s2"),
+        F.sum(F.col("c12") + F.col("n") * d1 * d2).alias("_s12"),
+    )
+    n = F.col("_n")
+    return g.select(
+        *keys,
+        n.alias("n_returns"),
+        (F.col("_s12") / n).alias("cov"),
+        (F.col("_s1") / n).alias("var1"),
+        (F.col("_s2") / n).alias("var2"),
+    )
+
+
+def pearson_from_moments(moments: DataFrame, keys: list[str], min_returns: int = 2) -> DataFrame:
+    """``keys..., corr, n_returns`` from merged moments, with the same rules as :func:`pearson`."""
+    m = moments.where((F.col("n_returns") >= min_returns) & (F.col("var1") > 0) & (F.col("var2") > 0))
+    return m.select(*keys, clamp(F.col("cov") / F.sqrt(F.col("var1") * F.col("var2"))).alias("corr"), "n_returns")

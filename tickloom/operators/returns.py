@@ -24,11 +24,15 @@ def previous_row(
     t: str,
     values: list[str],
     within_day: bool = False,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prev_t`` and ``prev_<v>`` from the previous row by ``t`` within ``keys``.
 
     ``t`` must be unique within ``keys``.  The first row of each series keeps
-    null ``prev_t``.  With ``within_day`` the series restarts every day.
+    null ``prev_t``, unless ``before`` gives, per key, the row that precedes
+    all of ``df`` (columns ``keys..., t, values...``), as when only the tail of
+    a longer series is recomputed.  With ``within_day`` the series restarts
+    every day.
     """
     chunk = "_chunk"
     # One explicit exchange by (key, day): the in-chunk lag, the per-chunk
@@ -53,6 +57,12 @@ def previous_row(
     last = lagged.groupBy(*part).agg(
         F.max(t).alias("_last_t"), *[F.max_by(v, t).alias(f"_last_{v}") for v in values]
     )
+    if before is not None:
+        head = before.select(
+            *keys, F.lit(-(1 << 62)).cast("long").alias(chunk), F.col(t).alias("_last_t"),
+            *[F.col(v).alias(f"_last_{v}") for v in values],
+        ).withColumn("_h", F.xxhash64(*keys, chunk))
+        last = last.unionByName(head)
     wd = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(chunk)
     carry = last.select(
         *part,
@@ -73,6 +83,7 @@ def pair_returns(
     keys: list[str],
     t: str = "t",
     within_day: bool = False,
+    before: DataFrame | None = None,
 ) -> DataFrame:
     """Returns of both legs between consecutive aligned moments.
 
@@ -81,7 +92,7 @@ def pair_returns(
     When either previous close is 0 the step is kept with both returns null,
     so it drops out of every statistic for both legs.
     """
-    p = previous_row(aligned.select(*keys, t, "close1", "close2"), keys, t, ["close1", "close2"], within_day)
+    p = previous_row(aligned.select(*keys, t, "close1", "close2"), keys, t, ["close1", "close2"], within_day, before)
     p = p.where(F.col("prev_t").isNotNull())
     zero = (F.col("prev_close1") == 0) | (F.col("prev_close2") == 0)
     ret1 = (F.col("close1") - F.col("prev_close1")) / F.col("prev_close1")

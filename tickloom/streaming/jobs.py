@@ -31,6 +31,7 @@ from tickloom.session import run_folder
 from tickloom.sources.tables import CORPUS_LINES_SCHEMA, JOB_LOG_LINES_SCHEMA, TICK_LINES_SCHEMA, TICKS_SCHEMA
 from tickloom.sources.trade_lines import parse_trade_lines
 from tickloom.streaming.io import key_bucket, path_exists, table_stream, upsert, use_disk_backed_state
+from tickloom.streaming.lagged import correlations_from_summaries, update_day_summaries
 
 WORD_BUCKETS = 64
 
@@ -156,12 +157,14 @@ def lagged_correlations_stream(
     shifts: tuple[int, ...] = (-2, -1, 0, 1, 2),
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Close series kept current by the stream; the pair grid is recomputed from them after each batch.
+    """Lead-lag correlations kept current as trades arrive, updated incrementally by day.
 
     Closes (last price by deal number per width, symbol and bucket) merge
     exactly under late and repeated deals, so they need no de-duplication
-    state.  ``<out>/closes`` is keyed by (width, symbol, bucket);
-    ``<out>/correlations`` is replaced after every batch.
+    state.  ``<out>/closes`` is keyed by (width, symbol, bucket); after each
+    batch the day summaries from the batch's earliest day on are recomputed
+    (:mod:`tickloom.streaming.lagged`) and ``<out>/correlations`` is merged
+    from them.
     """
     use_disk_backed_state(spark)
     t = priced_trades(table_stream(spark, source, TICKS_SCHEMA, file_glob)).select("symbol", "deal_id", "price", "ts_ms")
@@ -171,12 +174,18 @@ def lagged_correlations_stream(
         .agg(F.max_by("price", "deal_id").alias("close"))
     )
     closes_table, corr_table = f"{out}/closes", f"{out}/correlations"
+    signed = sorted({int(k) for k in shifts} | {-int(k) for k in shifts})
+
+    summary_table = f"{out}/day_summaries"
 
     def sink(batch: DataFrame, _: int) -> None:
         rows = batch.withColumn("day", F.floor(F.col("bucket_ms") / F.lit(86_400_000)).cast("long"))
+        first_day = rows.agg(F.min("day")).first()[0]
+        if first_day is None:
+            return
         upsert(rows, closes_table, ["width_ms", "symbol", "bucket_ms"], "day")
-        all_closes = spark.read.parquet(closes_table).select("width_ms", "symbol", "bucket_ms", "close")
-        correlation_grid(all_closes, list(shifts)).write.mode("overwrite").parquet(corr_table)
+        update_day_summaries(spark, closes_table, summary_table, int(first_day), signed)
+        correlations_from_summaries(spark, summary_table).write.mode("overwrite").parquet(corr_table)
 
     return _start(closes, f"{out}/checkpoint", sink, "update", available_now)
 
