@@ -17,14 +17,20 @@ from tickloom.functions.moments import (
     floor_to,
     hhmm_to_ms,
     moment_ms,
-    moment_ms_of_day,
 )
 from tickloom.functions.numbers import is_finite
 
 
 def with_moment_ms(df: DataFrame, moment: str = "moment") -> DataFrame:
-    """Add ``ts_ms`` and ``ms_of_day`` parsed from a 17-digit moment (null when invalid)."""
-    return df.withColumn("ts_ms", moment_ms(moment)).withColumn("ms_of_day", moment_ms_of_day(moment))
+    """Add ``ts_ms`` and ``ms_of_day`` parsed from a 17-digit moment (null when invalid).
+
+    The moment is parsed behind a one-element generator: filters on ``ts_ms``
+    or ``ms_of_day`` cannot be pushed below it, so each row is parsed once
+    instead of once per predicate.
+    """
+    return df.withColumn("ts_ms", F.explode(F.array(moment_ms(moment)))).withColumn(
+        "ms_of_day", F.pmod("ts_ms", F.lit(DAY_MS))
+    )
 
 
 def priced_trades(ticks: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.moments import moment_ms, moment_ms_of_day
+from tickloom.functions.moments import DAY_MS, moment_ms
 from tickloom.functions.numbers import parse_finite_double, parse_int, parse_long
 
 BOM = "\ufeff"
@@ -63,10 +63,10 @@ def parse_trade_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         parse_int(_field(f, 5)).alias("volume"),
         parse_int(_field(f, 6)).alias("open_pos"),
         F.when(direction != "", direction).alias("direction"),
-        moment_ms(moment).alias("ts_ms"),
-        moment_ms_of_day(moment).alias("ms_of_day"),
+        # Parsed once behind a generator as well, for the same reason as the split.
+        F.explode(F.array(moment_ms(moment))).alias("ts_ms"),
         (F.col("_text") == "").alias("_blank"),
-    )
+    ).withColumn("ms_of_day", F.pmod("ts_ms", F.lit(DAY_MS)))
     reason = (
         F.when(F.col("header"), F.lit(None).cast("string"))
         .when(F.col("_blank"), "blank")
