@@ -16,7 +16,7 @@ from tickloom.operators.correlation import pearson, rank_correlations
 from tickloom.operators.graph import connected_components
 from tickloom.operators.pairs import align_pairs, align_pairs_lagged, decode_pairs, encode_symbols, symbol_codes
 from tickloom.operators.returns import pair_returns
-from tickloom.operators.trades import filter_days, filter_session, with_buckets
+from tickloom.operators.trades import filter_days, filter_session, with_buckets, with_moment_ms
 from tickloom.session import run_folder
 from tickloom.sources.candle_files import validated_candles
 from tickloom.sources.tables import read_candle_bars
@@ -31,7 +31,7 @@ def load_candle_files(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _timed(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("t", moment_ms("moment")).withColumn("ms_of_day", F.pmod("t", F.lit(86_400_000)))
+    return with_moment_ms(bars).withColumnRenamed("ts_ms", "t")
 
 
 def candle_closes(
