@@ -167,3 +167,18 @@ def test_lagged_correlations_update_by_day(spark, data_root, tmp_path):
     got = jobs._read(spark, f"{out}/correlations", jobs.CORR_DDL).toPandas()
     exp = duck(base).execute(reference_sql("streaming_lagged_correlations")).df()
     assert_frames_match(got, exp, ["symbol1", "symbol2", "width_s", "shift"], tol=1e-9)
+
+
+def test_deal_store_is_idempotent_under_replay(spark, tmp_path):
+    from tickloom.streaming.io import store_new_rows
+
+    store = str(tmp_path / "deals")
+    # Made-up deals: batch 1 has a repeated copy; batch 2 repeats deal 2 and adds deal 3.
+    b1 = spark.createDataFrame([(1, "d1"), (2, "d1"), (2, "d1")], "deal_id long, day string")
+    b2 = spark.createDataFrame([(2, "d1"), (3, "d2")], "deal_id long, day string")
+    assert sorted(r[0] for r in store_new_rows(b1, store, "deal_id", "day", 1).collect()) == [1, 2]
+    assert sorted(r[0] for r in store_new_rows(b1, store, "deal_id", "day", 1).collect()) == [1, 2]
+    assert [r[0] for r in store_new_rows(b2, store, "deal_id", "day", 2).collect()] == [3]
+    assert [r[0] for r in store_new_rows(b2, store, "deal_id", "day", 2).collect()] == [3]
+    stored = spark.read.parquet(store)
+    assert sorted(r[0] for r in stored.select("deal_id").collect()) == [1, 2, 3]

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickloom.session import cut_lineage
 
@@ -97,3 +97,42 @@ def upsert(batch: DataFrame, table: str, keys: list[str], partition: str, first_
         )
     finally:
         batch.unpersist()
+
+
+def store_new_rows(batch: DataFrame, store: str, key: str, day: str, batch_id: int) -> DataFrame:
+    """Append the batch's rows whose ``key`` is not stored yet; return them (materialised).
+
+    The store is partitioned by ``day`` and micro-batch, so the check reads
+    only the days the batch touches.  Rows stored under this same batch id are
+    ignored by the check and its partition is overwritten, so a replayed batch
+    stores exactly the same rows again.  Rows sharing a key must be identical
+    copies.
+    """
+    spark = batch.sparkSession
+    rows = batch.distinct()
+    days = [r[0] for r in rows.select(day).distinct().collect()]
+    if path_exists(spark, store):
+        seen = (
+            spark.read.schema(_with_batch(rows.schema))
+            .parquet(store)
+            .where(F.col(day).isin(days) & (F.col("batch") != batch_id))
+            .select(key)
+        )
+        rows = rows.join(seen, key, "left_anti")
+    rows = cut_lineage(rows.withColumn("batch", F.lit(batch_id).cast("long")))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(day, "batch")
+        .parquet(store)
+    )
+    return rows.drop("batch")
+
+
+def read_stored(spark: SparkSession, store: str, schema: StructType, day: str, days: list) -> DataFrame:
+    """Stored rows of the given days (partition-pruned)."""
+    return spark.read.schema(_with_batch(schema)).parquet(store).where(F.col(day).isin(days)).drop("batch")
+
+
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField("batch", LongType())])

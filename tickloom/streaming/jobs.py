@@ -6,9 +6,11 @@ idempotent ``foreachBatch`` merge, so a stop and restart neither loses nor
 double-counts input.  ``run_*`` helpers start a query, drain what is available
 and return the finished table as a batch DataFrame.
 
-State: de-duplication by deal number keeps one entry per deal seen; the
-aggregations keep one entry per output key.  Both live in the state store
-(RocksDB, so state beyond memory goes to local disk) and are checkpointed.
+Candles and daily ranges keep no streaming state: deals are de-duplicated
+against a day-partitioned deal store and the touched keys are recomputed
+from it, so reads are bounded by the days a batch touches.  Word counts, log
+stats and closes are streaming aggregations whose state (one entry per output
+key) lives in the RocksDB state store and is checkpointed.
 """
 
 from __future__ import annotations
@@ -25,12 +27,21 @@ from tickloom.operators.correlation import pearson
 from tickloom.operators.logs import IO_COUNTERS, TASK_TIME_COUNTERS, clean_lines, sum_of_counters, wall_seconds
 from tickloom.operators.pairs import align_pairs_lagged, decode_pairs, encode_symbols, symbol_codes
 from tickloom.operators.returns import pair_returns
+from tickloom.operators import candles as C
 from tickloom.operators.trades import filter_session, priced_trades, with_bucket, with_buckets
 from tickloom.plans.trade_lines import LOADED_COLUMNS
 from tickloom.session import run_folder
 from tickloom.sources.tables import CORPUS_LINES_SCHEMA, JOB_LOG_LINES_SCHEMA, TICK_LINES_SCHEMA, TICKS_SCHEMA
 from tickloom.sources.trade_lines import parse_trade_lines
-from tickloom.streaming.io import key_bucket, path_exists, table_stream, upsert, use_disk_backed_state
+from tickloom.streaming.io import (
+    key_bucket,
+    path_exists,
+    read_stored,
+    store_new_rows,
+    table_stream,
+    upsert,
+    use_disk_backed_state,
+)
 from tickloom.streaming.lagged import correlations_from_summaries, update_day_summaries
 
 WORD_BUCKETS = 64
@@ -57,59 +68,70 @@ def _start(
 # -- candles and daily ranges ---------------------------------------------------------------
 
 
+DEALS_DDL = "symbol string, deal_id bigint, price double, ts_ms bigint, day string"
+
+
+def _deals_stream(spark: SparkSession, source: str, file_glob: str | None) -> DataFrame:
+    t = priced_trades(table_stream(spark, source, TICKS_SCHEMA, file_glob))
+    return t.select("symbol", "deal_id", "price", "ts_ms", "day")
+
+
 def session_candles_stream(
     spark: SparkSession, source: str, out: str, file_glob: str | None = None, available_now: bool = True
 ) -> StreamingQuery:
     """Five-minute 10:00-18:00 candles with distinct deal counts, kept current as trades arrive.
 
-    Deals are de-duplicated by deal number in state, so a copy arriving in a
-    later batch is ignored; a late deal updates its bucket's candle.  The
-    sink ``<out>/table`` is keyed by (symbol, moment) and partitioned by day.
+    Each micro-batch stores the deals not seen before in ``<out>/deals``
+    (partitioned by day, checked against the batch's days only), then
+    recomputes the candles of the buckets it touched from the stored deals of
+    those days and merges them into ``<out>/table`` by (symbol, moment).  A
+    copy arriving in a later batch is not stored twice; a late deal updates
+    its bucket.  There is no per-deal streaming state: de-duplication lives
+    in the deal store, whose reads are bounded by the days a batch touches.
     """
-    use_disk_backed_state(spark)
-    t = priced_trades(table_stream(spark, source, TICKS_SCHEMA, file_glob))
-    t = with_bucket(filter_session(t, "1000", "1800"), 300_000).select("symbol", "deal_id", "price", "bucket_ms")
-    c = (
-        t.dropDuplicates(["deal_id"])
-        .groupBy("symbol", "bucket_ms")
-        .agg(
-            F.min_by("price", "deal_id").alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", "deal_id").alias("close"),
-            F.count(F.lit(1)).alias("deals"),
-        )
-    )
-    table = f"{out}/table"
+    deals, table = f"{out}/deals", f"{out}/table"
+    schema = spark.createDataFrame([], DEALS_DDL).schema
 
-    def sink(batch: DataFrame, _: int) -> None:
-        rows = batch.select(
-            "symbol",
-            format_moment("bucket_ms").alias("moment"),
-            "open",
-            "high",
-            "low",
-            "close",
-            "deals",
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        in_session = filter_session(batch.withColumn("ms_of_day", F.pmod("ts_ms", F.lit(86_400_000))), "1000", "1800")
+        new = store_new_rows(in_session.drop("ms_of_day"), deals, "deal_id", "day", batch_id)
+        days = [r[0] for r in new.select("day").distinct().collect()]
+        if not days:
+            return
+        touched = with_bucket(new, 300_000).select("symbol", "bucket_ms").distinct()
+        stored = with_bucket(read_stored(spark, deals, schema, "day", days), 300_000)
+        stored = stored.join(touched, ["symbol", "bucket_ms"], "left_semi")
+        c = C.ohlc(stored, ["symbol", "bucket_ms"], count_deals=True)
+        rows = c.select(
+            "symbol", format_moment("bucket_ms").alias("moment"), "open", "high", "low", "close", "deals"
         ).withColumn("day", F.substring("moment", 1, 8))
         upsert(rows, table, ["symbol", "moment"], "day")
 
-    return _start(c, f"{out}/checkpoint", sink, "update", available_now)
+    return _start(_deals_stream(spark, source, file_glob), f"{out}/checkpoint", sink, "append", available_now)
 
 
 def daily_range_stream(
     spark: SparkSession, source: str, out: str, file_glob: str | None = None, available_now: bool = True
 ) -> StreamingQuery:
-    """Running daily high, low and distinct deals per instrument; late rows count toward their own day."""
-    use_disk_backed_state(spark)
-    t = priced_trades(table_stream(spark, source, TICKS_SCHEMA, file_glob)).select("day", "symbol", "deal_id", "price")
-    r = (
-        t.dropDuplicates(["deal_id"])
-        .groupBy("day", "symbol")
-        .agg(F.max("price").alias("max_price"), F.min("price").alias("min_price"), F.count(F.lit(1)).alias("deals"))
-    )
-    table = f"{out}/table"
-    return _start(r, f"{out}/checkpoint", lambda b, _: upsert(b, table, ["day", "symbol"], "day"), "update", available_now)
+    """Running daily high, low and distinct deals per instrument; late rows count toward their own day.
+
+    Deals are de-duplicated against the deal store (``<out>/deals``) as in
+    :func:`session_candles_stream`; the touched (day, symbol) ranges are
+    recomputed from the stored deals and merged into ``<out>/table``.
+    """
+    deals, table = f"{out}/deals", f"{out}/table"
+    schema = spark.createDataFrame([], DEALS_DDL).schema
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        new = store_new_rows(batch, deals, "deal_id", "day", batch_id)
+        touched = new.select("day", "symbol").distinct()
+        days = [r[0] for r in touched.select("day").distinct().collect()]
+        if not days:
+            return
+        stored = read_stored(spark, deals, schema, "day", days).join(touched, ["day", "symbol"], "left_semi")
+        upsert(C.daily_range(stored, count_deals=True), table, ["day", "symbol"], "day")
+
+    return _start(_deals_stream(spark, source, file_glob), f"{out}/checkpoint", sink, "append", available_now)
 
 
 # -- raw line ingest ------------------------------------------------------------------------
