@@ -182,3 +182,22 @@ def test_deal_store_is_idempotent_under_replay(spark, tmp_path):
     assert [r[0] for r in store_new_rows(b2, store, "deal_id", "day", 2).collect()] == [3]
     stored = spark.read.parquet(store)
     assert sorted(r[0] for r in stored.select("deal_id").collect()) == [1, 2, 3]
+
+
+def test_incremental_candles_from_the_loaded_trade_table(spark, data_root, tmp_path):
+    from tickloom.plans import candle_tables, trade_lines
+
+    base = os.path.join(data_root, "sf0.01")
+    loaded = str(tmp_path / "loaded")
+    trade_lines.load_trade_lines(spark, base, output=loaded).count()
+    root = str(tmp_path / "table")
+    days = sorted(r[0] for r in spark.read.parquet(f"{loaded}/trades").select("trade_day").distinct().collect())
+    candle_tables.update_candles_by_day(spark, base, root, days=days, batch_days=9, trades=f"{loaded}/trades")
+    got = candle_tables.read_candle_table(spark, root)
+    # The loaded table keeps one line per deal, so its candles are the raw-line candles with deal counts.
+    from tickloom.operators import candles as C
+    from tickloom.operators.trades import filter_session
+
+    d = filter_session(trade_lines._deals(spark, base), "1000", "1800")
+    exp = C.candles(d, 300_000, break_ties=True, count_deals=True)
+    assert_frames_match(got.toPandas(), exp.toPandas(), ["symbol", "moment"], tol=0)

@@ -128,12 +128,15 @@ def parser() -> argparse.ArgumentParser:
         c.add_argument("--rule", choices=["ceil", "floor", "half_open"], default="ceil")
         c.add_argument("--sep", default=",", help="candle file separator")
         c.add_argument("--utf16", action="store_true", help="count word length in UTF-16 units")
+        c.add_argument("--reducers", type=int, default=None, help="shuffle parallelism (spark.sql.shuffle.partitions)")
     return p
 
 
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"tickloom-{args.command}").getOrCreate()
+    if args.reducers:
+        spark.conf.set("spark.sql.shuffle.partitions", str(args.reducers))
     COMMANDS[args.command][0](spark, args)
     return 0
 

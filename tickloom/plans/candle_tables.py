@@ -12,6 +12,10 @@ from tickloom.sources.tables import read_ticks
 from tickloom.sources.writers import read_candle_lines, write_candle_files
 from tickloom.streaming.io import path_exists
 
+LOADED_DDL = (
+    "deal_id bigint, symbol string, board string, moment string, price double, volume int, open_pos int, "
+    "direction string, src_file string, line_no bigint, trade_day string"
+)
 CANDLE_TABLE_DDL = (
     "symbol string, moment string, open double, high double, low double, close double, deals bigint, day string"
 )
@@ -30,8 +34,14 @@ def export_candle_files(spark: SparkSession, base: str, output: str | None = Non
     return read_candle_lines(spark, out)
 
 
-def _day_candles(spark: SparkSession, base: str, days: list[str]) -> DataFrame:
-    ticks = read_ticks(spark, base).select("symbol", "moment", "deal_id", "price")
+def _day_candles(spark: SparkSession, base: str, days: list[str], trades: str | None = None) -> DataFrame:
+    if trades is not None:
+        # A day-partitioned trade table (as load_trade_lines writes it): only
+        # the batch's day partitions are listed and read.
+        loaded = spark.read.schema(LOADED_DDL).parquet(trades).where(F.col("trade_day").isin(days))
+        ticks = loaded.select("symbol", "moment", "deal_id", "price")
+    else:
+        ticks = read_ticks(spark, base).select("symbol", "moment", "deal_id", "price")
     ticks = filter_days(ticks, min(days), max(days), inclusive_end=True)
     t = priced_trades(ticks).where(F.col("day").isin(days))
     c = C.candles(filter_session(t, "1000", "1800"), 300_000, count_deals=True)
@@ -53,6 +63,7 @@ def update_candles_by_day(
     days: list[str] | None = None,
     batch_days: int = 5,
     redo: bool = False,
+    trades: str | None = None,
 ) -> None:
     """Bring the candle table at ``<table_root>/candles`` up to date, a batch of days at a time.
 
@@ -61,7 +72,9 @@ def update_candles_by_day(
     its candles and leaves no stale or duplicate rows.  Finished days are
     appended to ``<table_root>/progress``; a restart skips them unless
     ``redo`` is set or they are named in ``days`` with ``redo``.  Batches can
-    come in any order and may repeat days.
+    come in any order and may repeat days.  ``trades`` may name the
+    day-partitioned trade table written by ``load_trade_lines``; each batch
+    then reads only its own day partitions.
     """
     if days is None:
         t = priced_trades(read_ticks(spark, base).select("symbol", "moment", "deal_id", "price"))
@@ -70,7 +83,7 @@ def update_candles_by_day(
     for i in range(0, len(todo), batch_days):
         batch = todo[i : i + batch_days]
         (
-            _day_candles(spark, base, batch)
+            _day_candles(spark, base, batch, trades)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day")
