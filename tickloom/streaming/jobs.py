@@ -3,7 +3,7 @@
 Every job reads a folder of arriving Parquet files, keeps its progress and
 state in a checkpoint folder, and writes a keyed Parquet table through an
 idempotent ``foreachBatch`` merge, so a stop and restart neither loses nor
-double-counts input.  ``run_*`` helpers start a query, drain what is available
+double-counts input.  The ``streaming_*`` functions start a query, drain what is available
 and return the finished table as a batch DataFrame.
 
 Candles and daily ranges keep no streaming state: deals are de-duplicated
