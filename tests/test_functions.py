@@ -68,3 +68,51 @@ def test_words_keep_other_white_space(spark):
     df = spark.createDataFrame([(" a b\tc\fd\r\ne　f  ",)], "line string")
     assert df.select(words_of("line")).first()[0] == ["a b", "c", "d", "e　f"]
     assert df.select(F.size(words_of(F.lit("")))).first()[0] == 0
+
+
+def test_tokenizer_matches_a_plain_regex_on_random_text(spark):
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list(" \t\n\r\f 　\u000bab,.é́\U0001F600語"))
+    lines = st.lists(st.text(alphabet=alphabet, max_size=40), min_size=1, max_size=30)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(lines)
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "line string")
+        got = [r[0] for r in df.select(words_of("line")).collect()]
+        assert got == [re.findall(r"[^ \t\n\r\f]+", t) for t in texts]
+
+    check()
+
+
+def test_moment_parser_matches_the_calendar_on_random_digits(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    digits = st.text(alphabet="0123456789", min_size=17, max_size=17)
+    near_valid = st.builds(
+        lambda y, mo, d, h, mi, s, ms: f"{y:04d}{mo:02d}{d:02d}{h:02d}{mi:02d}{s:02d}{ms:03d}",
+        st.integers(1900, 2100), st.integers(0, 13), st.integers(0, 32),
+        st.integers(0, 25), st.integers(0, 61), st.integers(0, 61), st.integers(0, 999),
+    )
+
+    def expected(m):
+        parts = [int(m[a:b]) for a, b in ((0, 4), (4, 6), (6, 8), (8, 10), (10, 12), (12, 14))]
+        try:
+            dt = datetime.datetime(*parts)
+        except ValueError:
+            return None
+        return (dt - datetime.datetime(1970, 1, 1)) // datetime.timedelta(milliseconds=1) + int(m[14:])
+
+    @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.one_of(digits, near_valid), min_size=1, max_size=40))
+    def check(moments):
+        df = spark.createDataFrame([(m,) for m in moments], "m string")
+        got = [r[0] for r in df.select(moment_ms("m")).collect()]
+        assert got == [expected(m) for m in moments]
+
+    check()
