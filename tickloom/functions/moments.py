@@ -38,7 +38,8 @@ def moment_epoch_day(moment: Column | str) -> Column:
     """Days since 1970-01-01 of a 17-digit moment; null for an impossible date."""
     m = _col(moment)
     day = F.try_to_date(F.substring(m, 1, 8), "yyyyMMdd")
-    return F.when(m.rlike(MOMENT_REGEX), F.unix_date(day))
+    # Year 0000 is not a calendar year, although the date parser accepts it.
+    return F.when(m.rlike(MOMENT_REGEX) & ~m.startswith("0000"), F.unix_date(day))
 
 
 def moment_ms(moment: Column | str) -> Column:
