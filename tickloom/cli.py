@@ -48,23 +48,27 @@ def _params(args) -> dict:
 
 
 def run_top_words(spark, args) -> None:
+    """Most frequent word or words, ties kept, as ``word<TAB>n``."""
     lines = _lines(spark, args, "corpus_lines", read_text_lines)
     write_report(text_jobs.top_words_of(lines), args.output, text_jobs.tab_report_line("word"), ["word"], True)
 
 
 def run_word_lengths(spark, args) -> None:
+    """Word occurrences per length as ``word_len<TAB>n``."""
     lines = _lines(spark, args, "corpus_lines", read_text_lines)
     h = text_jobs.length_histogram_of(lines, utf16=args.utf16)
     write_report(h, args.output, text_jobs.tab_report_line("word_len"), ["word_len"], True)
 
 
 def run_daily_range(spark, args) -> None:
+    """Daily highest and lowest price per instrument as ``day symbol max min``."""
     lines = _lines(spark, args, "tick_lines", read_trade_files)
     r = C.daily_range(line_jobs.deals_from_lines(lines, require_id=False))
     write_report(r, args.output, line_jobs.daily_report_line(), ["day", "symbol"])
 
 
 def run_candles(spark, args) -> None:
+    """OHLC candles written as one folder of candle lines per instrument."""
     lines = _lines(spark, args, "tick_lines", read_trade_files)
     c = line_jobs.candles_from_lines(
         lines, width_ms=args.width, securities=args.securities, rule=args.rule, **_params(args)
@@ -73,6 +77,7 @@ def run_candles(spark, args) -> None:
 
 
 def run_correlation(spark, args) -> None:
+    """Pair return correlations of candle files as ``symbol1,symbol2<TAB>corr``."""
     bars = tables.read_candle_bars(spark, args.tables) if args.tables else read_candle_files(spark, args.input, args.sep)
     corr = candle_jobs.correlations_from_candles(bars, **_params(args)).select("symbol1", "symbol2", "corr")
     order = [F.abs("corr").desc(), "symbol1", "symbol2"]
@@ -80,6 +85,7 @@ def run_correlation(spark, args) -> None:
 
 
 def run_lagged(spark, args) -> None:
+    """Lead-lag correlation grid as ``symbol1 symbol2 width shift corr``."""
     lines = _lines(spark, args, "tick_lines", read_trade_files)
     corr = line_jobs.lagged_from_lines(
         lines, _ints(args.widths), _ints(args.shifts), securities=args.securities, **_params(args)
@@ -89,6 +95,7 @@ def run_lagged(spark, args) -> None:
 
 
 def run_log_stats(spark, args) -> None:
+    """Task time, storage bytes and wall time per job log."""
     logs = _lines(spark, args, "job_log_lines", read_log_files)
     s = run_stats(logs)
     line = F.concat_ws(" ", "log_file", "task_ms", "io_bytes", F.coalesce(F.col("wall_s").cast("string"), F.lit("-")))
@@ -107,6 +114,7 @@ COMMANDS = {
 
 
 def parser() -> argparse.ArgumentParser:
+    """Argument parser with one sub-command per job and the shared ``candle.*`` options."""
     p = argparse.ArgumentParser(prog="tickloom", description=__doc__.split("\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
     for name, (_, help_text) in COMMANDS.items():
@@ -133,6 +141,7 @@ def parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one command in the current (or a new) Spark session."""
     args = parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"tickloom-{args.command}").getOrCreate()
     if args.reducers:

@@ -70,6 +70,7 @@ def floor_from_midnight(ms: Column | str, width_ms: int | Column) -> Column:
 
 
 def ms_of_day(ms: Column | str) -> Column:
+    """Milliseconds since midnight of zone-free epoch milliseconds."""
     return F.pmod(_col(ms), F.lit(DAY_MS))
 
 

@@ -38,4 +38,5 @@ def parse_finite_double(text: Column | str) -> Column:
 
 
 def clamp(x: Column, lo: float = -1.0, hi: float = 1.0) -> Column:
+    """``x`` limited to ``[lo, hi]`` (floating-point noise can push a coefficient past 1)."""
     return F.least(F.greatest(x, F.lit(lo)), F.lit(hi))

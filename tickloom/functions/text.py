@@ -21,10 +21,12 @@ def words_of(line: Column | str) -> Column:
 
 
 def word_count_of(line: Column | str) -> Column:
+    """Number of words in a line."""
     return F.size(words_of(line))
 
 
 def strip_trailing_cr(line: Column | str) -> Column:
+    """The line without one trailing carriage return."""
     return F.regexp_replace(_col(line), r"\r$", "")
 
 
@@ -34,4 +36,5 @@ def utf16_length(word: Column | str) -> Column:
 
 
 def code_point_length(word: Column | str) -> Column:
+    """Length in Unicode code points."""
     return F.char_length(_col(word))

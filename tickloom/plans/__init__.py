@@ -20,6 +20,7 @@ def reference_sql(name: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
+    """Names of all jobs that have reference SQL."""
     return sorted(
         p.name[:-4] for pkg in _SQL_PACKAGES for p in resources.files(pkg).iterdir() if p.name.endswith(".sql")
     )

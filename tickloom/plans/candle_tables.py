@@ -96,6 +96,7 @@ def update_candles_by_day(
 
 
 def read_candle_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The day-partitioned candle table as ``symbol, moment, open, high, low, close, deals``."""
     t = spark.read.schema(CANDLE_TABLE_DDL).parquet(f"{table_root}/candles")
     return t.select("symbol", "moment", "open", "high", "low", "close", "deals")
 

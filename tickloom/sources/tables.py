@@ -68,6 +68,7 @@ SCHEMAS = {
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of the stored table ``name`` under ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
@@ -77,20 +78,25 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def read_ticks(spark: SparkSession, base: str) -> DataFrame:
+    """The ``ticks`` table of ``base``."""
     return read_table(spark, base, "ticks")
 
 
 def read_tick_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The ``tick_lines`` table of ``base``."""
     return read_table(spark, base, "tick_lines")
 
 
 def read_candle_bars(spark: SparkSession, base: str) -> DataFrame:
+    """The ``candle_bars`` table of ``base``."""
     return read_table(spark, base, "candle_bars")
 
 
 def read_corpus_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The ``corpus_lines`` table of ``base``."""
     return read_table(spark, base, "corpus_lines")
 
 
 def read_job_log_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The ``job_log_lines`` table of ``base``."""
     return read_table(spark, base, "job_log_lines")

@@ -68,4 +68,5 @@ def write_report(df: DataFrame, path: str, line: Column, order: list, single_fil
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a written report (row order is not guaranteed; sort by the report's key)."""
     return spark.read.text(path)

@@ -335,42 +335,49 @@ def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 
 def streaming_session_candles(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the trade table through :func:`session_candles_stream` and return the finished candle table."""
     out = run_folder(spark, "streaming_session_candles")
     _drain(session_candles_stream(spark, base, out, "ticks.parquet"))
     return _read(spark, f"{out}/table", CANDLES_DDL)
 
 
 def streaming_daily_range(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the trade table through :func:`daily_range_stream` and return the daily ranges."""
     out = run_folder(spark, "streaming_daily_range")
     _drain(daily_range_stream(spark, base, out, "ticks.parquet"))
     return _read(spark, f"{out}/table", RANGE_DDL)
 
 
 def streaming_trade_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the raw export lines through :func:`trade_ingest_stream` and return the typed trade table."""
     out = run_folder(spark, "streaming_trade_ingest")
     _drain(trade_ingest_stream(spark, base, out, "tick_lines.parquet"))
     return _read(spark, f"{out}/trades", TRADES_DDL)
 
 
 def streaming_lagged_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the trade table through :func:`lagged_correlations_stream` (1 and 5 minutes, shifts -2..2)."""
     out = run_folder(spark, "streaming_lagged_correlations")
     _drain(lagged_correlations_stream(spark, base, out, "ticks.parquet"))
     return _read(spark, f"{out}/correlations", CORR_DDL)
 
 
 def streaming_word_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the text lines through :func:`word_counts_stream` and return counts with the top words marked."""
     out = run_folder(spark, "streaming_word_counts")
     _drain(word_counts_stream(spark, base, out, "corpus_lines.parquet"))
     return current_top_words(spark, f"{out}/table")
 
 
 def streaming_job_log_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the job-log lines through :func:`job_log_stats_stream` and return the per-run figures."""
     out = run_folder(spark, "streaming_job_log_stats")
     _drain(job_log_stats_stream(spark, base, out, "job_log_lines.parquet"))
     return _read(spark, f"{out}/table", LOG_STATS_DDL)
 
 
 def watermarked_candle_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the trade table through :func:`watermarked_candles_stream` and return the emitted candles."""
     out = run_folder(spark, "watermarked_candle_stream")
     _drain(watermarked_candles_stream(spark, base, out, "ticks.parquet"))
     return spark.read.parquet(f"{out}/table")
