@@ -27,7 +27,7 @@ def word_count_of(line: Column | str) -> Column:
 
 def strip_trailing_cr(line: Column | str) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(_col(line), r"\r$", "")
+    return F.regexp_replace(_col(line), r"\r\z", "")
 
 
 def utf16_length(word: Column | str) -> Column:

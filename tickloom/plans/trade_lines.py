@@ -271,7 +271,7 @@ def trade_line_file_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def repeated_deal_lines(spark: SparkSession, base: str) -> DataFrame:
     """Deal numbers found on two or more usable lines: how many, where first, and whether the copies agree."""
-    v = _valid_lines(spark, base).withColumn("_text", F.regexp_replace("line", r"\r$", ""))
+    v = _valid_lines(spark, base).withColumn("_text", F.regexp_replace("line", r"\r\z", ""))
     g = v.groupBy("deal_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.min(F.struct("src_file", "line_no")).alias("_first"),
