@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
-MOMENT_REGEX = r"^[0-9]{17}$"
+MOMENT_REGEX = r"^[0-9]{17}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed decimal integer, the accepted form of a deal number.
-INTEGER_REGEX = r"^[+-]?[0-9]+$"
+INTEGER_REGEX = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -26,7 +26,7 @@ IO_COUNTERS = [
     "WASB: Number of bytes written=",
 ]
 
-REAL_LINE = r"^real\t([0-9]+)m([0-9]+(?:\.[0-9]+)?)s$"
+REAL_LINE = r"^real\t([0-9]+)m([0-9]+(?:\.[0-9]+)?)s\z"
 
 
 def clean_lines(logs: DataFrame, line: str = "line") -> DataFrame:
@@ -44,7 +44,7 @@ def value_after(text: Column | str, marker: str) -> Column:
 
 
 def _strip(c: Column) -> Column:
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"^\s+|\s+\z", "")
 
 
 def _quote(s: str) -> str:
@@ -83,9 +83,9 @@ def counter_rows(logs: DataFrame, file_col: str = "log_file") -> DataFrame:
     nearest line above starting with exactly one tab.
     """
     c = clean_lines(logs)
-    is_block = c["text"].rlike(r"Counters: [0-9]+$")
+    is_block = c["text"].rlike(r"Counters: [0-9]+\z")
     is_group = c["text"].rlike(r"^\t[^\t]")
-    counter = F.regexp_extract("text", r"^\t\t(.*)=([0-9]+)$", 0) != ""
+    counter = F.regexp_extract("text", r"^\t\t(.*)=([0-9]+)\z", 0) != ""
     w = Window.partitionBy(file_col).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     c = c.select(
         file_col,
@@ -95,8 +95,8 @@ def counter_rows(logs: DataFrame, file_col: str = "log_file") -> DataFrame:
         F.last(F.when(is_group, _strip(F.col("text"))), ignorenulls=True).over(w).alias("grp"),
         counter.alias("_counter"),
     )
-    m = F.regexp_extract("text", r"^\t\t(.*)=([0-9]+)$", 1)
-    v = F.regexp_extract("text", r"^\t\t(.*)=([0-9]+)$", 2)
+    m = F.regexp_extract("text", r"^\t\t(.*)=([0-9]+)\z", 1)
+    v = F.regexp_extract("text", r"^\t\t(.*)=([0-9]+)\z", 2)
     return c.where(F.col("_counter") & (F.col("job") > 0)).select(
         file_col,
         F.col("job").cast("int").alias("job"),

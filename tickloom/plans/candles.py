@@ -208,7 +208,7 @@ def daily_range_from_candles(spark: SparkSession, base: str) -> DataFrame:
     # A 17-digit moment read as a number sorts exactly as its text, and a
     # numeric ordering key keeps the aggregation hash-based.
     b = read_candle_bars(spark, base).withColumn("day", F.substring("moment", 1, 8))
-    order = F.when(F.col("moment").rlike(r"^[0-9]{17}$"), F.col("moment").cast("long"))
+    order = F.when(F.col("moment").rlike(r"^[0-9]{17}\z"), F.col("moment").cast("long"))
     return b.groupBy("day", "symbol").agg(
         F.min_by("open", order).alias("open"),
         F.max("high").alias("high"),

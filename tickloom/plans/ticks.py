@@ -257,7 +257,7 @@ def symbol_code_anomalies(spark: SparkSession, base: str) -> DataFrame:
     """Stored symbols with stray white space or lower-case letters, and whether the clean code exists."""
     per_symbol = read_ticks(spark, base).groupBy("symbol").agg(F.count(F.lit(1)).alias("rows"))
     canonical = F.translate(
-        F.regexp_replace("symbol", r"^\s+|\s+$", ""),
+        F.regexp_replace("symbol", r"^\s+|\s+\z", ""),
         "abcdefghijklmnopqrstuvwxyz",
         "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     )
