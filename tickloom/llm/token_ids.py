@@ -13,6 +13,7 @@ import functools
 import os
 import re
 import string
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,6 +54,8 @@ class PieceIds(dict):
     def __init__(self, tokenizer: Tokenizer, lead: str, lower: bool):
         super().__init__()
         self.tokenizer, self.lead, self.lower = tokenizer, lead, lower
+        self.model, self.mark = tokenizer.model, lead.translate(LETTERS)
+        self.marks = functools.cache(functools.partial(encode_whole, tokenizer))
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED:
@@ -64,13 +67,21 @@ class PieceIds(dict):
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise Inseparable(piece)
         word = piece.rstrip(AFTER_WORD)
-        # Letters below U+0250 but the dotted capital I are their own normal form and have one lower-case letter.
-        if word.isalpha() and max(word) < "ɐ" and "İ" not in word:
-            letters = (self.lead + (word.lower() if self.lower else word)).encode().decode("latin-1").translate(LETTERS)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(letters)], "<u4").tobytes()
-            return ids + (encode_whole(self.tokenizer, piece[len(word) :]) if len(word) < len(piece) else b"")
+        if word and len(word) < len(piece) and word[-1].isalpha():
+            # Marks after a letter are split from it.
+            return self[word] + self.marks(piece[len(word) :])
+        if word.isalpha() and (word.isascii() or self._plain(word)):
+            letters = word.lower() if self.lower else word
+            if not word.isascii():
+                letters = letters.encode().decode("latin-1").translate(LETTERS)
+            letters = self.mark + letters
+            return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
         return encode_whole(self.tokenizer, self.lead + piece)
 
+    def _plain(self, word: str) -> bool:
+        """Letters below U+0250 but the dotted capital I are their own normal form and have one lower-case letter."""
+        return max(word) < "ɐ" and "İ" not in word
+
 
 def encode_whole(tokenizer: Tokenizer, text: str) -> bytes:
     """The tokenizer's own ids of a text."""
@@ -85,6 +96,7 @@ class TextIds:
         # A vocabulary with word ends drops white space and case.
         self.drops_space = bool(self.tokenizer.model.end_of_word_suffix)
         self.first = PieceIds(self.tokenizer, "", self.drops_space)
+        self.line_feed = encode_whole(self.tokenizer, "\n")
         self.later = self.first if self.drops_space else PieceIds(self.tokenizer, " ", False)
 
     def encode(self, text: str) -> bytes:
@@ -95,8 +107,7 @@ class TextIds:
         try:
             # A line feed between two words is a token of its own.
             lines = [line.split(" ") for line in text.split("\n")]
-            end_of_line = encode_whole(self.tokenizer, "\n")
-            return end_of_line.join(
+            return self.line_feed.join(
                 self.first[line[0]] + b"".join(map(self.later.__getitem__, line[1:])) for line in lines
             )
         except Inseparable:
