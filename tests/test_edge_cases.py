@@ -23,8 +23,9 @@ from tickloom.operators.trades import (
     filter_symbols,
     with_bucket,
 )
-from tickloom.plans import logs, text, trade_lines
-from tickloom.sources.tables import read_tick_lines
+from tickloom.plans import candles, logs, text, trade_lines
+from tickloom.sources.candle_files import validated_candles
+from tickloom.sources.tables import SCHEMAS, read_tick_lines
 from tickloom.sources.trade_lines import parse_trade_lines, usable_deals
 
 # Made-up trade export: a header, boundary deals, a late deal number, bad price,
@@ -257,3 +258,18 @@ def test_bad_moments_are_rejected(spark):
     assert got == [False, False, False, True, False]
     ms = df.where(F.col("m") == "20250311100001120").select(moment_ms("m")).first()[0]
     assert ms == 1741687201120
+
+
+def test_missing_close_outside_the_session_fails_the_correlations(spark, tmp_path):
+    rows = [("AAA1", f"202503031000{s:02d}000", 1.0, 1.0, 1.0, 1.0) for s in range(0, 60, 5)]
+    write_table(spark, tmp_path, "candle_bars", rows + [("AAA1", "20250303090000000", 1.0, 1.0, 1.0, None)])
+    with pytest.raises(ValueError, match="without close"):
+        candles.pair_correlations(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("moment, close", [("20250303090000000", None), ("2025-03-03", 1.0)])
+def test_unusable_candles_fail_whatever_is_read(spark, moment, close):
+    bars = spark.createDataFrame([("AAA1", moment, 1.0, 1.0, 1.0, close)], SCHEMAS["candle_bars"])
+    for read in (lambda df: df.count(), lambda df: df.select("symbol").collect()):
+        with pytest.raises(Exception, match="candle"):
+            read(validated_candles(bars))

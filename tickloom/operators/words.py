@@ -8,9 +8,7 @@ row per map task on the wire, never a hot reducer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,42 +46,19 @@ def length_histogram(words: DataFrame, utf16: bool = False) -> DataFrame:
     return words.groupBy(length.cast("int").alias("word_len")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counters = counters.add(batch["word"].value_counts(), fill_value=0)
-            if len(counters) > capacity:
-                # Subtracting the (capacity+1)-th largest count removes at least
-                # capacity+1 units per unit subtracted, which bounds each word's
-                # undercount by (rows seen) / (capacity + 1).
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame({"word": counters.index.astype(str), "weight": counters.to_numpy(dtype="int64")})
-
-    return summarise
-
-
-def heavy_hitters(words: DataFrame, support: float, capacity: int | None = None) -> DataFrame:
-    """Words occurring at least ``support * N`` times (N = all occurrences), with exact counts.
-
-    Pass one keeps a Misra-Gries summary of ``capacity`` counters per
-    partition (bounded memory per task).  Any word with more than
-    ``N / (capacity + 1)`` occurrences survives in at least one partition's
-    summary, so with ``capacity >= 1/support`` the union of summaries holds
-    every answer; no true heavy hitter can be missed.  Pass two counts just
-    those candidates exactly; the total comes from a scalar subquery.
-    Output: ``word, n``.
+def heavy_hitters(words: DataFrame, support: float, tracked: int = 16_384) -> DataFrame:
+    """Words making up at least about ``support`` of all occurrences, with estimated counts: ``word, n``.
+
+    One pass with a mergeable frequent-items sketch of ``tracked`` counters per task.  Estimates are off
+    by a small multiple of ``N / tracked``, so words are kept from three quarters of the support on: none
+    that reaches it is missed.
     """
     if not 0 < support < 1:
         raise ValueError("support must be in (0, 1)")
-    capacity = capacity or int(2 / support) + 1
-    candidates = (
-        words.select("word")
-        .mapInPandas(_misra_gries(capacity), "word string, weight long")
-        .select("word")
-        .distinct()
+    most = int(2 / support)
+    tops = words.agg(F.expr(f"approx_top_k(word, {most}, {max(tracked, most)})").alias("tops"), F.count("*").alias("total"))
+    return (
+        tops.select(F.explode("tops").alias("top"), "total")
+        .where(F.col("top.count") >= 0.75 * support * F.col("total"))
+        .select(F.col("top.item").alias("word"), F.col("top.count").alias("n"))
     )
-    total = words.agg(F.count(F.lit(1))).scalar()
-    exact = words.join(candidates, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return exact.where(F.col("n") >= F.lit(support) * total)

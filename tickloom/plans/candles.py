@@ -18,7 +18,7 @@ from tickloom.operators.pairs import align_pairs, align_pairs_lagged, decode_pai
 from tickloom.operators.returns import pair_returns
 from tickloom.operators.trades import filter_days, filter_session, with_buckets, with_moment_ms
 from tickloom.session import run_folder
-from tickloom.sources.candle_files import validated_candles
+from tickloom.sources.candle_files import require_closes, validated_candles
 from tickloom.sources.tables import read_candle_bars
 from tickloom.sources.writers import write_report
 
@@ -102,6 +102,8 @@ def correlations_from_candles(
     for days ``[from, to)`` and candle starts ``[from, to)`` within each day.
     Output: ``symbol1, symbol2, corr, n_returns``.
     """
+    # Filters on the moment move below the validation, so closes are checked on all rows first.
+    require_closes(bars)
     closes = filter_days(validated_candles(bars), date_from, date_to).select(
         "symbol", moment_ms("moment").alias("t"), "close", "ms_of_day"
     )

@@ -85,8 +85,8 @@ def approx_top_words(spark: SparkSession, base: str, support: float = 0.001) ->
     return hh.select("word", F.col("n").cast("double").alias("n_est"))
 
 
-def approx_distinct_words(spark: SparkSession, base: str, lg_k: int = 12) -> DataFrame:
-    """Estimated distinct words per file from a mergeable HyperLogLog sketch (about 1.6% error)."""
+def approx_distinct_words(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct words per file from a mergeable HyperLogLog sketch (about 0.8% error)."""
     w = _words(spark, base, keep=["file_name"])
     g = w.groupBy("file_name").agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).alias("_est"))
     return g.select("file_name", F.col("_est").cast("double").alias("distinct_est"))

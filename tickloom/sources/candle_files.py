@@ -45,6 +45,12 @@ def read_candle_files(spark: SparkSession, path: str, sep: str = ",") -> DataFra
     )
 
 
+def require_closes(bars: DataFrame) -> None:
+    """Raise ``ValueError`` if any candle lacks its close; reads one column, which file statistics mostly skip."""
+    if not bars.where(F.col("close").isNull()).select("close").isEmpty():
+        raise ValueError("candle without close")
+
+
 def validated_candles(bars: DataFrame) -> DataFrame:
     """One row per (symbol, moment) with ``ts_day`` and ``ms_of_day``; fails on unusable input.
 
@@ -62,19 +68,21 @@ def validated_candles(bars: DataFrame) -> DataFrame:
             (F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("_rows"))
         )
     ms = moment_ms("moment")
-    close = (
-        F.when(F.col("_closes") < F.col("_rows"), F.raise_error(F.concat(F.lit("candle without close: "), F.col("symbol"), F.lit(" "), F.coalesce(F.col("moment"), F.lit("null")))))
-        .when(ms.isNull(), F.raise_error(F.concat(F.lit("malformed candle moment: "), F.coalesce(F.col("moment"), F.lit("null")))))
-        .when(conflict, F.raise_error(F.concat(F.lit("conflicting candle rows: "), F.col("symbol"), F.lit(" "), F.col("moment"))))
-        .otherwise(F.col("_max_close"))
+    moment = F.coalesce("moment", F.lit("null"))
+    # As a filter over the aggregates the check runs whatever columns are read later.
+    usable = (
+        F.when(F.col("_closes") < F.col("_rows"), F.raise_error(F.concat(F.lit("candle without close: "), F.coalesce("symbol", F.lit("null")), F.lit(" "), moment)))
+        .when(ms.isNull(), F.raise_error(F.concat(F.lit("malformed candle moment: "), moment)))
+        .when(conflict, F.raise_error(F.concat(F.lit("conflicting candle rows: "), F.coalesce("symbol", F.lit("null")), F.lit(" "), moment)))
+        .otherwise(F.lit(True))
     )
-    return g.select(
+    return g.where(usable.cast("boolean")).select(
         "symbol",
         "moment",
         F.col("_max_open").alias("open"),
         F.col("_max_high").alias("high"),
         F.col("_max_low").alias("low"),
-        close.cast("double").alias("close"),
+        F.col("_max_close").cast("double").alias("close"),
         F.substring("moment", 1, 8).alias("ts_day"),
         moment_ms_of_day("moment").alias("ms_of_day"),
     )
