@@ -25,6 +25,11 @@ def test_pieces_equal_the_library_and_decode():
     assert [pieces.decode(i) for i in ids] == [t.replace("▁", " ") for t in TEXTS]
 
 
+def test_documents_are_restored_from_pieces(documents):
+    rows = sentence_pieces.encode_pieces(documents([*enumerate(TEXTS[:9]), (20, None)]), token_ids.tokenizer_path("piece_bpe_32k.model"))
+    assert {r.doc_id: r.restored for r in rows.collect()} == dict(enumerate(TEXTS[:9])) | {20: ""}
+
+
 def test_wavelet_matrix_answers_like_a_list():
     rng = random.Random(3)
     ids = [rng.choice([1, 5, 700, 49_000]) for _ in range(3000)]

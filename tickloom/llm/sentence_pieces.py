@@ -114,7 +114,10 @@ class PieceModel:
         return text.decode("utf-8", "replace").removeprefix(" ")
 
 
-piece_model = functools.cache(PieceModel)
+@functools.cache
+def piece_model(path: str) -> PieceModel:
+    """One model for each worker, with what it remembers."""
+    return PieceModel(path)
 
 
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:

@@ -114,7 +114,10 @@ class TextIds:
             return encode_whole(self.tokenizer, text)
 
 
-text_ids = functools.cache(TextIds)
+@functools.cache
+def text_ids(path: str) -> TextIds:
+    """One encoder for each worker, with what it remembers."""
+    return TextIds(path)
 
 
 def tokenizer_path(name: str) -> str:
