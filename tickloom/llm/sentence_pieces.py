@@ -33,6 +33,7 @@ APART = "\n"
 SEGMENTS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Words and pairs of pieces remembered by one worker; beyond, it starts anew.
 REMEMBERED = 500_000
+SLICE = 2000
 
 
 class PieceModel:
@@ -120,12 +121,17 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch, so that only so many texts are held as words at a time."""
+    return (batch.slice(at, SLICE) for at in range(0, batch.num_rows, SLICE))
+
+
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id, ids, restored`` for every row: the ids and the text decoded from them."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(model)
-        for batch in rows:
+        for batch in (part for whole in rows for part in slices(whole)):
             ids = pieces.encode(batch.column("text").to_pylist())
             texts = pa.array(map(pieces.decode, ids), pa.string())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), texts], ["doc_id", "ids", "restored"])
