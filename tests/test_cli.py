@@ -39,3 +39,32 @@ def test_reports_from_tables(spark, data_root, tmp_path):
     assert values == sorted(values, reverse=True)
     cli.main(["log-stats", "--tables", base, "--output", str(tmp_path / "s")])
     assert len(_read(tmp_path / "s")) > 0
+
+
+def test_open_bounds_keep_every_deal(spark, tmp_path):
+    deals = tmp_path / "deals"
+    deals.mkdir()
+    # Made-up deals on both ends of a day.
+    (deals / "a.csv").write_text(
+        "AAA,F,20110111000000000,1,10.0,1,10,B\nAAA,F,20110111235959999,2,11.0,1,10,B\n"
+    )
+    bounds = ["--candle.date.from=00000000", "--candle.date.to=99999999", "--candle.time.from=0000", "--candle.time.to=9999"]
+    for rule in ("ceil", "floor", "half_open"):
+        out = tmp_path / rule
+        cli.main(["candles", "--input", str(deals), "--output", str(out), "--rule", rule, "--candles.securities=.*", *bounds])
+        assert sorted(_read(out / "_part=AAA")) == [
+            "AAA,20110111000000000,10.0,10.0,10.0,10.0",
+            "AAA,20110111235500000,11.0,11.0,11.0,11.0",
+        ]
+    cli.main(["lagged", "--input", str(deals), "--output", str(tmp_path / "lagged"), *bounds])
+
+
+def test_log_stats_of_raw_files_report_the_last_wall_time(spark, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    # A made-up log of two runs.
+    text = "Total time spent by all map tasks (ms)=5\nreal\t1m2.5s\nuser\t0m1s\nreal\t0m3.0s\n"
+    (logs / "run.txt").write_text(text)
+    cli.main(["log-stats", "--input", str(logs), "--output", str(tmp_path / "s")])
+    (line,) = _read(tmp_path / "s")
+    assert line.split(" ")[1:] == ["5", "0", "3.0"]

@@ -42,6 +42,7 @@ KEYS = {
     "candles_floor_rule": ["symbol", "moment"],
     "candles_for_date_range": ["symbol", "moment"],
     "candles_for_symbol_pattern": ["symbol", "moment"],
+    "candles_from_loaded_trades": ["symbol", "moment"],
     "candles_midnight_grid": ["symbol", "moment"],
     "close_series": ["width_s", "symbol", "moment"],
     "daily_candles": ["day", "symbol"],
@@ -49,6 +50,7 @@ KEYS = {
     "daily_price_report": ["day", "symbol"],
     "daily_range": ["day", "symbol"],
     "daily_range_from_candles": ["day", "symbol"],
+    "daily_volume_report": ["day", "symbol"],
     "distinct_deals": ["deal_id"],
     "job_log_counters": ["log_file", "job", "name"],
     "job_log_stats": ["log_file"],
@@ -63,6 +65,7 @@ KEYS = {
     "most_frequent_words": ["word"],
     "multi_width_candles": ["width_ms", "symbol", "moment"],
     "pair_correlations": ["symbol1", "symbol2"],
+    "pair_correlations_for_date_range": ["symbol1", "symbol2"],
     "pair_return_series": ["symbol1", "symbol2", "moment"],
     "pair_shared_buckets": ["symbol1", "symbol2"],
     "reducer_sweep_summary": ["nodes", "reducers"],
@@ -84,6 +87,7 @@ KEYS = {
     "streaming_session_candles": ["symbol", "moment"],
     "streaming_daily_range": ["day", "symbol"],
     "streaming_trade_ingest": ["deal_id"],
+    "streaming_trade_quarantine": ["src_file", "line_no"],
     "streaming_job_log_stats": ["log_file"],
     "streaming_lagged_correlations": ["symbol1", "symbol2", "width_s", "shift"],
     "streaming_word_counts": ["word"],

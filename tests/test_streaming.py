@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import os
 
+import duckdb
 import pytest
+from pyspark.sql import functions as F
 
-from tests.conftest import duck
+from tests.conftest import duck, write_table
 from tests.helpers import assert_frames_match
 from tickloom.plans import reference_sql
 from tickloom.streaming import jobs
@@ -67,7 +69,7 @@ def test_trade_ingest_keeps_first_line_whatever_the_order(spark, data_root, tmp_
     jobs.trade_ingest_stream(spark, folder, out, "*.parquet").awaitTermination()
     _stage(spark, lines.where("src_file < 'deals/20250320'"), folder, "early")
     jobs.trade_ingest_stream(spark, folder, out, "*.parquet").awaitTermination()
-    got = jobs._read(spark, f"{out}/trades", jobs.TRADES_DDL).toPandas()
+    got = jobs.ingested_trades(spark, out).toPandas()
     exp = duck(base).execute(reference_sql("streaming_trade_ingest")).df()
     assert_frames_match(got, exp, ["deal_id"])
     rejects = spark.read.parquet(f"{out}/rejects")
@@ -99,7 +101,7 @@ def test_incremental_candle_table_absorbs_late_deals(spark, data_root, tmp_path)
     root = str(tmp_path / "table")
     days = sorted(r[0] for r in ticks.selectExpr("substr(moment, 1, 8)").distinct().collect() if r[0] and r[0].isdigit())
     candle_tables.update_candles_by_day(spark, early, root, days=days[::-1], batch_days=4)
-    assert candle_tables.finished_days(spark, root) >= set(days[:3])
+    assert candle_tables.finished_runs(spark, root).keys() >= set(days[:3])
     # Restart: nothing left to do, the table is unchanged.
     before = candle_tables.read_candle_table(spark, root).count()
     candle_tables.update_candles_by_day(spark, early, root, days=days)
@@ -126,14 +128,13 @@ def test_exported_candle_files_read_back_exactly(spark, data_root, tmp_path):
 
 
 def test_watermarked_candles_drop_deals_behind_the_watermark(spark, tmp_path):
-    from tests.conftest import write_table
-
     folder, out = str(tmp_path / "in"), str(tmp_path / "out")
-    # Made-up deals: the first file runs to 10:30; the second brings one deal 20
+    # Made-up deals: the first file repeats deal 2 and runs to 10:30; the second brings one deal 20
     # minutes behind (dropped) and one 5 minutes behind (kept), then later deals.
     first = [
         ("AAA", "F", "20250303100100000", 1, 10.0, 1, 1, "B"),
         ("AAA", "F", "20250303100400000", 2, 11.0, 1, 1, "B"),
+        ("AAA", "F", "20250303100400000", 2, 11.0, 1, 1, "B"),
         ("AAA", "F", "20250303103000000", 3, 12.0, 1, 1, "B"),
     ]
     second = [
@@ -201,3 +202,81 @@ def test_incremental_candles_from_the_loaded_trade_table(spark, data_root, tmp_p
     d = filter_session(trade_lines._deals(spark, base), "1000", "1800")
     exp = C.candles(d, 300_000, break_ties=True, count_deals=True)
     assert_frames_match(got.toPandas(), exp.toPandas(), ["symbol", "moment"], tol=0)
+
+
+def test_reprocessed_day_without_deals_leaves_no_candles(spark, tmp_path):
+    from tickloom.plans import candle_tables
+
+    # Made-up deals: the second export has lost the deal of the first day.
+    deals = [("AAA", "F", f"2025030{d}100100000", d, 10.0, 1, 1, "B") for d in (3, 4)]
+    write_table(spark, f"{tmp_path}/a", "ticks", deals)
+    write_table(spark, f"{tmp_path}/b", "ticks", deals[1:])
+    root = f"{tmp_path}/table"
+    candle_tables.update_candles_by_day(spark, f"{tmp_path}/a", root)
+    assert candle_tables.read_candle_table(spark, root).count() == 2
+    # Rows of a run that stopped before it was recorded are not read.
+    candles = spark.read.schema(candle_tables.CANDLE_TABLE_DDL).parquet(f"{root}/candles")
+    stopped = candles.drop("run").selectExpr("*", "'0000000002-stopped' AS run")
+    stopped.write.mode("append").partitionBy("day", "run").parquet(f"{root}/candles")
+    assert candle_tables.read_candle_table(spark, root).count() == 2
+    candle_tables.update_candles_by_day(spark, f"{tmp_path}/b", root, days=["20250303"], redo=True)
+    assert [r["moment"] for r in candle_tables.read_candle_table(spark, root).collect()] == ["20250304100000000"]
+
+
+def test_deal_copied_to_another_day_is_kept_once(spark, tmp_path):
+    folder, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    # Made-up export lines: deal 7 arrives first from the later file, then from the earlier one, on another day.
+    late = [("b.csv", 1, "AAA,F,20250304100000000,7,2.0,1,1,B"), ("b.csv", 2, "AAA,F,20250304100000000,8,3.0,1,1,B")]
+    early = [("a.csv", 1, "AAA,F,20250303100000000,7,1.0,1,1,B"), ("c.csv", 1, "AAA,F,20250305100000000,8,9.0,1,1,B")]
+    write_table(spark, f"{folder}/1", "tick_lines", late)
+    jobs.trade_ingest_stream(spark, folder, out, "*.parquet").awaitTermination()
+    stored = set((tmp_path / "out" / "trades" / "rows").rglob("*.parquet"))
+    write_table(spark, f"{folder}/2", "tick_lines", early)
+    jobs.trade_ingest_stream(spark, folder, out, "*.parquet").awaitTermination()
+    got = sorted((r["deal_id"], r["src_file"], r["price"]) for r in jobs.ingested_trades(spark, out).collect())
+    assert got == [(7, "a.csv", 1.0), (8, "b.csv", 3.0)]
+    # The second batch rewrote nothing that was stored before.
+    assert stored <= set((tmp_path / "out" / "trades" / "rows").rglob("*.parquet"))
+
+
+def test_lagged_correlations_across_midnight(spark, tmp_path):
+    from tickloom.functions.moments import format_moment
+
+    folder, out, whole = f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/whole"
+    # Made-up deals, one a minute for two instruments, from 23:50 to 00:10.
+    t = spark.range(42).selectExpr("id AS deal_id", "1741045800000 + (id DIV 2) * 60000 AS ts", "id % 2 AS s")
+    t = t.select(
+        F.when(F.col("s") == 0, "AAA").otherwise("BBB").alias("symbol"),
+        F.lit("F").alias("board"),
+        format_moment("ts").alias("moment"),
+        "deal_id",
+        (F.lit(100.0) + F.pmod(F.col("deal_id") * 7919, F.lit(31))).alias("price"),
+        F.lit(1).alias("volume"),
+        F.lit(1).alias("open_pos"),
+        F.lit("B").alias("direction"),
+    )
+    rows = [tuple(r) for r in t.collect()]
+    days = sorted({r[2][:8] for r in rows})
+    assert len(days) == 2
+    for day in days:
+        write_table(spark, f"{folder}/{day}", "ticks", [r for r in rows if r[2].startswith(day)])
+        jobs.lagged_correlations_stream(spark, folder, out, "*.parquet").awaitTermination()
+    write_table(spark, whole, "ticks", rows)
+    got = jobs._read(spark, f"{out}/correlations", jobs.CORR_DDL).toPandas()
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW ticks AS SELECT * FROM read_parquet('{whole}/ticks.parquet/*.parquet')")
+    exp = con.execute(reference_sql("streaming_lagged_correlations")).df()
+    assert_frames_match(got, exp, ["symbol1", "symbol2", "width_s", "shift"], tol=1e-9)
+    assert got["n_returns"].max() == 20
+
+
+def test_rejected_lines_appear_once_across_restarts(spark, tmp_path):
+    folder, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    # Made-up export lines.
+    write_table(spark, f"{folder}/1", "tick_lines", [("a", 1, "#SYMBOL"), ("a", 2, ""), ("a", 3, "x,y")])
+    jobs.reject_stream(spark, folder, out, "*.parquet").awaitTermination()
+    jobs.reject_stream(spark, folder, out, "*.parquet").awaitTermination()
+    write_table(spark, f"{folder}/2", "tick_lines", [("b", 1, "x,y"), ("b", 2, "AAA,F,20250303100000000,7,10.5d,1,1,B")])
+    jobs.reject_stream(spark, folder, out, "*.parquet", max_files=1).awaitTermination()
+    got = sorted(tuple(r) for r in jobs._read(spark, f"{out}/table", jobs.REJECTS_DDL).collect())
+    assert got == [("a", 2, "blank"), ("a", 3, "fields"), ("b", 1, "fields"), ("b", 2, "price")]

@@ -81,7 +81,7 @@ def run_correlation(spark, args) -> None:
     bars = tables.read_candle_bars(spark, args.tables) if args.tables else read_candle_files(spark, args.input, args.sep)
     corr = candle_jobs.correlations_from_candles(bars, **_params(args)).select("symbol1", "symbol2", "corr")
     order = [F.abs("corr").desc(), "symbol1", "symbol2"]
-    write_report(corr, args.output, candle_jobs.correlation_report_line(), order, True)
+    write_report(corr, args.output, candle_jobs.correlation_report_line(), order)
 
 
 def run_lagged(spark, args) -> None:
@@ -124,7 +124,8 @@ def parser() -> argparse.ArgumentParser:
         src.add_argument("--tables", help="folder of stored Parquet tables")
         c.add_argument("--output", required=True)
         c.add_argument("--width", "--candle.width", dest="width", type=int, default=300_000, help="candle width, ms")
-        c.add_argument("--securities", "--candle.securities", dest="securities", default=".*", help="symbol regex")
+        securities = ["--securities", "--candle.securities", "--candles.securities"]
+        c.add_argument(*securities, dest="securities", default=".*", help="symbol regex")
         c.add_argument("--date-from", "--candle.date.from", dest="date_from", default=None, help="yyyyMMdd")
         c.add_argument("--date-to", "--candle.date.to", dest="date_to", default=None, help="yyyyMMdd")
         default_from = "1000" if name in ("candles", "correlation") else None

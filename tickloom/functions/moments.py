@@ -101,8 +101,8 @@ def format_moment(ms: Column | str) -> Column:
 
 
 def hhmm_to_ms(hhmm: str | int | None) -> int | None:
-    """``'1000'`` → 36,000,000.  ``None`` means unbounded."""
-    if hhmm is None:
+    """``'1000'`` → 36,000,000.  ``None`` and ``'9999'`` mean unbounded."""
+    if hhmm is None or str(hhmm) == "9999":
         return None
     s = f"{int(hhmm):04d}"
     h, m = int(s[:2]), int(s[2:])

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A signed decimal integer, the accepted form of a deal number.
 INTEGER_REGEX = r"^[+-]?[0-9]+\z"
+# A decimal number, blanks around it allowed; no type suffixes or hexadecimal digits.
+DECIMAL_REGEX = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,8 +34,9 @@ def parse_int(text: Column | str) -> Column:
 
 
 def parse_finite_double(text: Column | str) -> Column:
-    """A finite double from text, null for anything else (``NaN``, ``oops``, empty)."""
-    v = _col(text).try_cast("double")
+    """A finite double from decimal text, null for anything else (``NaN``, ``oops``, ``10.5d``, empty)."""
+    c = _col(text)
+    v = F.when(c.rlike(DECIMAL_REGEX), c.try_cast("double"))
     return F.when(is_finite(v), v)
 
 

@@ -85,25 +85,35 @@ def filter_session(
     return df.where(cond)
 
 
-def session_bounds_aligned(time_from: str | int, time_to: str | int, width_ms: int, rule: str) -> tuple[int, int]:
+def session_bounds_aligned(
+    time_from: str | int | None, time_to: str | int | None, width_ms: int, rule: str
+) -> tuple[int, int]:
     """Inclusive millisecond-of-day bounds of a session snapped to a candle grid.
 
     ``rule='ceil'`` snaps both ends inward: start rounded up to the grid, end =
     rounded-up end minus one width.  ``rule='floor'`` floors both ends, so a
-    deal exactly at the end opens a bucket of its own.
+    deal exactly at the end opens a bucket of its own.  An open end keeps the
+    whole rest of the day.
     """
-    lo, hi = hhmm_to_ms(time_from), hhmm_to_ms(time_to)
+    lo, hi = hhmm_to_ms(time_from) or 0, hhmm_to_ms(time_to)
     if width_ms <= 0:
         raise ValueError("candle width must be positive")
     if rule == "ceil":
-        return -(-lo // width_ms) * width_ms, -(-hi // width_ms) * width_ms - width_ms
-    if rule == "floor":
-        return lo // width_ms * width_ms, hi // width_ms * width_ms
-    raise ValueError(f"unknown session rule {rule!r}")
+        start, end = -(-lo // width_ms) * width_ms, None if hi is None else -(-hi // width_ms) * width_ms - width_ms
+    elif rule == "floor":
+        start, end = lo // width_ms * width_ms, None if hi is None else hi // width_ms * width_ms
+    else:
+        raise ValueError(f"unknown session rule {rule!r}")
+    return start, DAY_MS if end is None else end
 
 
 def filter_session_aligned(
-    df: DataFrame, time_from: str | int, time_to: str | int, width_ms: int, rule: str, col: str = "ms_of_day"
+    df: DataFrame,
+    time_from: str | int | None,
+    time_to: str | int | None,
+    width_ms: int,
+    rule: str,
+    col: str = "ms_of_day",
 ) -> DataFrame:
     """Keep rows whose millisecond of day lies in the snapped session, both ends inclusive."""
     lo, hi = session_bounds_aligned(time_from, time_to, width_ms, rule)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.moments import format_moment, moment_ms
-from tickloom.operators.correlation import pearson, rank_correlations
+from tickloom.operators.correlation import pearson
 from tickloom.operators.graph import connected_components
 from tickloom.operators.pairs import align_pairs, align_pairs_lagged, decode_pairs, encode_symbols, symbol_codes
 from tickloom.operators.returns import pair_returns
@@ -118,23 +118,28 @@ def correlation_report_line():
     return F.concat(F.col("symbol1"), F.lit(","), F.col("symbol2"), F.lit("\t"), F.col("corr").cast("string"))
 
 
-def pair_correlations(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+def pair_correlations(spark: SparkSession, base: str, output: str | None = None, **params) -> DataFrame:
     """Whole job: validated candles → pair returns over shared session moments → ranked report.
 
     Fails on a candle with a missing close.  Writes one report of lines
-    ``symbol1,symbol2<TAB>corr`` ordered by absolute coefficient, descending.
+    ``symbol1,symbol2<TAB>corr`` ordered by absolute coefficient, descending,
+    in part files whose name order is rank order.  ``params`` are the day and
+    time bounds of :func:`correlations_from_candles`.
     """
     out = output or run_folder(spark, "pair_correlations")
-    corr = correlations_from_candles(read_candle_bars(spark, base)).select("symbol1", "symbol2", "corr")
-    write_report(corr, out, correlation_report_line(), [F.abs("corr").desc(), "symbol1", "symbol2"], single_file=True)
-    tab = F.split("value", "\t", -1)
-    pair = F.get(tab, 0)
-    back = spark.read.text(out).select(
-        F.substring_index(pair, ",", 1).alias("symbol1"),
-        F.substring_index(pair, ",", -1).alias("symbol2"),
-        F.get(tab, 1).cast("double").alias("corr"),
-    )
-    return rank_correlations(back, ["symbol1", "symbol2"])
+    corr = correlations_from_candles(read_candle_bars(spark, base), **params).select("symbol1", "symbol2", "corr")
+    return write_report(corr, out, correlation_report_line(), [F.abs("corr").desc(), "symbol1", "symbol2"])
+
+
+def pair_correlations_for_date_range(
+    spark: SparkSession, base: str, date_from: str = "20250310", date_to: str = "20250324", output: str | None = None
+) -> DataFrame:
+    """:func:`pair_correlations` over the 10:00-18:00 candles of the days ``[date_from, date_to)``.
+
+    Returns link only candles inside the range.  A missing close fails the job
+    wherever it is.
+    """
+    return pair_correlations(spark, base, output, date_from=date_from, date_to=date_to)
 
 
 def lagged_correlations_from_candles(spark: SparkSession, base: str) -> DataFrame:

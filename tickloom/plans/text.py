@@ -31,16 +31,15 @@ def tab_report_line(key: str):
     return F.concat(F.col(key).cast("string"), F.lit("\t"), F.col("n").cast("string"))
 
 
-def _tab_report(spark: SparkSession, df: DataFrame, key: str, job: str, output: str | None, order: list) -> None:
+def _tab_report(spark: SparkSession, df: DataFrame, key: str, job: str, output: str | None) -> DataFrame:
     out = output or run_folder(spark, job)
-    write_report(df, out, tab_report_line(key), order, single_file=True)
+    return write_report(df, out, tab_report_line(key), [key], single_file=True)
 
 
 def most_frequent_words(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Whole job: the word or words with the highest count, ties kept, written as ``word<TAB>n``."""
     top = top_words_of(read_corpus_lines(spark, base))
-    _tab_report(spark, top, "word", "most_frequent_words", output, ["word"])
-    return top
+    return _tab_report(spark, top, "word", "most_frequent_words", output)
 
 
 def word_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -51,8 +50,7 @@ def word_counts(spark: SparkSession, base: str) -> DataFrame:
 def word_length_histogram(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Whole job: word occurrences per length in code points, written as ``word_len<TAB>n``."""
     h = length_histogram_of(read_corpus_lines(spark, base))
-    _tab_report(spark, h, "word_len", "word_length_histogram", output, ["word_len"])
-    return h.orderBy("word_len")
+    return _tab_report(spark, h, "word_len", "word_length_histogram", output)
 
 
 def word_length_histogram_utf16(spark: SparkSession, base: str) -> DataFrame:

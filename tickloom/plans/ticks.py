@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.moments import format_day, format_moment, moment_ms
 from tickloom.functions.numbers import is_finite
 from tickloom.operators import candles as C
-from tickloom.operators.correlation import best_shift, lagged_regression, pearson, top_k_per_group
+from tickloom.operators.correlation import best_shift, lagged_regression, pearson, rank_correlations, top_k_per_group
 from tickloom.operators.ordering import prefix_max_before
 from tickloom.operators.pairs import align_pairs, align_pairs_lagged, decode_pairs, encode_symbols, symbol_codes
 from tickloom.operators.returns import pair_returns
@@ -136,7 +136,8 @@ def candle_correlations_from_ticks(spark: SparkSession, base: str) -> DataFrame:
     codes = symbol_codes(closes)
     aligned = align_pairs(encode_symbols(closes, codes))
     r = pair_returns(aligned, ["symbol1", "symbol2"])
-    return decode_pairs(pearson(r, ["symbol1", "symbol2"], min_returns=2), codes)
+    corr = decode_pairs(pearson(r, ["symbol1", "symbol2"], min_returns=2), codes)
+    return rank_correlations(corr, ["symbol1", "symbol2"])
 
 
 def daily_pair_correlations(spark: SparkSession, base: str) -> DataFrame:

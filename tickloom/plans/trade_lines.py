@@ -23,12 +23,13 @@ from tickloom.operators.trades import (
     filter_session,
     filter_session_aligned,
     filter_symbols,
+    priced_trades,
     with_bucket,
 )
-from tickloom.session import cut_lineage, run_folder
+from tickloom.session import run_folder, scratch_folder
 from tickloom.sources.tables import read_tick_lines
-from tickloom.sources.trade_lines import is_header, parse_trade_lines, usable_deals
-from tickloom.sources.writers import read_candle_lines, write_candle_files, write_report
+from tickloom.sources.trade_lines import parse_trade_lines, usable_deals
+from tickloom.sources.writers import gathered_by, read_candle_lines, write_candle_files, write_report
 
 FIVE_MIN = 300_000
 
@@ -69,7 +70,7 @@ def candles_from_lines(
         d = filter_session(d, time_from, time_to)
         origin = "midnight"
     else:
-        d = filter_session_aligned(d, time_from or "0000", time_to or "2400", width_ms, rule)
+        d = filter_session_aligned(d, time_from, time_to, width_ms, rule)
         origin = "epoch" if rule == "ceil" else "midnight"
     return C.candles(d, width_ms, origin=origin, break_ties=True)
 
@@ -215,15 +216,13 @@ def candle_rule_differences(spark: SparkSession, base: str) -> DataFrame:
 def lagged_correlations(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Lead-lag grid (widths 5 and 10 s, shifts 0..2 both ways) from raw lines, written as one ranked report.
 
-    The coefficients are checkpointed once, then both the report (lines
-    ``symbol1 symbol2 width shift corr``, by absolute coefficient descending)
-    and the returned rows come from that copy.
+    The report has lines ``symbol1 symbol2 width shift corr``, by absolute
+    coefficient descending; the rows are returned in the same order.
     """
     out = output or run_folder(spark, "lagged_correlations")
-    corr = cut_lineage(lagged_from_lines(read_tick_lines(spark, base), [5, 10], [0, 1, 2], ".*"))
+    corr = lagged_from_lines(read_tick_lines(spark, base), [5, 10], [0, 1, 2], ".*")
     order = [F.abs("corr").desc(), "symbol1", "symbol2", "width_s", "shift"]
-    write_report(corr, out, lagged_report_line(), order, single_file=True)
-    return corr
+    return write_report(corr, out, lagged_report_line(), order, single_file=True)
 
 
 def lagged_correlations_for_prefix(spark: SparkSession, base: str, pattern: str = "[A-M][A-Z][HMUZ]") -> DataFrame:
@@ -286,6 +285,10 @@ def repeated_deal_lines(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+LOADED_DDL = (
+    "deal_id bigint, symbol string, board string, moment string, price double, volume int, open_pos int, "
+    "direction string, src_file string, line_no bigint, trade_day string"
+)
 LOADED_COLUMNS = [
     "deal_id",
     "symbol",
@@ -311,28 +314,79 @@ def load_trade_lines(spark: SparkSession, base: str, output: str | None = None)
 
     Writes ``<output>/trades`` (partitioned by ``trade_day``), the quarantine
     ``<output>/rejects`` (file, line number, reason, line) and
-    ``<output>/counts.json`` (read, loaded, skipped headers, rejected).  Each
-    write overwrites in one commit, so a rerun or a restart after a failure
-    leaves every deal exactly once.  Returns the loaded table read back.
+    ``<output>/counts`` (read, loaded, skipped headers, rejected).  The raw
+    lines are read and parsed once, into a folder that goes at the end; the
+    outputs are replaced from it, so a rerun leaves every deal exactly once.
+    Returns the loaded table read back.
     """
     out = output or run_folder(spark, "load_trade_lines")
     p = parse_trade_lines(read_tick_lines(spark, base))
-    valid = p.where(~F.col("header") & F.col("reason").isNull())
-    loaded = first_line_per_deal(valid).select(*LOADED_COLUMNS, F.substring("moment", 1, 8).alias("trade_day"))
-    loaded.write.mode("overwrite").partitionBy("trade_day").parquet(f"{out}/trades")
-    p.where(F.col("reason").isNotNull()).select("src_file", "line_no", "reason", "line").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/rejects")
-    raw = read_tick_lines(spark, base)
-    counts = raw.agg(F.count(F.lit(1)).alias("read"), F.count(F.when(is_header("line"), 1)).alias("skipped")).first()
-    table = spark.read.parquet(f"{out}/trades")
-    summary = {
-        "read": counts["read"],
-        "skipped": counts["skipped"],
-        "rejected": spark.read.parquet(f"{out}/rejects").count(),
-        "loaded": table.count(),
-    }
+    p = p.select(*LOADED_COLUMNS, "header", "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"))
+    with scratch_folder(spark, "parsed_trade_lines") as folder:
+        p.write.parquet(folder)
+        parsed = spark.read.schema(p.schema).parquet(folder)
+        valid = parsed.where(~F.col("header") & F.col("reason").isNull())
+        loaded = first_line_per_deal(valid).select(*LOADED_COLUMNS, F.substring("moment", 1, 8).alias("trade_day"))
+        gathered_by(loaded, "trade_day").write.mode("overwrite").partitionBy("trade_day").parquet(f"{out}/trades")
+        parsed.where(F.col("reason").isNotNull()).select("src_file", "line_no", "reason", "line").write.mode(
+            "overwrite"
+        ).parquet(f"{out}/rejects")
+        counts = parsed.agg(
+            F.count(F.lit(1)).alias("read"),
+            F.count(F.when(F.col("header"), 1)).alias("skipped"),
+            F.count("reason").alias("rejected"),
+        ).first()
+    table = read_loaded_trades(spark, out)
+    summary = counts.asDict() | {"loaded": table.count()}
     spark.createDataFrame([(json.dumps(summary),)], "value string").coalesce(1).write.mode("overwrite").text(
         f"{out}/counts"
     )
     return table.select(*LOADED_COLUMNS)
+
+
+def read_loaded_trades(spark: SparkSession, root: str) -> DataFrame:
+    """The trade table that :func:`load_trade_lines` wrote under ``root``, with its ``trade_day``."""
+    return spark.read.schema(LOADED_DDL).parquet(f"{root}/trades")
+
+
+def candles_from_loaded_trades(
+    spark: SparkSession, base: str, date_from: str = "20250331", date_to: str = "20250404", loaded: str | None = None
+) -> DataFrame:
+    """Five-minute session candles of a range of days, end day included, from the loaded trade table.
+
+    ``loaded`` names the output folder of an earlier :func:`load_trade_lines`;
+    without it the lines of ``base`` are loaded first.  Only the partitions of
+    the range are read.
+    """
+    if loaded is None:
+        loaded = run_folder(spark, "candles_from_loaded_trades")
+        load_trade_lines(spark, base, loaded)
+    days = F.col("trade_day").between(date_from, date_to)
+    t = read_loaded_trades(spark, loaded).where(days).select("symbol", "moment", "deal_id", "price")
+    return C.candles(filter_session(priced_trades(t), "1000", "1800"), FIVE_MIN)
+
+
+def daily_volume_report(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Whole job: deals, volume, turnover, average price, buy and sell volume and open interest per day and instrument.
+
+    Counts each deal once, from its first line, and only lines of exactly
+    eight fields.  A missing volume adds nothing; ``vwap`` is null without
+    volume.  Open interest is that of the day's highest deal number that has
+    one.  Written as lines of the columns joined by spaces, ordered by day and
+    symbol, with ``-`` for null.
+    """
+    out = output or run_folder(spark, "daily_volume_report")
+    d = first_line_per_deal(usable_deals(read_tick_lines(spark, base), exact_fields=8))
+    volume = F.coalesce(F.col("volume").cast("long"), F.lit(0))
+    g = d.groupBy(F.substring("moment", 1, 8).alias("day"), "symbol").agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.sum(volume).alias("volume"),
+        F.sum(F.col("price") * volume).alias("turnover"),
+        F.sum(F.when(F.col("direction") == "B", volume).otherwise(0)).alias("buy_volume"),
+        F.sum(F.when(F.col("direction") == "S", volume).otherwise(0)).alias("sell_volume"),
+        F.max_by("open_pos", F.when(F.col("open_pos").isNotNull(), F.col("deal_id"))).cast("long").alias("open_interest"),
+    )
+    vwap = F.when(F.col("volume") != 0, F.col("turnover") / F.col("volume")).alias("vwap")
+    r = g.select("day", "symbol", "deals", "volume", "turnover", vwap, "buy_volume", "sell_volume", "open_interest")
+    line = F.concat_ws(" ", *[F.coalesce(F.col(c).cast("string"), F.lit("-")) for c in r.columns])
+    return write_report(r, out, line, ["day", "symbol"])

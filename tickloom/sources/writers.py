@@ -1,7 +1,8 @@
 """Text sinks: per-instrument candle files and ordered reports.
 
-Outputs go through Spark's file commit protocol with ``overwrite``: a rerun
-replaces the earlier output and a failed run leaves no partial files behind.
+A rerun replaces the earlier output.  Rows are computed and stored in the
+checkpoint folder before the earlier output is touched, so a run that fails
+while computing leaves it as it was.
 Numbers are written with Spark's double-to-text conversion, which reads back
 as exactly the same double.
 """
@@ -50,21 +51,28 @@ def read_candle_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(F.get(f, 0).alias("symbol"), F.get(f, 1).alias("moment"), F.col("value").alias("line"))
 
 
-def write_report(df: DataFrame, path: str, line: Column, order: list, single_file: bool = False) -> None:
-    """Write ``line`` for every row in a total order.
+def write_report(df: DataFrame, path: str, line: Column, order: list, single_file: bool = False) -> DataFrame:
+    """Write ``line`` for every row in a total order; return the rows in that order without computing them again.
 
-    By default the rows are checkpointed and range-partitioned by ``order``,
-    so the part files, read in name order, are one ordered report (the range
-    sample reads the checkpoint, not the upstream plan).  ``single_file``
-    shuffles the rows into one partition and sorts it there; it is meant for
-    outputs whose size is bounded (one row per pair, tie or word length), and
-    the upstream stages keep their parallelism.
+    By default the rows are range-partitioned by ``order``, so the part files,
+    read in name order, are one ordered report.  ``single_file`` shuffles the
+    rows into one partition and sorts it there; it is meant for outputs whose
+    size is bounded (one row per word length or log), and the upstream stages
+    keep their parallelism.
     """
-    if single_file:
-        out = df.repartition(1).sortWithinPartitions(*order).select(line.alias("value"))
-    else:
-        out = cut_lineage(df).orderBy(*order).select(line.alias("value"))
-    out.write.mode("overwrite").text(path)
+    rows = cut_lineage(df)
+    out = rows.repartition(1).sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
+    out.select(line.alias("value")).write.mode("overwrite").text(path)
+    return rows.orderBy(*order)
+
+
+def gathered_by(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with equal values of ``column`` in as few tasks as their size allows.
+
+    For writes partitioned by ``column``: a day then gets a few files instead
+    of one per task.  Adaptive execution splits values too large for a task.
+    """
+    return df.hint("rebalance", F.col(column))
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -14,12 +14,17 @@ writes the same partitions again, which makes the sink exactly-once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickloom.session import cut_lineage
+from tickloom.sources.writers import gathered_by
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -39,12 +44,20 @@ def table_stream(
     return reader.parquet(folder)
 
 
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB so state larger than executor memory spills to local disk.
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB, so state larger than executor memory spills to disk.
 
-    The state itself is still checkpointed to the query's checkpoint folder.
+    A query copies the session's settings when it starts; the caller's own
+    setting is back afterwards.  State is still saved in the query's
+    checkpoint folder.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -59,14 +72,8 @@ def key_bucket(cols: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
 
 
-def upsert(batch: DataFrame, table: str, keys: list[str], partition: str, first_by: list[str] | None = None) -> None:
-    """Merge ``batch`` into the Parquet table at ``table`` by ``keys``.
-
-    By default the batch's rows replace existing rows with the same keys.
-    With ``first_by``, per key the row with the smallest ``first_by`` values
-    wins among old and new rows, which is what first-seen-line semantics need
-    and is idempotent under replay.
-    """
+def upsert(batch: DataFrame, table: str, keys: list[str], partition: str) -> None:
+    """Merge ``batch`` into the Parquet table at ``table``: its rows replace existing rows with the same ``keys``."""
     spark = batch.sparkSession
     # The batch is read twice (its partition values, then the merge); persist
     # it for the length of the call, as foreachBatch sinks usually do.
@@ -76,22 +83,15 @@ def upsert(batch: DataFrame, table: str, keys: list[str], partition: str, first_
         if not parts:
             return
         rows = batch
-        reads_table = path_exists(spark, table)
-        if reads_table:
+        if path_exists(spark, table):
             old = spark.read.schema(batch.schema).parquet(table).where(F.col(partition).isin(parts))
-            if first_by is None:
-                rows = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-            else:
-                rows = old.unionByName(batch)
-        if first_by is not None:
-            w = Window.partitionBy(*keys).orderBy(*first_by)
-            rows = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-        if reads_table:
+            rows = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
             # Rows read from the partitions about to be overwritten must be
             # materialised first.
             rows = cut_lineage(rows)
         (
-            rows.write.mode("overwrite")
+            gathered_by(rows, partition)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)
             .parquet(table)
@@ -121,15 +121,55 @@ def store_new_rows(batch: DataFrame, store: str, key: str, day: str, batch_id: i
         )
         rows = rows.join(seen, key, "left_anti")
     rows = cut_lineage(rows.withColumn("batch", F.lit(batch_id).cast("long")))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day, "batch")
-        .parquet(store)
-    )
+    _write_batch(rows, store, day)
     return rows.drop("batch")
 
 
+def _write_batch(rows: DataFrame, store: str, day: str | None = None) -> None:
+    """Write one micro-batch's own partitions; a replay writes the same ones again."""
+    if day is not None:
+        rows = gathered_by(rows, day)
+    parts = ["batch"] if day is None else [day, "batch"]
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(store)
+
+
+def store_first_rows(batch: DataFrame, root: str, key: str, order: list[str], day: str, batch_id: int) -> None:
+    """Keep, for every ``key`` ever seen, the row with the smallest ``order`` values, whatever the arrival order.
+
+    Nothing stored is rewritten.  ``<root>/rows`` gains the batch's rows that
+    are new or come before the stored row of their key, and
+    ``<root>/replaced`` names the rows they replace; :func:`read_first_rows`
+    leaves those out.  Stored rows are looked up by key range, which Parquet
+    statistics narrow when keys grow with time.  The batch holds one row a key.
+    """
+    spark = batch.sparkSession
+    batch = cut_lineage(batch.withColumn("batch", F.lit(batch_id).cast("long")))
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    if lowest is None:
+        return
+    schema = StructType([f for f in batch.schema.fields if f.name != "batch"])
+    held = read_first_rows(spark, root, schema, key, order, before=batch_id)
+    held = held.where(F.col(key).between(lowest, highest)).select(key, F.struct(*order).alias("_held"))
+    rows = batch.join(held, key, "left").where(F.col("_held").isNull() | (F.struct(*order) < F.col("_held")))
+    rows = cut_lineage(rows)
+    _write_batch(rows.where(F.col("_held").isNotNull()).select(key, "_held.*", "batch"), f"{root}/replaced")
+    _write_batch(rows.drop("_held"), f"{root}/rows", day)
+
+
+def read_first_rows(
+    spark: SparkSession, root: str, schema: StructType, key: str, order: list[str], before: int | None = None
+) -> DataFrame:
+    """The rows that :func:`store_first_rows` keeps (optionally only from micro-batches below ``before``)."""
+    if not path_exists(spark, f"{root}/rows"):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(_with_batch(schema)).parquet(f"{root}/rows")
+    names = [key, *order]
+    replaced = spark.read.schema(_with_batch(StructType([schema[n] for n in names]))).parquet(f"{root}/replaced")
+    if before is not None:
+        rows, replaced = rows.where(F.col("batch") < before), replaced.where(F.col("batch") < before)
+    return rows.join(replaced.select(*names), names, "left_anti").select(*schema.names)
+
+
 def read_stored(spark: SparkSession, store: str, schema: StructType, day: str, days: list) -> DataFrame:
     """Stored rows of the given days (partition-pruned)."""
     return spark.read.schema(_with_batch(schema)).parquet(store).where(F.col(day).isin(days)).drop("batch")

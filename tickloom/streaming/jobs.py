@@ -3,7 +3,8 @@
 Every job reads a folder of arriving Parquet files, keeps its progress and
 state in a checkpoint folder, and writes a keyed Parquet table through an
 idempotent ``foreachBatch`` merge, so a stop and restart neither loses nor
-double-counts input.  The ``streaming_*`` functions start a query, drain what is available
+double-counts input.  ``max_files`` limits the new files of one micro-batch, so that a
+first start works through a backlog in steps.  The ``streaming_*`` functions start a query, drain what is available
 and return the finished table as a batch DataFrame.
 
 Candles and daily ranges keep no streaming state: deals are de-duplicated
@@ -23,36 +24,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.moments import format_moment
 from tickloom.functions.text import words_of
-from tickloom.operators.correlation import pearson
 from tickloom.operators.logs import IO_COUNTERS, TASK_TIME_COUNTERS, clean_lines, sum_of_counters, wall_seconds
-from tickloom.operators.pairs import align_pairs_lagged, decode_pairs, encode_symbols, symbol_codes
-from tickloom.operators.returns import pair_returns
 from tickloom.operators import candles as C
 from tickloom.operators.trades import filter_session, priced_trades, with_bucket, with_buckets
-from tickloom.plans.trade_lines import LOADED_COLUMNS
+from tickloom.plans.trade_lines import LOADED_COLUMNS, LOADED_DDL, first_line_per_deal
 from tickloom.session import run_folder
 from tickloom.sources.tables import CORPUS_LINES_SCHEMA, JOB_LOG_LINES_SCHEMA, TICK_LINES_SCHEMA, TICKS_SCHEMA
 from tickloom.sources.trade_lines import parse_trade_lines
 from tickloom.streaming.io import (
+    disk_backed_state,
     key_bucket,
     path_exists,
+    read_first_rows,
     read_stored,
+    store_first_rows,
     store_new_rows,
     table_stream,
     upsert,
-    use_disk_backed_state,
 )
 from tickloom.streaming.lagged import correlations_from_summaries, update_day_summaries
 
 WORD_BUCKETS = 64
+# The order of export lines; the first line of a deal is the one that counts.
+FIRST_LINE = ["src_file", "line_no"]
 
 # Result schemas of the sink tables, in output column order.
 CANDLES_DDL = "symbol string, moment string, open double, high double, low double, close double, deals bigint"
 RANGE_DDL = "day string, symbol string, max_price double, min_price double, deals bigint"
-TRADES_DDL = (
-    "deal_id bigint, symbol string, board string, moment string, price double, volume int, open_pos int, "
-    "direction string, src_file string, line_no bigint"
-)
+REJECTS_DDL = "src_file string, line_no bigint, reason string"
 CORR_DDL = "symbol1 string, symbol2 string, width_s int, shift int, corr double, n_returns bigint"
 LOG_STATS_DDL = "log_file string, task_ms bigint, io_bytes bigint, wall_s double"
 
@@ -62,7 +61,16 @@ def _start(
 ) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    with disk_backed_state(df.sparkSession):
+        return w.start()
+
+
+def _append(df: DataFrame, out: str, available_now: bool) -> StreamingQuery:
+    w = df.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table")
+    w = w.option("checkpointLocation", f"{out}/checkpoint")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    with disk_backed_state(df.sparkSession):
+        return w.start()
 
 
 # -- candles and daily ranges ---------------------------------------------------------------
@@ -71,13 +79,18 @@ def _start(
 DEALS_DDL = "symbol string, deal_id bigint, price double, ts_ms bigint, day string"
 
 
-def _deals_stream(spark: SparkSession, source: str, file_glob: str | None) -> DataFrame:
-    t = priced_trades(table_stream(spark, source, TICKS_SCHEMA, file_glob))
+def _deals_stream(spark: SparkSession, source: str, file_glob: str | None, max_files: int | None) -> DataFrame:
+    t = priced_trades(table_stream(spark, source, TICKS_SCHEMA, file_glob, max_files))
     return t.select("symbol", "deal_id", "price", "ts_ms", "day")
 
 
 def session_candles_stream(
-    spark: SparkSession, source: str, out: str, file_glob: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    out: str,
+    file_glob: str | None = None,
+    available_now: bool = True,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Five-minute 10:00-18:00 candles with distinct deal counts, kept current as trades arrive.
 
@@ -89,6 +102,7 @@ def session_candles_stream(
     its bucket.  There is no per-deal streaming state: de-duplication lives
     in the deal store, whose reads are bounded by the days a batch touches.
     """
+    deals_in = _deals_stream(spark, source, file_glob, max_files)
     deals, table = f"{out}/deals", f"{out}/table"
     schema = spark.createDataFrame([], DEALS_DDL).schema
 
@@ -107,11 +121,16 @@ def session_candles_stream(
         ).withColumn("day", F.substring("moment", 1, 8))
         upsert(rows, table, ["symbol", "moment"], "day")
 
-    return _start(_deals_stream(spark, source, file_glob), f"{out}/checkpoint", sink, "append", available_now)
+    return _start(deals_in, f"{out}/checkpoint", sink, "append", available_now)
 
 
 def daily_range_stream(
-    spark: SparkSession, source: str, out: str, file_glob: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    out: str,
+    file_glob: str | None = None,
+    available_now: bool = True,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Running daily high, low and distinct deals per instrument; late rows count toward their own day.
 
@@ -119,6 +138,7 @@ def daily_range_stream(
     :func:`session_candles_stream`; the touched (day, symbol) ranges are
     recomputed from the stored deals and merged into ``<out>/table``.
     """
+    deals_in = _deals_stream(spark, source, file_glob, max_files)
     deals, table = f"{out}/deals", f"{out}/table"
     schema = spark.createDataFrame([], DEALS_DDL).schema
 
@@ -131,23 +151,29 @@ def daily_range_stream(
         stored = read_stored(spark, deals, schema, "day", days).join(touched, ["day", "symbol"], "left_semi")
         upsert(C.daily_range(stored, count_deals=True), table, ["day", "symbol"], "day")
 
-    return _start(_deals_stream(spark, source, file_glob), f"{out}/checkpoint", sink, "append", available_now)
+    return _start(deals_in, f"{out}/checkpoint", sink, "append", available_now)
 
 
 # -- raw line ingest ------------------------------------------------------------------------
 
 
 def trade_ingest_stream(
-    spark: SparkSession, source: str, out: str, file_glob: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    out: str,
+    file_glob: str | None = None,
+    available_now: bool = True,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Typed trade table from arriving export lines, with a quarantine of rejected lines.
 
     ``<out>/trades`` keeps one row per deal number, from its line with the
-    smallest (src_file, line_no) whatever the arrival order, partitioned by
-    ``trade_day``.  ``<out>/rejects`` holds rejected lines with their reason,
-    one partition per micro-batch, overwritten on replay.
+    smallest (src_file, line_no) whatever the arrival order and the days of
+    its copies, partitioned by ``trade_day``; read it with
+    :func:`ingested_trades`.  ``<out>/rejects`` holds rejected lines with
+    their reason, one partition per micro-batch, overwritten on replay.
     """
-    lines = table_stream(spark, source, TICK_LINES_SCHEMA, file_glob)
+    lines = table_stream(spark, source, TICK_LINES_SCHEMA, file_glob, max_files)
     trades, rejects = f"{out}/trades", f"{out}/rejects"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -161,12 +187,36 @@ def trade_ingest_stream(
             .parquet(rejects)
         )
         valid = p.where(~F.col("header") & F.col("reason").isNull())
-        rows = valid.select(*LOADED_COLUMNS, F.substring("moment", 1, 8).alias("trade_day"))
-        upsert(rows, trades, ["deal_id"], "trade_day", first_by=["src_file", "line_no"])
+        rows = first_line_per_deal(valid).select(*LOADED_COLUMNS, F.substring("moment", 1, 8).alias("trade_day"))
+        store_first_rows(rows, trades, "deal_id", FIRST_LINE, "trade_day", batch_id)
 
     return _start(lines, f"{out}/checkpoint", sink, "append", available_now)
 
 
+def ingested_trades(spark: SparkSession, out: str) -> DataFrame:
+    """The typed trades that :func:`trade_ingest_stream` keeps under ``out``, one row per deal number."""
+    schema = spark.createDataFrame([], LOADED_DDL).schema
+    return read_first_rows(spark, f"{out}/trades", schema, "deal_id", FIRST_LINE).select(*LOADED_COLUMNS)
+
+
+def reject_stream(
+    spark: SparkSession,
+    source: str,
+    out: str,
+    file_glob: str | None = None,
+    available_now: bool = True,
+    max_files: int | None = None,
+) -> StreamingQuery:
+    """Rejected export lines with file, line number and the first rule they break, as a stream of their own.
+
+    Lines are appended to ``<out>/table`` through the file sink's commit log,
+    so each appears exactly once across restarts.
+    """
+    p = parse_trade_lines(table_stream(spark, source, TICK_LINES_SCHEMA, file_glob, max_files))
+    rejects = p.where(F.col("reason").isNotNull()).select("src_file", "line_no", "reason")
+    return _append(rejects, out, available_now)
+
+
 # -- lead-lag correlations ------------------------------------------------------------------
 
 
@@ -178,18 +228,18 @@ def lagged_correlations_stream(
     widths_s: tuple[int, ...] = (60, 300),
     shifts: tuple[int, ...] = (-2, -1, 0, 1, 2),
     available_now: bool = True,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Lead-lag correlations kept current as trades arrive, updated incrementally by day.
 
     Closes (last price by deal number per width, symbol and bucket) merge
     exactly under late and repeated deals, so they need no de-duplication
     state.  ``<out>/closes`` is keyed by (width, symbol, bucket); after each
-    batch the day summaries from the batch's earliest day on are recomputed
+    batch the day summaries that its earliest close can touch are recomputed
     (:mod:`tickloom.streaming.lagged`) and ``<out>/correlations`` is merged
     from them.
     """
-    use_disk_backed_state(spark)
-    t = priced_trades(table_stream(spark, source, TICKS_SCHEMA, file_glob)).select("symbol", "deal_id", "price", "ts_ms")
+    t = priced_trades(table_stream(spark, source, TICKS_SCHEMA, file_glob, max_files)).select("symbol", "deal_id", "price", "ts_ms")
     closes = (
         with_buckets(t, [w * 1000 for w in widths_s])
         .groupBy("width_ms", "symbol", "bucket_ms")
@@ -202,36 +252,29 @@ def lagged_correlations_stream(
 
     def sink(batch: DataFrame, _: int) -> None:
         rows = batch.withColumn("day", F.floor(F.col("bucket_ms") / F.lit(86_400_000)).cast("long"))
-        first_day = rows.agg(F.min("day")).first()[0]
-        if first_day is None:
+        first = rows.agg(F.min("bucket_ms")).first()[0]
+        if first is None:
             return
         upsert(rows, closes_table, ["width_ms", "symbol", "bucket_ms"], "day")
-        update_day_summaries(spark, closes_table, summary_table, int(first_day), signed)
+        update_day_summaries(spark, closes_table, summary_table, first, signed)
         correlations_from_summaries(spark, summary_table).write.mode("overwrite").parquet(corr_table)
 
     return _start(closes, f"{out}/checkpoint", sink, "update", available_now)
 
 
-def correlation_grid(closes: DataFrame, shifts: list[int], min_returns: int = 2) -> DataFrame:
-    """``symbol1, symbol2, width_s, shift, corr, n_returns`` over a close table."""
-    codes = symbol_codes(closes)
-    keys = ["width_ms", "shift", "symbol1", "symbol2"]
-    r = pair_returns(align_pairs_lagged(encode_symbols(closes, codes), shifts), keys)
-    corr = decode_pairs(pearson(r, keys, min_returns=min_returns), codes)
-    return corr.select(
-        "symbol1", "symbol2", (F.col("width_ms") / 1000).cast("int").alias("width_s"), "shift", "corr", "n_returns"
-    )
-
-
 # -- words and logs -------------------------------------------------------------------------
 
 
 def word_counts_stream(
-    spark: SparkSession, source: str, out: str, file_glob: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    out: str,
+    file_glob: str | None = None,
+    available_now: bool = True,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Word counts over arriving text lines; ``<out>/table`` is keyed by word in hash buckets."""
-    use_disk_backed_state(spark)
-    lines = table_stream(spark, source, CORPUS_LINES_SCHEMA, file_glob)
+    lines = table_stream(spark, source, CORPUS_LINES_SCHEMA, file_glob, max_files)
     counts = lines.select(F.explode(words_of("line")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     table = f"{out}/table"
 
@@ -248,11 +291,15 @@ def current_top_words(spark: SparkSession, table: str) -> DataFrame:
 
 
 def job_log_stats_stream(
-    spark: SparkSession, source: str, out: str, file_glob: str | None = None, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    out: str,
+    file_glob: str | None = None,
+    available_now: bool = True,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Per-run task time, storage bytes and wall time, updated as log lines land in any number of batches."""
-    use_disk_backed_state(spark)
-    c = clean_lines(table_stream(spark, source, JOB_LOG_LINES_SCHEMA, file_glob))
+    c = clean_lines(table_stream(spark, source, JOB_LOG_LINES_SCHEMA, file_glob, max_files))
     wall = wall_seconds("text")
     stats = c.groupBy("log_file").agg(
         F.sum(sum_of_counters("text", TASK_TIME_COUNTERS)).cast("long").alias("task_ms"),
@@ -277,18 +324,20 @@ def watermarked_candles_stream(
     file_glob: str | None = None,
     delay: str = "10 minutes",
     available_now: bool = True,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Emit each five-minute candle once, after the watermark passes its end.
 
     Event time is the deal moment.  Deals older than the watermark (the
-    latest moment seen minus ``delay``) are dropped, and each candle is
-    appended exactly once to ``<out>/table`` through the file sink's own
-    commit log.
+    latest moment seen minus ``delay``) are dropped, repeated exports of a deal
+    count once, and each candle is appended exactly once to ``<out>/table``
+    through the file sink's own commit log.
     """
-    t = priced_trades(table_stream(spark, source, TICKS_SCHEMA, file_glob))
+    t = priced_trades(table_stream(spark, source, TICKS_SCHEMA, file_glob, max_files))
     t = t.withColumn("event_time", F.timestamp_millis("ts_ms"))
     c = (
         t.withWatermark("event_time", delay)
+        .dropDuplicates(["deal_id", "event_time"])
         .groupBy(F.window("event_time", "5 minutes"), "symbol")
         .agg(
             F.min_by("price", "deal_id").alias("open"),
@@ -307,14 +356,7 @@ def watermarked_candles_stream(
             "deals",
         )
     )
-    w = (
-        c.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out}/table")
-        .option("checkpointLocation", f"{out}/checkpoint")
-    )
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return _append(c, out, available_now)
 
 
 # -- registered jobs: drain the stored table as a stream and return the result ----------------
@@ -352,7 +394,14 @@ def streaming_trade_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stream the raw export lines through :func:`trade_ingest_stream` and return the typed trade table."""
     out = run_folder(spark, "streaming_trade_ingest")
     _drain(trade_ingest_stream(spark, base, out, "tick_lines.parquet"))
-    return _read(spark, f"{out}/trades", TRADES_DDL)
+    return ingested_trades(spark, out)
+
+
+def streaming_trade_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the raw export lines through :func:`reject_stream` and return the rejected lines."""
+    out = run_folder(spark, "streaming_trade_quarantine")
+    _drain(reject_stream(spark, base, out, "tick_lines.parquet"))
+    return _read(spark, f"{out}/table", REJECTS_DDL)
 
 
 def streaming_lagged_correlations(spark: SparkSession, base: str) -> DataFrame:
@@ -384,17 +433,19 @@ def watermarked_candle_stream(spark: SparkSession, base: str) -> DataFrame:
 
 
 __all__ = [
-    "correlation_grid",
     "current_top_words",
     "daily_range_stream",
+    "ingested_trades",
     "job_log_stats_stream",
     "lagged_correlations_stream",
+    "reject_stream",
     "session_candles_stream",
     "streaming_daily_range",
     "streaming_job_log_stats",
     "streaming_lagged_correlations",
     "streaming_session_candles",
     "streaming_trade_ingest",
+    "streaming_trade_quarantine",
     "streaming_word_counts",
     "trade_ingest_stream",
     "watermarked_candle_stream",

@@ -3,9 +3,10 @@
 The close table (width, symbol, bucket, close; partitioned by day) only ever
 gains buckets or changes closes.  A day summary table keeps, per (width,
 shift, pair, day), the partial moments of the return steps that end on that
-day and the day's last aligned row.  When closes change from day ``d0`` on,
-only summaries of days ``>= d0`` are recomputed: the aligned series from
-``d0`` is rebuilt, its first step takes its predecessor from the stored last
+day and the day's last aligned row.  A changed close also completes pairs up to the
+longest lag before it.  So when closes change from some moment on, ``d0`` is
+the day one lag reach earlier, and only summaries of days ``>= d0`` are
+recomputed: the aligned series from ``d0`` is rebuilt, its first step takes its predecessor from the stored last
 row of the pair's latest earlier day, and the new day summaries replace the
 old ones.  Coefficients are merged from the day summaries, so a batch of new
 trades costs work proportional to the days it touches and after, not to the
@@ -33,13 +34,14 @@ CLOSES_DDL = "width_ms long, symbol string, bucket_ms long, close double, day lo
 
 
 def update_day_summaries(
-    spark: SparkSession, closes_table: str, summary_table: str, from_day: int, shifts: list[int]
+    spark: SparkSession, closes_table: str, summary_table: str, changed_from: int, shifts: list[int]
 ) -> None:
-    """Recompute the day summaries of days ``>= from_day`` from the close table."""
+    """Recompute the day summaries that closes changed at or after ``changed_from`` (ms) can touch."""
     reach = max(abs(k) for k in shifts) if shifts else 0
     closes = spark.read.schema(CLOSES_DDL).parquet(closes_table)
     max_width = closes.agg(F.max("width_ms")).scalar()
-    start = F.lit(from_day * DAY_MS)
+    from_day = F.floor((F.lit(changed_from) - F.lit(reach) * max_width) / F.lit(DAY_MS))
+    start = from_day * F.lit(DAY_MS)
     recent = closes.where(F.col("bucket_ms") >= start - F.lit(reach) * max_width)
     aligned = align_pairs_lagged(recent.drop("day"), shifts).where(F.col("t") >= start)
 
