@@ -273,3 +273,34 @@ def test_unusable_candles_fail_whatever_is_read(spark, moment, close):
     for read in (lambda df: df.count(), lambda df: df.select("symbol").collect()):
         with pytest.raises(Exception, match="candle"):
             read(validated_candles(bars))
+
+
+def test_every_candle_check_names_its_rows(spark, tmp_path):
+    # Made-up candles, one for each kind of fault.
+    rows = [
+        ("GOOD", "20250303100000000", 2.0, 3.0, 1.0, 2.0),
+        ("MOM", "2025-03-03", 2.0, 3.0, 1.0, 2.0),
+        ("GRID", "20250303100001000", 2.0, 3.0, 1.0, 2.0),
+        ("ORD", "20250303100000000", 4.0, 3.0, 1.0, 2.0),
+        ("NEG", "20250303100000000", 0.0, 3.0, 0.0, 2.0),
+        ("REP", "20250303100000000", 2.0, 3.0, 1.0, 2.0),
+        ("REP", "20250303100000000", 2.0, 3.0, 1.0, 2.0),
+    ]
+    write_table(spark, tmp_path, "candle_bars", rows)
+    got = {(r["symbol"], r["check"], r["rows"]) for r in candles.candle_bar_checks(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("MOM", "bad_moment", 1),
+        ("GRID", "off_grid", 1),
+        ("ORD", "ohlc_order", 1),
+        ("NEG", "non_positive", 1),
+        ("REP", "repeated", 2),
+    }
+
+
+def test_loaded_days_get_few_files(spark, data_root, tmp_path):
+    from tickloom.plans.trade_lines import load_trade_lines
+
+    load_trade_lines(spark, f"{data_root}/sf0.01", output=str(tmp_path))
+    days = list((tmp_path / "trades").glob("trade_day=*"))
+    assert len(days) > 20
+    assert all(len(list(day.glob("*.parquet"))) <= 2 for day in days)

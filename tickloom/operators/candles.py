@@ -8,6 +8,8 @@ crosses the network.
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +78,28 @@ def candles(
 
 
 def multi_width_candles(trades: DataFrame, widths_ms: list[int], count_deals: bool = True) -> DataFrame:
-    """Candles at several widths in one aggregation keyed by ``width_ms``."""
-    c = ohlc(with_buckets(trades, widths_ms), ["width_ms", "symbol", "bucket_ms"], count_deals=count_deals)
+    """Candles at several widths, keyed by ``width_ms``, rolled up from one pass over the trades.
+
+    The trades are reduced once, to candles of the widest bucket that all
+    widths are multiples of; only those are copied per width.  A deal number
+    must not occur in two buckets, or it counts in each.
+    """
+    fine = with_bucket(trades, gcd(*widths_ms), out="ts_ms").groupBy("symbol", "ts_ms").agg(
+        F.min("deal_id").alias("_first"),
+        F.max("deal_id").alias("_last"),
+        F.min_by("price", "deal_id").alias("open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", "deal_id").alias("close"),
+        *([F.count_distinct("deal_id").alias("deals")] if count_deals else []),
+    )
+    c = with_buckets(fine, widths_ms).groupBy("width_ms", "symbol", "bucket_ms").agg(
+        F.min_by("open", "_first").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "_last").alias("close"),
+        *([F.sum("deals").alias("deals")] if count_deals else []),
+    )
     cols = ["width_ms", "symbol", format_moment("bucket_ms").alias("moment"), "open", "high", "low", "close"]
     if count_deals:
         cols.append("deals")
