@@ -35,6 +35,13 @@ LAZY_JOBS = {
 }
 
 
+#: These compute pair returns inside cells of closes; all other jobs stay in the JVM.
+PAIR_MOMENT_JOBS = {
+    "candle_correlations_from_ticks", "daily_pair_correlations", "best_lead_lag", "top_pairs_per_width",
+    "lagged_return_regression", "lagged_correlations_for_prefix", "lagged_correlations_from_candles",
+}
+
+
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -51,6 +58,7 @@ def test_no_row_python_and_no_cartesian_product(spark, base, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     if name != "approx_top_words":
         assert "MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan
+    assert plan.count("FlatMapGroupsInArrow") == (1 if name in PAIR_MOMENT_JOBS else 0)
 
 
 def test_candles_shuffle_once_and_aggregate_partially(spark, base):
@@ -72,7 +80,8 @@ def test_top_ties_limit_before_the_single_partition_shuffle(spark, base):
 
 
 def test_lag_grid_is_one_plan(spark, base):
-    # Every width and shift share one join and one pair-series exchange.
+    # Every width and shift share one scan, and closes are shuffled instead of joined pair rows.
     plan = plan_of(ticks.best_lead_lag(spark, base))
     assert plan.count("Window [lag(") >= 1
     assert "Expand" not in plan
+    assert plan.count("Scan parquet") == 1 and "Join" not in plan

@@ -35,21 +35,17 @@ def pearson(returns: DataFrame, keys: list[str], min_returns: int = 2) -> DataFr
     Keeps groups with at least ``min_returns`` steps and non-zero variance on
     both legs.  Output: ``keys..., corr, n_returns``.
     """
-    m = return_moments(returns, keys)
-    m = m.where((F.col("n_returns") >= min_returns) & (F.col("var1") > 0) & (F.col("var2") > 0))
-    corr = clamp(F.col("cov") / F.sqrt(F.col("var1") * F.col("var2")))
-    return m.select(*keys, corr.alias("corr"), "n_returns")
+    return pearson_from_moments(return_moments(returns, keys), keys, min_returns)
 
 
-def lagged_regression(returns: DataFrame, keys: list[str], min_returns: int = 20) -> DataFrame:
-    """Least-squares fit ``ret1 = alpha + beta * ret2`` per group.
+def lagged_regression(moments: DataFrame, keys: list[str], min_returns: int = 20) -> DataFrame:
+    """Least-squares fit ``ret1 = alpha + beta * ret2`` per group, from the moments of its returns.
 
     ``beta = cov / var(ret2)``, ``alpha = mean(ret1) - beta * mean(ret2)``,
     ``r2`` the squared Pearson coefficient (null when ``var(ret1)`` is 0).
     Keeps groups with ``n >= min_returns`` and ``var(ret2) > 0``.
     """
-    m = return_moments(returns, keys)
-    m = m.where((F.col("n_returns") >= min_returns) & (F.col("var2") > 0))
+    m = moments.where((F.col("n_returns") >= min_returns) & (F.col("var2") > 0))
     beta = F.col("cov") / F.col("var2")
     r = clamp(F.col("cov") / F.sqrt(F.col("var1") * F.col("var2")))
     return m.select(
@@ -139,6 +135,6 @@ def merge_moments(partials: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def pearson_from_moments(moments: DataFrame, keys: list[str], min_returns: int = 2) -> DataFrame:
-    """``keys..., corr, n_returns`` from merged moments, with the same rules as :func:`pearson`."""
+    """``keys..., corr, n_returns`` from moments of returns, with the rules of :func:`pearson`."""
     m = moments.where((F.col("n_returns") >= min_returns) & (F.col("var1") > 0) & (F.col("var2") > 0))
     return m.select(*keys, clamp(F.col("cov") / F.sqrt(F.col("var1") * F.col("var2"))).alias("corr"), "n_returns")

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.moments import format_moment, moment_ms
-from tickloom.operators.correlation import pearson
+from tickloom.operators.correlation import pearson_from_moments
 from tickloom.operators.graph import connected_components
-from tickloom.operators.pairs import align_pairs, align_pairs_lagged, decode_pairs, encode_symbols, symbol_codes
+from tickloom.operators.pair_moments import PAIR_KEYS, pair_moments
+from tickloom.operators.pairs import align_pairs, decode_pairs, encode_symbols, symbol_codes
 from tickloom.operators.returns import pair_returns
 from tickloom.operators.trades import filter_days, filter_session, with_buckets, with_moment_ms
 from tickloom.session import run_folder
@@ -88,6 +89,12 @@ def pair_shared_buckets(spark: SparkSession, base: str) -> DataFrame:
     return decode_pairs(g, codes)
 
 
+def _shared_moment_correlations(closes: DataFrame, min_returns: int) -> DataFrame:
+    """``symbol1, symbol2, corr, n_returns`` from ``symbol, t, close``; unshifted, so the width does not matter."""
+    moments = pair_moments(closes.withColumn("width_ms", F.lit(1)), [0], t="t")
+    return pearson_from_moments(moments, ["symbol1", "symbol2"], min_returns)
+
+
 def correlations_from_candles(
     bars: DataFrame,
     date_from: str | None = None,
@@ -108,9 +115,7 @@ def correlations_from_candles(
         "symbol", moment_ms("moment").alias("t"), "close", "ms_of_day"
     )
     closes = filter_session(closes, time_from, time_to).select("symbol", "t", "close")
-    codes = symbol_codes(closes)
-    r = pair_returns(align_pairs(encode_symbols(closes, codes), t="t"), ["symbol1", "symbol2"])
-    return decode_pairs(pearson(r, ["symbol1", "symbol2"], min_returns=min_returns), codes)
+    return _shared_moment_correlations(closes, min_returns)
 
 
 def correlation_report_line():
@@ -145,16 +150,13 @@ def pair_correlations_for_date_range(
 def lagged_correlations_from_candles(spark: SparkSession, base: str) -> DataFrame:
     """Lead-lag grid over candle closes re-bucketed to 1 and 5 minutes (10:00-18:45), shifts -3..3."""
     b = _timed(read_candle_bars(spark, base).select("symbol", "moment", "close")).where(F.col("t").isNotNull())
-    b = filter_session(b, "1000", "1845").dropDuplicates(["symbol", "t"])
+    b = filter_session(b, "1000", "1845")
     closes = (
         with_buckets(b, [60_000, 300_000], ts="t")
         .groupBy("width_ms", "symbol", "bucket_ms")
         .agg(F.max_by("close", "t").alias("close"))
     )
-    keys = ["width_ms", "shift", "symbol1", "symbol2"]
-    codes = symbol_codes(closes)
-    r = pair_returns(align_pairs_lagged(encode_symbols(closes, codes), list(range(-3, 4))), keys)
-    corr = decode_pairs(pearson(r, keys, min_returns=2), codes)
+    corr = pearson_from_moments(pair_moments(closes, list(range(-3, 4))), PAIR_KEYS, min_returns=2)
     return corr.select(
         "symbol1",
         "symbol2",
@@ -172,9 +174,7 @@ def correlation_clusters(spark: SparkSession, base: str, threshold: float = 0.6,
     ``|corr| >= threshold``.  Output: ``symbol, cluster, size`` where the
     cluster is named by its smallest symbol.
     """
-    a, codes = _coded_pairs(spark, base)
-    r = pair_returns(a, ["symbol1", "symbol2"])
-    corr = decode_pairs(pearson(r, ["symbol1", "symbol2"], min_returns=min_steps), codes)
+    corr = _shared_moment_correlations(candle_closes(spark, base), min_steps)
     edges = corr.where(F.abs("corr") >= threshold).select(F.col("symbol1").alias("src"), F.col("symbol2").alias("dst"))
     labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

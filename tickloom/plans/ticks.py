@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from tickloom.functions.moments import format_day, format_moment, moment_ms
 from tickloom.functions.numbers import is_finite
 from tickloom.operators import candles as C
-from tickloom.operators.correlation import best_shift, lagged_regression, pearson, rank_correlations, top_k_per_group
+from tickloom.operators.correlation import (
+    best_shift,
+    lagged_regression,
+    pearson_from_moments,
+    rank_correlations,
+    top_k_per_group,
+)
 from tickloom.operators.ordering import prefix_max_before
-from tickloom.operators.pairs import align_pairs, align_pairs_lagged, decode_pairs, encode_symbols, symbol_codes
-from tickloom.operators.returns import pair_returns
+from tickloom.operators.pair_moments import PAIR_KEYS, pair_moments
 from tickloom.operators.trades import filter_session, filter_symbols, priced_trades, with_bucket
 from tickloom.sources.tables import read_ticks
 
@@ -132,40 +137,22 @@ def _closes(spark: SparkSession, base: str, widths_s: list[int], session: tuple[
 
 def candle_correlations_from_ticks(spark: SparkSession, base: str) -> DataFrame:
     """Trades → five-minute session closes → ranked pair correlations, in one plan."""
-    closes = _closes(spark, base, [300], ("1000", "1800")).drop("width_ms")
-    codes = symbol_codes(closes)
-    aligned = align_pairs(encode_symbols(closes, codes))
-    r = pair_returns(aligned, ["symbol1", "symbol2"])
-    corr = decode_pairs(pearson(r, ["symbol1", "symbol2"], min_returns=2), codes)
+    moments = pair_moments(_closes(spark, base, [300], ("1000", "1800")), [0])
+    corr = pearson_from_moments(moments, ["symbol1", "symbol2"], min_returns=2)
     return rank_correlations(corr, ["symbol1", "symbol2"])
 
 
 def daily_pair_correlations(spark: SparkSession, base: str) -> DataFrame:
     """Pair correlation per trading day from five-minute closes over 10:00-18:45; never across days."""
-    closes = _closes(spark, base, [300], ("1000", "1845")).drop("width_ms")
-    codes = symbol_codes(closes)
-    aligned = align_pairs(encode_symbols(closes, codes)).withColumn("day", F.floor(F.col("t") / F.lit(86_400_000)))
-    keys = ["day", "symbol1", "symbol2"]
-    r = pair_returns(aligned, keys, within_day=True)
-    corr = decode_pairs(pearson(r, keys, min_returns=5), codes)
+    moments = pair_moments(_closes(spark, base, [300], ("1000", "1845")), [0], within_day=True)
+    corr = pearson_from_moments(moments, ["day", "symbol1", "symbol2"], min_returns=5)
     return corr.select(format_day(F.col("day") * 86_400_000).alias("day"), "symbol1", "symbol2", "corr", "n_returns")
 
 
-def _lag_grid(
-    spark: SparkSession, base: str, widths_s: list[int], shifts: list[int], session=None
-) -> tuple[DataFrame, DataFrame]:
-    """Pair returns over a (width, shift) grid with symbols as integer codes, and the code dictionary."""
-    closes = _closes(spark, base, widths_s, session)
-    codes = symbol_codes(closes)
-    aligned = align_pairs_lagged(encode_symbols(closes, codes), shifts)
-    keys = ["width_ms", "shift", "symbol1", "symbol2"]
-    return pair_returns(aligned, keys), codes
-
-
 def best_lead_lag(spark: SparkSession, base: str) -> DataFrame:
     """Per pair and width, the signed lag (-5..5) at which returns correlate most strongly."""
-    r, codes = _lag_grid(spark, base, [60, 300], list(range(-5, 6)))
-    corr = decode_pairs(pearson(r, ["width_ms", "shift", "symbol1", "symbol2"], min_returns=10), codes)
+    moments = pair_moments(_closes(spark, base, [60, 300], None), list(range(-5, 6)))
+    corr = pearson_from_moments(moments, PAIR_KEYS, min_returns=10)
     best = best_shift(corr, ["symbol1", "symbol2", "width_ms"])
     return best.select(
         "symbol1",
@@ -179,8 +166,8 @@ def best_lead_lag(spark: SparkSession, base: str) -> DataFrame:
 
 def top_pairs_per_width(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ten strongest pairs for each width (60, 300 s) and signed shift (-2..2)."""
-    r, codes = _lag_grid(spark, base, [60, 300], list(range(-2, 3)))
-    corr = decode_pairs(pearson(r, ["width_ms", "shift", "symbol1", "symbol2"], min_returns=20), codes)
+    moments = pair_moments(_closes(spark, base, [60, 300], None), list(range(-2, 3)))
+    corr = pearson_from_moments(moments, PAIR_KEYS, min_returns=20)
     top = top_k_per_group(corr, ["width_ms", "shift"], k, ["symbol1", "symbol2"])
     return top.select(
         (F.col("width_ms") / 1000).cast("int").alias("width_s"),
@@ -194,8 +181,8 @@ def top_pairs_per_width(spark: SparkSession, base: str, k: int = 10) -> DataFram
 
 def lagged_return_regression(spark: SparkSession, base: str) -> DataFrame:
     """Per pair, fit symbol1's five-minute return on symbol2's previous-bucket return."""
-    r, codes = _lag_grid(spark, base, [300], [1], ("1000", "1800"))
-    fit = decode_pairs(lagged_regression(r, ["width_ms", "shift", "symbol1", "symbol2"], min_returns=20), codes)
+    moments = pair_moments(_closes(spark, base, [300], ("1000", "1800")), [1])
+    fit = lagged_regression(moments, PAIR_KEYS, min_returns=20)
     return fit.select("symbol1", "symbol2", "alpha", "beta", "r2", "n")
 
 

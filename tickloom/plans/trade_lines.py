@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.moments import format_moment
 from tickloom.operators import candles as C
-from tickloom.operators.correlation import pearson
-from tickloom.operators.pairs import align_pairs_lagged, decode_pairs, encode_symbols, signed_shifts, symbol_codes
-from tickloom.operators.returns import pair_returns
+from tickloom.operators.correlation import pearson_from_moments
+from tickloom.operators.pair_moments import PAIR_KEYS, pair_moments
+from tickloom.operators.pairs import signed_shifts
 from tickloom.operators.trades import (
     filter_days,
     filter_session,
@@ -94,10 +94,7 @@ def lagged_from_lines(
     d = filter_symbols(deals_from_lines(lines, exact_fields=8), securities, match="prefix")
     d = filter_session(filter_days(d, date_from, date_to), time_from, time_to)
     closes = C.close_series(d, [w * 1000 for w in widths_s], break_ties=True).drop("last_deal_id")
-    codes = symbol_codes(closes)
-    aligned = align_pairs_lagged(encode_symbols(closes, codes), signed_shifts(list(shifts)))
-    keys = ["width_ms", "shift", "symbol1", "symbol2"]
-    corr = decode_pairs(pearson(pair_returns(aligned, keys), keys, min_returns=2), codes)
+    corr = pearson_from_moments(pair_moments(closes, signed_shifts(list(shifts))), PAIR_KEYS, min_returns=2)
     return corr.select(
         "symbol1", "symbol2", (F.col("width_ms") / 1000).cast("int").alias("width_s"), "shift", "corr"
     )

@@ -26,8 +26,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="tickloom-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        # The setting itself is fixed once a session runs; the context remembers the folder instead.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
+        root = sc.getCheckpointDir()
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
