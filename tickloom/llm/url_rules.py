@@ -32,8 +32,6 @@ MIN_PAGES = 20
 MIN_CONFIDENCE = 0.8
 #: Rules of more tokens than this say little more than their parts.
 MAX_TOKENS = 4
-#: At most so many rules are kept, the surest first; it bounds the table that is joined with every page.
-MAX_RULES = 10_000
 BAD = "label:bad"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -74,7 +72,7 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame) -> DataFrame:
-    """Blocking rules from ``tokens`` and ``bad`` (boolean): ``rule, tokens, confidence``, at most ``MAX_RULES``."""
+    """Blocking rules from ``tokens`` and ``bad`` (boolean): ``mined, tokens, confidence``."""
     items = F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens"))
     pages = stored(labelled.select(items.alias("items")), "labelled-urls")
     support = min(1.0, max(MIN_SUPPORT, MIN_PAGES / max(1, pages.count())))
@@ -82,8 +80,6 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     return (
         model.associationRules.where(F.array_contains("consequent", BAD))
         .where((F.size("antecedent") <= MAX_TOKENS) & (F.col("lift") > 1))
-        .orderBy(F.desc("confidence"), F.desc("support"), F.sort_array("antecedent"))
-        .limit(MAX_RULES)
         .select(F.array_join(F.sort_array("antecedent"), " ").alias("mined"), F.col("antecedent").alias("tokens"), "confidence")
     )
 
@@ -115,7 +111,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
         "url-parts",
     )
     needs = rules.withColumnRenamed("tokens", "needs")
-    index = F.broadcast(_rarest_token(needs))
+    # Stored, so that its size is known: Spark broadcasts it if it is small and shuffles it by token if not.
+    index = stored(_rarest_token(needs), "url-rule-index")
     hits = (
         rows.where("listed is null")
         .select("row", "tokens", F.explode("tokens").alias("token"))
