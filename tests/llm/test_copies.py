@@ -69,6 +69,14 @@ def test_fingerprint_of_odd_texts(documents):
     assert {(r.doc_id, r.component_id) for r in rows} == {(2, 1), (1, 1), (None, 1), (7, 7), (8, 7)}
 
 
+def test_rows_that_share_an_id_are_judged_apart(documents):
+    docs = documents([(3, "a b c d"), (5, "A b c d"), (5, "quite another text here"), (None, "a b  c d"), (6, None), (7, "")])
+    kept = simhash_dedup.drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    rows = {(r.doc_id, r.text) for r in kept.collect()}
+    assert rows == {(3, "a b c d"), (5, "quite another text here"), (None, "a b  c d"), (6, None)}
+
+
 def test_passages_of_earlier_documents_go(documents):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(400)]

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.common import read_documents, stored, text_or_empty
+from tickloom.llm.common import read_documents, stored, text_or_empty, unused
 from tickloom.llm.workers import send_package
 from tickloom.operators.graph import connected_components
 
@@ -60,18 +60,23 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` (64 bits as a long) for every row of ``docs``."""
+    """``doc_id, text_hash, fingerprint`` (64 bits as a long) for every row of ``docs``."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             prints = [fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"]
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(prints, pa.int64())],
+                ["doc_id", "text_hash", "fingerprint"],
             )
 
     send_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
-    return texts.mapInArrow(batches, "doc_id long, fingerprint long")
+    texts = docs.select(
+        F.col("doc_id").cast("long"),
+        F.xxhash64(text_or_empty()).alias("text_hash"),
+        text_or_empty().cast("binary").alias("text"),
+    )
+    return texts.mapInArrow(batches, "doc_id long, text_hash long, fingerprint long")
 
 
 def level_bits(count: int) -> int:
@@ -163,7 +168,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row; a component is named by its smallest ``doc_id``."""
+    """``doc_id, fingerprint, component_id, text_hash`` for every row; a component is named by its smallest ``doc_id``."""
     rows = stored(fingerprints(docs, shingle_words), "fingerprints")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     labels = connected_components(stored(link_fingerprints(distinct, max_bits), "fingerprint-links"))
@@ -172,17 +177,22 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     )
     names = members.groupBy("label").agg(F.min("first").alias("component_id"))
     return rows.join(members.join(names, "label").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id"
+        "doc_id", "fingerprint", "component_id", "text_hash"
     )
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without documents whose group of near copies has a smaller ``doc_id``, all columns kept."""
-    others = near_copies(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without documents whose group of near copies has a smaller ``doc_id``, all columns kept.
+
+    Rows that share a ``doc_id`` but not a text are judged apart; rows without a ``doc_id`` stay.
+    """
+    key = unused(docs, "_text_hash")
+    others = near_copies(docs).where("doc_id != component_id").select("doc_id", F.col("text_hash").alias(key)).distinct()
+    hashed = docs.withColumn(key, F.xxhash64(text_or_empty()))
+    return hashed.join(others, ["doc_id", key], "left_anti").select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and its group of near copies."""
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
-    return near_copies(read_documents(spark, base)).withColumn("fingerprint", digits)
+    return near_copies(read_documents(spark, base)).select("doc_id", digits.alias("fingerprint"), "component_id")
