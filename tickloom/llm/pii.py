@@ -1,14 +1,19 @@
 """Personal data: patterns, plus terms that give protected entities away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-Words that stand next to such an entity may reveal it as well.  How much a
-term tells is estimated from the whole corpus: the share of its occurrences
-that lie next to an entity, against the share of all words that do, as
-pointwise mutual information divided by the information content of an entity
-(0: nothing, 1: the term appears only next to entities).  Terms beyond a
-threshold that stand next to at least ``MIN_ENTITIES`` different entities are
-disclosing: next to an entity they are generalised to their kind, and removed
-if they appear nowhere else.
+Other words may reveal such an entity as well.  How much a term tells is
+estimated from the whole corpus, as pointwise mutual information divided by
+the information content of what it tells of (0: nothing, 1: the term never
+appears without it).  A term is disclosing beyond a threshold, in two ways:
+
+* it gives away one entity, as a person's name does: the documents that have
+  the term are mostly those that hold the entity.  It counts once the corpus
+  has it ``MIN_OCCURRENCES`` times;
+* it gives away that an entity follows, as "reach me at" does: it mostly stands
+  next to entities, at least ``MIN_ENTITIES`` different ones.
+
+Next to an entity a disclosing term is generalised to its kind, and removed if
+it appears nowhere else.
 
 A null or empty text has no spans.  Rows that repeat each get their own spans.
 """
@@ -40,8 +45,10 @@ KINDS = ("email", "ip", "card", "phone")
 
 #: How far from an entity, in code points, a term counts as next to it.
 REACH = 30
-#: A term needs so many different entities next to it, and to tell so much of an entity's information.
+#: Fewer occurrences of a term, or different entities next to it, may be chance.
+MIN_OCCURRENCES = 3
 MIN_ENTITIES = 5
+#: A term needs to tell so much of an entity's information; beyond ``REMOVED`` it appears nowhere else.
 DISCLOSING = 0.9
 REMOVED = 0.999
 TERM = r"\p{L}+"
@@ -74,14 +81,30 @@ def entity_spans(text: Column) -> Column:
     )
 
 
+def _overlaps(spans: Column, span: Column) -> Column:
+    return F.exists(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
+
+
+def _is_beside(span: Column, entity: Column) -> Column:
+    return (span["start"] < entity["end"] + REACH) & (entity["start"] - REACH < span["end"])
+
+
+def _entity_ids(text: Column, spans: Column) -> Column:
+    return F.transform(spans, lambda s: F.xxhash64(F.substring(text, s["start"] + 1, s["end"] - s["start"])))
+
+
+def _terms(text: Column) -> Column:
+    """The letter runs of a text, lower-cased one by one as their places are looked up."""
+    return F.transform(F.array_remove(F.split(text, r"[^\p{L}]+"), ""), F.lower)
+
+
 def _terms_beside(text: Column, spans: Column) -> Column:
-    """For every span the whole letter runs within reach on either side, outside other spans: ``entity, term, start, end``."""
+    """For every span the whole letter runs within reach on either side, outside other spans: ``entity, term``."""
 
-    def beside(span: Column) -> Column:
+    def beside(span: Column, entity: Column) -> Column:
         start = F.greatest(span["start"] - REACH, F.lit(0))
         before = F.substring(text, start + 1, span["start"] - start)
         after = F.substring(text, span["end"] + 1, F.lit(REACH))
-        entity = F.xxhash64(F.substring(text, span["start"] + 1, span["end"] - span["start"]))
 
         def placed(part: Column, at: Column, whole: Column) -> Column:
             return F.transform(
@@ -99,55 +122,107 @@ def _terms_beside(text: Column, spans: Column) -> Column:
             placed(after, span["end"], lambda t: t["end"] < REACH),
         )
 
-    inside = lambda t: F.exists(spans, lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    return F.filter(F.flatten(F.transform(spans, beside)), lambda t: ~inside(t))
-
+    near = F.flatten(F.zip_with(spans, _entity_ids(text, spans), beside))
+    return F.transform(
+        F.filter(near, lambda t: ~_overlaps(spans, t)), lambda t: F.struct(t["entity"].alias("entity"), t["term"].alias("term"))
+    )
 
-def disclosing_terms(beside: DataFrame, docs: DataFrame) -> DataFrame:
-    """``term, disclosure`` for terms that tell at least ``DISCLOSING`` of an entity's information.
 
-    ``beside`` has a row for every (entity, term) that stand next to each other.
-    """
+def _term_counts(docs: DataFrame, beside: DataFrame) -> DataFrame:
+    """``term, occurrences, term_docs`` over all documents, ``near`` and ``entities`` from the places next to entities."""
     near = beside.groupBy("term", "entity").count().groupBy("term").agg(
         F.count("*").alias("entities"), F.sum("count").alias("near")
     )
+    # Every occurrence, and every distinct term of a document once more to count documents.
+    counted = lambda terms, once: F.transform(terms, lambda t: F.struct(t.alias("term"), F.lit(once).alias("once")))
     words = (
-        docs.select(F.explode(F.split(F.lower(text_or_empty()), r"[^\p{L}]+")).alias("term"))
-        .where("term != ''")
-        .groupBy("term")
-        .agg(F.count("*").alias("occurrences"))
+        docs.select(_terms(text_or_empty()).alias("terms"))
+        .select(F.explode(F.concat(counted(F.col("terms"), 0), counted(F.array_distinct("terms"), 1))).alias("t"))
+        .groupBy("t.term")
+        .agg(F.sum(1 - F.col("t.once")).alias("occurrences"), F.sum("t.once").alias("term_docs"))
     )
-    counted = stored(words.join(near, "term", "left"), "term-counts")
+    return stored(words.join(near, "term", "left"), "term-counts")
+
+
+def _tells_of_any(counted: DataFrame) -> DataFrame:
+    """``term, removed`` for terms that give away that an entity is next to them."""
     totals = counted.agg(F.sum("occurrences").alias("all"), F.sum("near").alias("near")).first()
     # Information content of an entity: how unlikely a word is to stand next to one.
     content = log(totals["all"] / totals["near"]) if totals["near"] and totals["near"] < totals["all"] else 1.0
     surely_near = F.least(F.col("near") / F.col("occurrences"), F.lit(1.0))
-    return (
-        counted.where(F.col("entities") >= MIN_ENTITIES)
-        .select("term", (1 + F.log(surely_near) / content).alias("disclosure"))
-        .where(F.col("disclosure") >= DISCLOSING)
+    disclosure = 1 + F.log(surely_near) / content
+    return counted.where((F.col("entities") >= MIN_ENTITIES) & (disclosure >= DISCLOSING)).select(
+        "term", (disclosure >= REMOVED).alias("removed")
+    )
+
+
+def _tells_of_one(found: DataFrame, terms: DataFrame, counted: DataFrame) -> DataFrame:
+    """``number, term, removed`` for terms that give away an entity of their document.
+
+    ``terms`` has the distinct ``number, term`` of documents with entities.
+    """
+    held = found.select("number", F.explode(F.array_distinct("ids")).alias("entity"))
+    n_docs = found.count()
+    # An entity in d of n documents has the information log(n / d), so a term tells a share s of it
+    # if the entity is in at least (d / n) ** (1 - s) of the term's documents.
+    least = lambda share: F.pow(F.col("entity_docs") / n_docs, F.lit(1 - share))
+    entities = stored(
+        held.groupBy("entity").agg(F.count("*").alias("entity_docs")).where(F.col("entity_docs") < n_docs), "entity-counts"
+    )
+    most = entities.agg(F.max(F.col("entity_docs") / least(DISCLOSING))).first()[0] or 0.0
+    # Terms in too many documents to tell of any entity, or of one beside them, make no pairs.
+    known = counted.where((F.col("occurrences") >= MIN_OCCURRENCES) & (F.col("term_docs") <= most))
+    pairs = stored(
+        terms.join(known.select("term", "term_docs"), "term")
+        .join(held.join(entities, "entity"), "number")
+        .where(F.col("term_docs") * least(DISCLOSING) <= F.col("entity_docs")),
+        "term-entity-pairs",
+    )
+    share = F.col("both") / F.col("term_docs")
+    telling = (
+        pairs.groupBy("term", "entity", "term_docs", "entity_docs")
+        .agg(F.count("*").alias("both"))
+        .where(share >= least(DISCLOSING))
+        .select("term", "entity", (share >= least(REMOVED)).alias("removed"))
+    )
+    return pairs.join(telling, ["term", "entity"]).select("number", "term", "removed")
+
+
+def _places(text: Column, entities: Column, terms: Column, removed: Column) -> Column:
+    """Spans of the occurrences of ``terms`` beside ``entities``."""
+    term_at = lambda s: F.lower(F.substring(text, s["start"] + 1, s["end"] - s["start"]))
+    kind = lambda s: F.when(F.array_contains(removed, term_at(s)), "removed").otherwise("term")
+    spans = pattern_spans(text, "term", TERM, lambda hit: F.array_contains(terms, F.lower(hit)))
+    return F.transform(
+        F.filter(spans, lambda s: ~_overlaps(entities, s) & F.exists(entities, lambda e: _is_beside(s, e))),
+        lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), kind(s).alias("kind")),
     )
 
 
 def find_spans(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``row`` (a struct of ``columns``), ``entities`` and ``terms`` (spans) for every row of ``docs``."""
+    some = lambda column: F.when(F.size("entities") > 0, column)
     found = stored(
         docs.select(F.struct(*columns).alias("row"), text_or_empty().alias("text"))
         .withColumn("entities", entity_spans(F.col("text")))
-        .withColumn("beside", F.when(F.size("entities") > 0, _terms_beside(F.col("text"), F.col("entities"))))
-        .withColumn("number", F.monotonically_increasing_id())
-        .drop("text"),
+        .withColumn("ids", some(_entity_ids(F.col("text"), F.col("entities"))))
+        .withColumn("beside", some(_terms_beside(F.col("text"), F.col("entities"))))
+        .withColumn("text", some(F.col("text")))
+        .withColumn("number", F.monotonically_increasing_id()),
         "personal-data",
     )
-    beside = found.select("number", F.explode("beside").alias("b")).select("number", "b.*")
-    kind = F.when(F.col("disclosure") >= REMOVED, "removed").otherwise("term")
-    terms = (
-        beside.join(disclosing_terms(beside, docs), "term")
+    counted = _term_counts(docs, found.select(F.explode("beside").alias("b")).select("b.*"))
+    terms = found.where("text is not null").select("number", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    disclosing = (
+        terms.join(_tells_of_any(counted), "term")
+        .select("number", "term", "removed")
+        .unionByName(_tells_of_one(found, terms, counted))
         .groupBy("number")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", kind.alias("kind")))).alias("terms"))
+        .agg(F.collect_set("term").alias("terms"), F.collect_set(F.when(F.col("removed"), F.col("term"))).alias("removed"))
     )
-    return found.join(terms, "number", "left").select(
-        "row", "entities", F.coalesce("terms", F.array().cast(SPANS)).alias("terms")
+    places = F.when(F.col("terms").isNotNull(), _places(*(F.col(c) for c in ("text", "entities", "terms", "removed"))))
+    return found.join(disclosing, "number", "left").select(
+        "row", "entities", F.coalesce(places, F.array().cast(SPANS)).alias("terms")
     )
 
 
