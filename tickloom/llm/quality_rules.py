@@ -3,7 +3,7 @@
 Fixed rules reject very short and very repetitive texts.  The others compare a
 document with its own language and source: mergeable quantile sketches of each
 measure are built per (language, source), merged into one per language where a
-source has few documents, and a document far outside the usual spread of its
+source has few documents, and a document far beyond a high quantile of its
 group is rejected.  A joined filter applies the thresholds.
 
 Words are separated by ASCII white space.  A null or empty text has no words
@@ -25,24 +25,31 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-#: Measures with adaptive upper limits, and the excess over the group's usual spread that is always tolerated.
+#: Further counts that only the measures use.
+PARTS = ("n_lines", "n_same_as_before")
+
+#: Measures with adaptive upper limits: a count, what it is divided by, a high quantile of the group, and how many
+#: times the distance from the median to that quantile the limit lies above the median.  Good texts repeat lines and
+#: phrases seldom but then in earnest, so only the outermost quantile shows how far they go.
 MEASURES = {
-    "chars_per_word": ("word_chars / n_words", 4.0),
-    "symbols_per_word": ("n_symbols / n_words", 0.1),
-    "dup_lines_per_word": ("n_dup_lines / n_words", 0.1),
-    "repeated_share": ("n_repeat_words / n_words", 0.3),
+    "chars_per_word": ("word_chars", "n_words", 0.9, 8.0),
+    "symbols_per_word": ("n_symbols", "n_words", 0.9, 8.0),
+    "same_as_before_share": ("n_same_as_before", "n_words", 0.9, 8.0),
+    "dup_line_share": ("n_dup_lines", "n_lines", 0.99, 3.0),
+    "repeated_share": ("n_repeat_words", "n_words", 0.99, 3.0),
 }
-#: The limit lies so many times the distance from the median to the upper quantile above the median.
-UPPER, SPREADS = 0.75, 8.0
-#: Groups with fewer documents use the sketches of their language.
-MIN_GROUP = 200
+#: So few symbols, lines or words are no pattern, whatever their share.
+FEW = 5
+#: Groups with fewer documents use the sketches of their language: ten documents must lie beyond the outermost quantile.
+MIN_GROUP = 1000
 
 
 def count_words_and_repeats(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """``row`` (a struct of ``columns``) and the counts in ``COUNTS`` for every row of ``docs``.
+    """``row`` (a struct of ``columns``) and the counts in ``COUNTS`` and ``PARTS`` for every row of ``docs``.
 
     ``n_symbols`` counts ``# * $ % & | < >``, ``n_dup_lines`` lines with a word that equal an
-    earlier one, ``n_repeat_words`` words inside 8-word windows found twice or more in the text.
+    earlier one, ``n_repeat_words`` words inside 8-word windows found twice or more in the text,
+    ``n_same_as_before`` words that equal the word before.
     """
     line_has_word = lambda line: F.regexp_like(line, F.lit(NOT_SPACE))
     # Hashes of 2, then 4, then 8 words in a row.
@@ -68,8 +75,10 @@ def count_words_and_repeats(docs: DataFrame, columns: list[str]) -> DataFrame:
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             "n_symbols",
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+            F.size("lines").cast("long").alias("n_lines"),
             F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
         )
+        .withColumn("n_same_as_before", F.size(F.filter("hashes", lambda h, i: h == F.get("hashes", i - 1))).cast("long"))
         .withColumn("hashes", with_later("hashes", 1))
         .withColumn("hashes", with_later("hashes", 2))
         .withColumn("hashes", with_later("hashes", 4))
@@ -96,7 +105,7 @@ def count_words_and_repeats(docs: DataFrame, columns: list[str]) -> DataFrame:
                 F.lit(0).cast("long"),
             ),
         )
-        .select("row", *COUNTS)
+        .select("row", *COUNTS, *PARTS)
     )
 
 
@@ -114,9 +123,10 @@ def adaptive_limits(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame
 
     def limit(m: str):
         sketch = F.when(F.col("n") >= min_group, F.col(m)).otherwise(F.col(f"lang_{m}"))
+        _, _, high, spreads = MEASURES[m]
         middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(UPPER))
-        return (middle + SPREADS * (upper - middle) + MEASURES[m][1]).alias(f"max_{m}")
+        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(high))
+        return (middle + spreads * (upper - middle)).alias(f"max_{m}")
 
     joined = sketches.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
     return joined.select("s.lang", "s.source", *(limit(m) for m in MEASURES))
@@ -130,12 +140,14 @@ def judged(docs: DataFrame, columns: list[str]) -> DataFrame:
     counted = stored(
         count_words_and_repeats(docs, columns)
         .withColumns({"lang": F.col("row.lang"), "source": F.col("row.source"), "base_failed": base_failed})
-        .withColumns({m: F.when(F.col("n_words") > 0, F.expr(e)) for m, (e, _) in MEASURES.items()}),
+        .withColumns({m: F.when(F.col(of) > 0, F.col(n) / F.col(of)) for m, (n, of, _, _) in MEASURES.items()}),
         "text-measures",
     )
     limits = stored(adaptive_limits(counted), "quality-limits")
     same_group = F.col("d.lang").eqNullSafe(F.col("l.lang")) & F.col("d.source").eqNullSafe(F.col("l.source"))
-    within = [F.coalesce(F.col(m) <= F.col(f"max_{m}"), F.lit(True)) for m in MEASURES]
+    within = [
+        F.coalesce((F.col(m) <= F.col(f"max_{m}")) | (F.col(n) <= FEW), F.lit(True)) for m, (n, *_) in MEASURES.items()
+    ]
     return (
         counted.alias("d")
         .join(limits.alias("l"), same_group, "left")
