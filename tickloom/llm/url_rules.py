@@ -4,7 +4,8 @@ Listed rules name a host and a path start; the longest that fits decides.  The
 other URLs are judged by mined rules: FP-growth finds combinations of URL
 tokens (host labels, path parts, query names) that are frequent among labelled
 pages, and combinations whose pages are almost always labelled bad become
-blocking rules, pruned by support, confidence and lift.  Rules are matched
+blocking rules, pruned by support, confidence and lift.  A rule goes if one
+with a token less is right at least as often.  Rules are matched
 through an inverted index from their rarest token, then checked in full.
 
 A null URL or one without ``://`` has an empty host and path and is allowed.
@@ -26,12 +27,9 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-#: A mined rule covers at least this share and this number of the labelled pages and is right at least so often.
-MIN_SUPPORT = 0.001
+#: A mined rule covers at least this number of bad labelled pages, however many there are, and is right at least so often.
 MIN_PAGES = 20
 MIN_CONFIDENCE = 0.8
-#: Rules of more tokens than this say little more than their parts.
-MAX_TOKENS = 4
 BAD = "label:bad"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -71,17 +69,43 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(tokens, lambda t: ~F.endswith(t, F.lit(":"))))
 
 
+def _with_telling_tokens(labelled: DataFrame) -> DataFrame:
+    """``tokens, bad`` of every page, without tokens of too few bad pages to be in a rule."""
+    pages = stored(labelled.select(F.monotonically_increasing_id().alias("page"), "tokens", "bad"), "labelled-urls")
+    token = F.explode("tokens").alias("token")
+    telling = stored(
+        pages.where("bad").select(token).groupBy("token").count().where(F.col("count") >= MIN_PAGES).select("token"),
+        "url-tokens",
+    )
+    left = pages.select("page", token).join(telling, "token").groupBy("page").agg(F.collect_list("token").alias("tokens"))
+    return pages.select("page", "bad").join(left, "page", "left").select(
+        F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"), "bad"
+    )
+
+
+def _without_covered(rules: DataFrame) -> DataFrame:
+    """``rules`` without those that a rule of one token less covers with at least the same confidence."""
+    shorter = rules.select(F.col("tokens").alias("part"), F.col("confidence").alias("part_confidence"))
+    parts = rules.select("mined", "confidence", "tokens", F.explode("tokens").alias("token")).withColumn(
+        "part", F.array_remove("tokens", F.col("token"))
+    )
+    covered = parts.join(shorter, "part").where("part_confidence >= confidence").select("mined")
+    return rules.join(covered, "mined", "left_anti")
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """Blocking rules from ``tokens`` and ``bad`` (boolean): ``mined, tokens, confidence``."""
     items = F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens"))
-    pages = stored(labelled.select(items.alias("items")), "labelled-urls")
-    support = min(1.0, max(MIN_SUPPORT, MIN_PAGES / max(1, pages.count())))
+    pages = stored(_with_telling_tokens(labelled).select(items.alias("items")), "url-items")
+    # Half a page less, as the share is multiplied by the number of pages again and rounded up.
+    support = min(1.0, (MIN_PAGES - 0.5) / max(1, pages.count()))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(pages)
-    return (
-        model.associationRules.where(F.array_contains("consequent", BAD))
-        .where((F.size("antecedent") <= MAX_TOKENS) & (F.col("lift") > 1))
-        .select(F.array_join(F.sort_array("antecedent"), " ").alias("mined"), F.col("antecedent").alias("tokens"), "confidence")
+    rules = (
+        model.associationRules.where(F.array_contains("consequent", BAD) & (F.col("lift") > 1))
+        .select(F.sort_array("antecedent").alias("tokens"), "confidence")
+        .select(F.array_join("tokens", " ").alias("mined"), "tokens", "confidence")
     )
+    return _without_covered(stored(rules, "url-rule-candidates"))
 
 
 def _rarest_token(rules: DataFrame) -> DataFrame:
