@@ -12,8 +12,8 @@ appears without it).  A term is disclosing beyond a threshold, in two ways:
 * it gives away that an entity follows, as "reach me at" does: it mostly stands
   next to entities, at least ``MIN_ENTITIES`` different ones.
 
-Next to an entity a disclosing term is generalised to its kind, and removed if
-it appears nowhere else.
+In a document that holds the entity every occurrence of a disclosing term is
+generalised to its kind, and removed if the term appears nowhere else.
 
 A null or empty text has no spans.  Rows that repeat each get their own spans.
 """
@@ -85,10 +85,6 @@ def _overlaps(spans: Column, span: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < span["end"]) & (span["start"] < s["end"]))
 
 
-def _is_beside(span: Column, entity: Column) -> Column:
-    return (span["start"] < entity["end"] + REACH) & (entity["start"] - REACH < span["end"])
-
-
 def _entity_ids(text: Column, spans: Column) -> Column:
     return F.transform(spans, lambda s: F.xxhash64(F.substring(text, s["start"] + 1, s["end"] - s["start"])))
 
@@ -189,12 +185,12 @@ def _tells_of_one(found: DataFrame, terms: DataFrame, counted: DataFrame) -> Dat
 
 
 def _places(text: Column, entities: Column, terms: Column, removed: Column) -> Column:
-    """Spans of the occurrences of ``terms`` beside ``entities``."""
+    """Spans of all occurrences of ``terms`` outside ``entities``."""
     term_at = lambda s: F.lower(F.substring(text, s["start"] + 1, s["end"] - s["start"]))
     kind = lambda s: F.when(F.array_contains(removed, term_at(s)), "removed").otherwise("term")
     spans = pattern_spans(text, "term", TERM, lambda hit: F.array_contains(terms, F.lower(hit)))
     return F.transform(
-        F.filter(spans, lambda s: ~_overlaps(entities, s) & F.exists(entities, lambda e: _is_beside(s, e))),
+        F.filter(spans, lambda s: ~_overlaps(entities, s)),
         lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), kind(s).alias("kind")),
     )
 
