@@ -10,7 +10,8 @@ with the first and last closes.  The step from one day to the next is added
 from those few rows.
 
 A cell holds the closes of two blocks for one day as a matrix of symbols by
-moments; more blocks make it smaller and the number of copies larger.
+moments; more blocks make it smaller and the number of copies larger.  Where
+the number of instruments grows with the data, :func:`blocks_for` sets it.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.moments import DAY_MS
+from tickloom.functions.numbers import is_finite
 
+#: The fewest blocks, and the symbols that a block has on average when there are more.
 BLOCKS = 4
+BLOCK_SYMBOLS = 64
 PAIR_KEYS = ["width_ms", "shift", "symbol1", "symbol2"]
 #: Pairs times moments that a cell compares at once; it bounds memory, not results.
 COMPARED = 4_000_000
@@ -33,6 +37,12 @@ DAILY = "width_ms long, shift int, symbol1 string, symbol2 string, day long, n l
 )
 
 
+def blocks_for(rows: DataFrame) -> int:
+    """Blocks that keep a cell's symbols bounded however many ``rows`` have; counted approximately."""
+    symbols = rows.agg(F.approx_count_distinct("symbol")).first()[0]
+    return max(BLOCKS, -(-symbols // BLOCK_SYMBOLS))
+
+
 def daily_pair_moments(closes: DataFrame, shifts: list[int], t: str = "bucket_ms", blocks: int = BLOCKS) -> DataFrame:
     """One row of ``DAILY`` per (width, shift, pair, day of ``symbol1``'s moment) with a shared moment.
 
@@ -144,13 +154,22 @@ def pair_moments(
             *PAIR_KEYS, "day", n.alias("n_returns"), (F.col("c12") / n).alias("cov"),
             (F.col("m2_1") / n).alias("var1"), (F.col("m2_2") / n).alias("var2"), "mean1", "mean2",
         )
-    pair = Window.partitionBy(*PAIR_KEYS)
+    return merge_days(daily, PAIR_KEYS)
+
+
+def merge_days(daily: DataFrame, keys: list[str]) -> DataFrame:
+    """Moments of all returns of the days of each of ``keys``, from rows of :func:`daily_pair_moments`.
+
+    The steps between consecutive days are added.  Output: ``keys, n_returns, cov, var1, var2, mean1, mean2``.
+    """
+    n = F.col("n")
+    pair = Window.partitionBy(*keys)
     last = {leg: F.lag(f"last{leg}").over(pair.orderBy("day")) for leg in "12"}
     daily = daily.select("*", last["1"].alias("before1"), last["2"].alias("before2"))
     steps = {leg: (F.col(f"first{leg}") - F.col(f"before{leg}")) / F.col(f"before{leg}") for leg in "12"}
     usable = (F.col("before1") != 0) & (F.col("before2") != 0)
     daily = daily.select("*", *(F.when(usable, step).alias(f"step{leg}") for leg, step in steps.items()))
-    stepped = (F.col("step1").isNotNull() & F.col("step2").isNotNull() & ~F.isnan("step1") & ~F.isnan("step2")).cast("long")
+    stepped = (is_finite("step1") & is_finite("step2")).cast("long")
     daily = daily.withColumn("stepped", stepped)
     # Deviations are taken from one return near the mean, so constant series keep a variance of exactly 0.
     near = {
@@ -166,7 +185,7 @@ def pair_moments(
     d1, d2 = F.col("mean1") - F.col("near1"), F.col("mean2") - F.col("near2")
     e1, e2 = F.col("step1") - F.col("near1"), F.col("step2") - F.col("near2")
     one, none = F.lit(1.0), F.lit(0.0)
-    sums = daily.groupBy(*PAIR_KEYS).agg(
+    sums = daily.groupBy(*keys).agg(
         F.sum(n + F.col("stepped")).alias("n_returns"),
         F.max("near1").alias("near1"),
         F.max("near2").alias("near2"),
@@ -179,7 +198,7 @@ def pair_moments(
     n = F.col("n_returns")
     mean1, mean2 = F.col("s1") / n, F.col("s2") / n
     return sums.where(n > 0).select(
-        *PAIR_KEYS,
+        *keys,
         n,
         (F.col("s12") / n - mean1 * mean2).alias("cov"),
         (F.col("s11") / n - mean1 * mean1).alias("var1"),

@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.moments import format_moment, moment_ms
+from tickloom.functions.moments import DAY_MS, format_day, format_moment, moment_ms
 from tickloom.operators.correlation import pearson_from_moments
-from tickloom.operators.graph import connected_components
-from tickloom.operators.pair_moments import PAIR_KEYS, pair_moments
+from tickloom.operators.graph import connected_components, strongest_forest
+from tickloom.operators.pair_moments import PAIR_KEYS, blocks_for, daily_pair_moments, merge_days, pair_moments
 from tickloom.operators.pairs import align_pairs, decode_pairs, encode_symbols, symbol_codes
 from tickloom.operators.returns import pair_returns
 from tickloom.operators.trades import filter_days, filter_session, with_buckets, with_moment_ms
@@ -89,12 +89,16 @@ def pair_shared_buckets(spark: SparkSession, base: str) -> DataFrame:
     return decode_pairs(g, codes)
 
 
-def _shared_moment_correlations(closes: DataFrame, min_returns: int) -> DataFrame:
+def _shared_moment_correlations(closes: DataFrame, min_returns: int, blocks: int) -> DataFrame:
     """``symbol1, symbol2, corr, n_returns`` from ``symbol, t, close``; unshifted, so the width does not matter."""
-    moments = pair_moments(closes.withColumn("width_ms", F.lit(1)), [0], t="t")
+    moments = pair_moments(closes.withColumn("width_ms", F.lit(1)), [0], t="t", blocks=blocks)
     return pearson_from_moments(moments, ["symbol1", "symbol2"], min_returns)
 
 
+def _candle_correlations(spark: SparkSession, base: str, min_returns: int) -> DataFrame:
+    return _shared_moment_correlations(candle_closes(spark, base), min_returns, blocks_for(read_candle_bars(spark, base)))
+
+
 def correlations_from_candles(
     bars: DataFrame,
     date_from: str | None = None,
@@ -115,7 +119,7 @@ def correlations_from_candles(
         "symbol", moment_ms("moment").alias("t"), "close", "ms_of_day"
     )
     closes = filter_session(closes, time_from, time_to).select("symbol", "t", "close")
-    return _shared_moment_correlations(closes, min_returns)
+    return _shared_moment_correlations(closes, min_returns, blocks_for(bars))
 
 
 def correlation_report_line():
@@ -156,7 +160,7 @@ def lagged_correlations_from_candles(spark: SparkSession, base: str) -> DataFram
         .groupBy("width_ms", "symbol", "bucket_ms")
         .agg(F.max_by("close", "t").alias("close"))
     )
-    corr = pearson_from_moments(pair_moments(closes, list(range(-3, 4))), PAIR_KEYS, min_returns=2)
+    corr = pearson_from_moments(pair_moments(closes, list(range(-3, 4)), blocks=blocks_for(b)), PAIR_KEYS, min_returns=2)
     return corr.select(
         "symbol1",
         "symbol2",
@@ -174,13 +178,45 @@ def correlation_clusters(spark: SparkSession, base: str, threshold: float = 0.6,
     ``|corr| >= threshold``.  Output: ``symbol, cluster, size`` where the
     cluster is named by its smallest symbol.
     """
-    corr = _shared_moment_correlations(candle_closes(spark, base), min_steps)
+    corr = _candle_correlations(spark, base, min_steps)
     edges = corr.where(F.abs("corr") >= threshold).select(F.col("symbol1").alias("src"), F.col("symbol2").alias("dst"))
     labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("symbol"), F.col("label").alias("cluster"), "size")
 
 
+def correlation_spanning_tree(spark: SparkSession, base: str, min_steps: int = 20) -> DataFrame:
+    """The strongest correlations that still connect all instruments, the usual map of a market's structure.
+
+    Links are pairs with at least ``min_steps`` returns, the largest ``|corr|`` (to 9 decimals) first, ties by symbol.
+    Output: ``symbol1, symbol2, corr``, one link fewer than instruments in every connected group.
+    """
+    links = _candle_correlations(spark, base, min_steps).withColumn("weakness", -F.round(F.abs("corr"), 9))
+    tree = strongest_forest(links, ["weakness", "symbol1", "symbol2"], "symbol1", "symbol2")
+    return tree.select("symbol1", "symbol2", "corr")
+
+
+def rolling_pair_correlations(spark: SparkSession, base: str, days: int = 5, min_returns: int = 2) -> DataFrame:
+    """Return correlation of every pair over each window of ``days`` trading days, named by its last day.
+
+    Each day's moments are computed once and merged into every window that holds the day, with the steps between the
+    window's days; no return reaches back before the window.
+    """
+    closes = candle_closes(spark, base)
+    blocks = blocks_for(read_candle_bars(spark, base))
+    daily = daily_pair_moments(closes.withColumn("width_ms", F.lit(1)), [0], t="t", blocks=blocks)
+    # One row per trading day, with the last days of the windows that hold it.
+    in_order = Window.orderBy("day")
+    trading = closes.select(F.floor(F.col("t") / DAY_MS).alias("day")).distinct()
+    trading = trading.withColumn("number", F.row_number().over(in_order))
+    ends = F.collect_list(F.struct("number", "day")).over(in_order.rowsBetween(0, days - 1))
+    windows = trading.withColumn("ends", ends).select("day", F.explode("ends").alias("end")).where(F.col("end.number") >= days)
+    daily = daily.join(windows.select("day", F.col("end.day").alias("last_day")), "day")
+    keys = ["last_day", "symbol1", "symbol2"]
+    corr = pearson_from_moments(merge_days(daily, keys), keys, min_returns)
+    return corr.select(format_day(F.col("last_day") * DAY_MS).alias("day"), "symbol1", "symbol2", "corr", "n_returns")
+
+
 def candle_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per (day, symbol): session candles, share of the 5760 five-second buckets, span and longest gap."""
     b = _timed(read_candle_bars(spark, base).select("symbol", "moment")).where(F.col("t").isNotNull())

@@ -8,12 +8,14 @@ first/last-by-deal-number ignore copies, and distinct deal counts are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.moments import format_day, format_moment, moment_ms
 from tickloom.functions.numbers import is_finite
 from tickloom.operators import candles as C
+from tickloom.operators.bursts import bursts
 from tickloom.operators.correlation import (
     best_shift,
     lagged_regression,
@@ -21,9 +23,10 @@ from tickloom.operators.correlation import (
     rank_correlations,
     top_k_per_group,
 )
+from tickloom.operators.last_known import compare_with_last_known
 from tickloom.operators.ordering import prefix_max_before
 from tickloom.operators.pair_moments import PAIR_KEYS, pair_moments
-from tickloom.operators.trades import filter_session, filter_symbols, priced_trades, with_bucket
+from tickloom.operators.trades import filter_session, filter_symbols, priced_trades, with_bucket, with_moment_ms
 from tickloom.sources.tables import read_ticks
 
 FIVE_MIN = 300_000
@@ -269,3 +272,97 @@ def late_deal_report(spark: SparkSession, base: str) -> DataFrame:
         F.max(F.when(late, delay)).alias("max_delay_ms"),
     )
     return out
+
+
+def asynchronous_pair_correlations(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation of every pair of instruments from all deals, without a common grid.
+
+    Two steps of price overlap if each begins before the other ends.  The sum of products of overlapping returns
+    estimates the covariance of instruments that seldom trade at one moment; candles would lose most of their
+    moves.  Of two overlapping steps the later one begins while the other is the last known step, so looking up
+    last known steps at every beginning finds each overlap once.
+    """
+    prices = _priced(spark, base).where("price > 0").groupBy("symbol", "ts_ms").agg(F.max_by("price", "deal_id").alias("price"))
+    following = F.lead("price").over(Window.partitionBy("symbol", F.floor(F.col("ts_ms") / 86_400_000)).orderBy("ts_ms"))
+    steps = prices.select("symbol", F.col("ts_ms").alias("t"), ((following - F.col("price")) / F.col("price")).alias("ret"))
+    # The last moment of a day begins no step; NaN marks that none is open.
+    steps = steps.withColumn("ret", F.coalesce("ret", F.lit(float("nan"))))
+
+    def overlapping(step: dict, last: dict) -> tuple:
+        # Steps that begin together are found from both sides and count from the smaller symbol's.
+        begins_later = (last["t"] < step["t"]) | (last["code"] >= step["code"])
+        products = step["ret"] * last["ret"]
+        return begins_later & ~np.isnan(products), {"products": products, "overlaps": np.ones(len(products))}
+
+    sums = {"products": "sum", "overlaps": "sum"}
+    found = compare_with_last_known(steps, overlapping, sums, within_day=True)
+    one, other = F.least("symbol", "other_symbol"), F.greatest("symbol", "other_symbol")
+    pairs = found.groupBy(one.alias("symbol1"), other.alias("symbol2")).agg(*(F.sum(c).alias(c) for c in sums))
+    # A symbol's steps overlap only themselves, which gives its sum of squares.
+    own = F.when(F.col("symbol1") == F.col("symbol2"), F.col("products"))
+    squares = [F.max(own).over(Window.partitionBy(symbol)) for symbol in ("symbol1", "symbol2")]
+    pairs = pairs.withColumns({"q1": squares[0], "q2": squares[1]}).where("symbol1 < symbol2 AND q1 > 0 AND q2 > 0")
+    corr = F.col("products") / F.sqrt(F.col("q1") * F.col("q2"))
+    corr = F.when(F.abs(corr) < 1e-12, 0.0).otherwise(corr)
+    return pairs.select("symbol1", "symbol2", corr.alias("corr"), F.col("overlaps").cast("long").alias("overlaps"))
+
+
+def last_price_spreads(spark: SparkSession, base: str) -> DataFrame:
+    """Daily ratios of every instrument's deal prices to the last known price of each other instrument.
+
+    A price stays known until the instrument's next deal, also over nights; ``mean_age_ms`` tells how old the
+    prices compared with were.  Both directions of a pair have their own rows.
+    """
+    deals = _priced(spark, base).where("price > 0").select("symbol", "ts_ms", "deal_id", "price")
+    # Deals at one moment share what is known there.  Distinct deals and their moments need one shuffle.
+    moments = deals.repartition("symbol", "ts_ms").distinct().groupBy("symbol", F.col("ts_ms").alias("t")).agg(
+        F.count(F.lit(1)).cast("double").alias("deals"),
+        F.sum("price").alias("total"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+        F.max_by("price", "deal_id").alias("price"),
+    )
+
+    def compared(deal: dict, last: dict) -> tuple:
+        ratios = {"total": deal["total"], "low": deal["low"], "high": deal["high"]}
+        ratios = {name: price / last["price"] for name, price in ratios.items()}
+        return deal["code"] != last["code"], ratios | {"deals": deal["deals"], "age": deal["deals"] * (deal["t"] - last["t"])}
+
+    rules = {"deals": "sum", "total": "sum", "low": "min", "high": "max", "age": "sum"}
+    found = compare_with_last_known(moments, compared, rules)
+    return found.select(
+        format_day(F.col("day") * 86_400_000).alias("day"),
+        "symbol",
+        "other_symbol",
+        F.col("deals").cast("long").alias("deals"),
+        (F.col("total") / F.col("deals")).alias("mean_ratio"),
+        F.col("low").alias("min_ratio"),
+        F.col("high").alias("max_ratio"),
+        (F.col("age") / F.col("deals")).alias("mean_age_ms"),
+    )
+
+
+def trading_bursts(spark: SparkSession, base: str, gap_ms: int = 60_000) -> DataFrame:
+    """Runs of an instrument's deals that follow each other within a minute, however long they last."""
+    deals = read_ticks(spark, base).select("symbol", "moment", "deal_id", "volume").distinct()
+    deals = with_moment_ms(deals).where("ts_ms IS NOT NULL")
+    deals = deals.select("symbol", "ts_ms", F.lit(1).alias("deals"), F.coalesce("volume", F.lit(0)).alias("volume"))
+    return bursts(deals, gap_ms, ["deals", "volume"]).select(
+        "symbol", format_moment("first_ms").alias("first_moment"), format_moment("last_ms").alias("last_moment"), "deals", "volume"
+    )
+
+
+def volume_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """Deals, volume and turnover by day, board and instrument, with all subtotals and the grand total.
+
+    Columns that a subtotal sums over are null.  Deals are summed once, to the finest rows; subtotals come from those.
+    """
+    deals = read_ticks(spark, base).select("symbol", "board", "moment", "deal_id", "price", "volume").distinct()
+    deals = deals.where(moment_ms("moment").isNotNull()).withColumn("day", F.substring("moment", 1, 8))
+    turnover = F.when(is_finite("price") & F.col("volume").isNotNull(), F.col("price") * F.col("volume"))
+    finest = deals.groupBy("day", "board", "symbol").agg(
+        F.count(F.lit(1)).alias("deals"),
+        F.sum(F.coalesce("volume", F.lit(0))).alias("volume"),
+        F.sum(F.coalesce(turnover, F.lit(0.0))).alias("turnover"),
+    )
+    return finest.cube("day", "board", "symbol").agg(*(F.sum(c).alias(c) for c in ("deals", "volume", "turnover")))
