@@ -25,6 +25,8 @@ MODULES = [
         "tickloom.plans.candle_tables",
         "tickloom.plans.text",
         "tickloom.plans.logs",
+        "tickloom.streaming.alerts",
+        "tickloom.streaming.fills",
         "tickloom.streaming.jobs",
     )
 ]
@@ -32,6 +34,7 @@ MODULES = [
 # Result key of every job with reference SQL (the columns that identify a row).
 KEYS = {
     "aligned_close_pairs": ["symbol1", "symbol2", "moment"],
+    "asynchronous_pair_correlations": ["symbol1", "symbol2"],
     "best_lead_lag": ["symbol1", "symbol2", "width_s"],
     "candle_bar_checks": ["symbol", "moment", "check"],
     "candle_correlations_from_ticks": ["symbol1", "symbol2"],
@@ -45,6 +48,7 @@ KEYS = {
     "candles_from_loaded_trades": ["symbol", "moment"],
     "candles_midnight_grid": ["symbol", "moment"],
     "close_series": ["width_s", "symbol", "moment"],
+    "characteristic_words_per_file": ["file_name", "rank"],
     "daily_candles": ["day", "symbol"],
     "daily_pair_correlations": ["day", "symbol1", "symbol2"],
     "daily_price_report": ["day", "symbol"],
@@ -59,6 +63,7 @@ KEYS = {
     "lagged_correlations_for_prefix": ["symbol1", "symbol2", "width_s", "shift"],
     "lagged_correlations_from_candles": ["symbol1", "symbol2", "width_s", "shift"],
     "lagged_return_regression": ["symbol1", "symbol2"],
+    "last_price_spreads": ["day", "symbol", "other_symbol"],
     "late_deal_report": ["day", "symbol"],
     "load_candle_files": ["symbol", "moment"],
     "load_trade_lines": ["deal_id"],
@@ -70,8 +75,11 @@ KEYS = {
     "pair_shared_buckets": ["symbol1", "symbol2"],
     "reducer_sweep_summary": ["nodes", "reducers"],
     "repeated_deal_lines": ["deal_id"],
+    "rolling_pair_correlations": ["day", "symbol1", "symbol2"],
     "run_status": ["log_file"],
     "session_candles": ["symbol", "moment"],
+    "silent_instrument_alerts": ["symbol", "last_moment"],
+    "streaming_fill_matching": ["fill_id"],
     "symbol_code_anomalies": ["symbol"],
     "text_file_profile": ["file_name"],
     "top_pairs_per_width": ["width_s", "shift", "rank"],
@@ -79,6 +87,8 @@ KEYS = {
     "trade_counts_by_symbol_day": ["day", "symbol"],
     "trade_line_file_summary": ["src_file"],
     "trade_line_rejects": ["src_file", "line_no"],
+    "trading_bursts": ["symbol", "first_moment"],
+    "volume_subtotals": ["day", "board", "symbol"],
     "word_counts": ["word"],
     "word_length_histogram": ["word_len"],
     "word_length_histogram_utf16": ["word_len"],

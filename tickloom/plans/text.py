@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.text import word_count_of
@@ -64,6 +64,22 @@ def top_words_per_file(spark: SparkSession, base: str) -> DataFrame:
     return top_ties(per_file, ["file_name"]).select("file_name", "word", "n")
 
 
+def characteristic_words_per_file(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """For each file the ``k`` words that set it apart: frequent in it, found in few other files.
+
+    The score is a word's count in the file times the logarithm of how many times more files there are than files
+    with the word.  Ties go by word.
+    """
+    counts = _words(spark, base, keep=["file_name"]).groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n"))
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = counts.agg(F.count_distinct("file_name")).scalar()
+    scored = counts.join(files, "word").withColumn("score", F.col("n") * F.log(total / F.col("files"))).where(F.col("files") < total)
+    # Ranked by number before a filter on it, so that only each task's best words are shuffled.
+    best = Window.partitionBy("file_name").orderBy(F.round("score", 9).desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("file_name", "rank", "word", "n", "files", "score")
+
+
 def text_file_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per file: lines, blank lines, words, longest line in words, CR-terminated lines, last line number."""
     lines = read_corpus_lines(spark, base).select("file_name", "line_no", word_count_of("line").alias("_w"), "line")

@@ -42,6 +42,17 @@ CANDLE_BARS_SCHEMA = T.StructType(
     ]
 )
 
+BROKER_FILLS_SCHEMA = T.StructType(
+    [
+        T.StructField("fill_id", T.LongType()),
+        T.StructField("deal_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("moment", T.StringType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("volume", T.IntegerType()),
+    ]
+)
+
 CORPUS_LINES_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -62,6 +73,7 @@ SCHEMAS = {
     "ticks": TICKS_SCHEMA,
     "tick_lines": TICK_LINES_SCHEMA,
     "candle_bars": CANDLE_BARS_SCHEMA,
+    "broker_fills": BROKER_FILLS_SCHEMA,
     "corpus_lines": CORPUS_LINES_SCHEMA,
     "job_log_lines": JOB_LOG_LINES_SCHEMA,
 }

@@ -14,11 +14,12 @@ writes the same partitions again, which makes the sink exactly-once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickloom.session import cut_lineage
@@ -60,6 +61,23 @@ def disk_backed_state(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(STATE_STORE_CONF, before)
 
 
+def start_merging(
+    df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str, available_now: bool
+) -> StreamingQuery:
+    """Start a query whose micro-batches go to ``sink`` with their number; it drains what is there, or runs on."""
+    w = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    with disk_backed_state(df.sparkSession):
+        return w.start()
+
+
+def drain(query: StreamingQuery) -> None:
+    """Wait until a query has ended, and raise what ended it."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through the cluster's file system client."""
     jvm = spark.sparkContext._jvm
@@ -121,11 +139,11 @@ def store_new_rows(batch: DataFrame, store: str, key: str, day: str, batch_id: i
         )
         rows = rows.join(seen, key, "left_anti")
     rows = cut_lineage(rows.withColumn("batch", F.lit(batch_id).cast("long")))
-    _write_batch(rows, store, day)
+    write_batch(rows, store, day)
     return rows.drop("batch")
 
 
-def _write_batch(rows: DataFrame, store: str, day: str | None = None) -> None:
+def write_batch(rows: DataFrame, store: str, day: str | None = None) -> None:
     """Write one micro-batch's own partitions; a replay writes the same ones again."""
     if day is not None:
         rows = gathered_by(rows, day)
@@ -152,8 +170,8 @@ def store_first_rows(batch: DataFrame, root: str, key: str, order: list[str], da
     held = held.where(F.col(key).between(lowest, highest)).select(key, F.struct(*order).alias("_held"))
     rows = batch.join(held, key, "left").where(F.col("_held").isNull() | (F.struct(*order) < F.col("_held")))
     rows = cut_lineage(rows)
-    _write_batch(rows.where(F.col("_held").isNotNull()).select(key, "_held.*", "batch"), f"{root}/replaced")
-    _write_batch(rows.drop("_held"), f"{root}/rows", day)
+    write_batch(rows.where(F.col("_held").isNotNull()).select(key, "_held.*", "batch"), f"{root}/replaced")
+    write_batch(rows.drop("_held"), f"{root}/rows", day)
 
 
 def read_first_rows(

@@ -16,8 +16,6 @@ key) lives in the RocksDB state store and is checkpointed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,10 +31,12 @@ from tickloom.sources.tables import CORPUS_LINES_SCHEMA, JOB_LOG_LINES_SCHEMA, T
 from tickloom.sources.trade_lines import parse_trade_lines
 from tickloom.streaming.io import (
     disk_backed_state,
+    drain,
     key_bucket,
     path_exists,
     read_first_rows,
     read_stored,
+    start_merging,
     store_first_rows,
     store_new_rows,
     table_stream,
@@ -56,15 +56,6 @@ CORR_DDL = "symbol1 string, symbol2 string, width_s int, shift int, corr double,
 LOG_STATS_DDL = "log_file string, task_ms bigint, io_bytes bigint, wall_s double"
 
 
-def _start(
-    df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str, available_now: bool
-) -> StreamingQuery:
-    w = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    with disk_backed_state(df.sparkSession):
-        return w.start()
-
-
 def _append(df: DataFrame, out: str, available_now: bool) -> StreamingQuery:
     w = df.writeStream.outputMode("append").format("parquet").option("path", f"{out}/table")
     w = w.option("checkpointLocation", f"{out}/checkpoint")
@@ -121,7 +112,7 @@ def session_candles_stream(
         ).withColumn("day", F.substring("moment", 1, 8))
         upsert(rows, table, ["symbol", "moment"], "day")
 
-    return _start(deals_in, f"{out}/checkpoint", sink, "append", available_now)
+    return start_merging(deals_in, f"{out}/checkpoint", sink, "append", available_now)
 
 
 def daily_range_stream(
@@ -151,7 +142,7 @@ def daily_range_stream(
         stored = read_stored(spark, deals, schema, "day", days).join(touched, ["day", "symbol"], "left_semi")
         upsert(C.daily_range(stored, count_deals=True), table, ["day", "symbol"], "day")
 
-    return _start(deals_in, f"{out}/checkpoint", sink, "append", available_now)
+    return start_merging(deals_in, f"{out}/checkpoint", sink, "append", available_now)
 
 
 # -- raw line ingest ------------------------------------------------------------------------
@@ -190,7 +181,7 @@ def trade_ingest_stream(
         rows = first_line_per_deal(valid).select(*LOADED_COLUMNS, F.substring("moment", 1, 8).alias("trade_day"))
         store_first_rows(rows, trades, "deal_id", FIRST_LINE, "trade_day", batch_id)
 
-    return _start(lines, f"{out}/checkpoint", sink, "append", available_now)
+    return start_merging(lines, f"{out}/checkpoint", sink, "append", available_now)
 
 
 def ingested_trades(spark: SparkSession, out: str) -> DataFrame:
@@ -259,7 +250,7 @@ def lagged_correlations_stream(
         update_day_summaries(spark, closes_table, summary_table, first, signed)
         correlations_from_summaries(spark, summary_table).write.mode("overwrite").parquet(corr_table)
 
-    return _start(closes, f"{out}/checkpoint", sink, "update", available_now)
+    return start_merging(closes, f"{out}/checkpoint", sink, "update", available_now)
 
 
 # -- words and logs -------------------------------------------------------------------------
@@ -281,7 +272,7 @@ def word_counts_stream(
     def sink(batch: DataFrame, _: int) -> None:
         upsert(batch.withColumn("bucket", key_bucket(["word"], WORD_BUCKETS)), table, ["word"], "bucket")
 
-    return _start(counts, f"{out}/checkpoint", sink, "update", available_now)
+    return start_merging(counts, f"{out}/checkpoint", sink, "update", available_now)
 
 
 def current_top_words(spark: SparkSession, table: str) -> DataFrame:
@@ -311,7 +302,7 @@ def job_log_stats_stream(
     def sink(batch: DataFrame, _: int) -> None:
         upsert(batch.withColumn("bucket", key_bucket(["log_file"], 16)), table, ["log_file"], "bucket")
 
-    return _start(stats, f"{out}/checkpoint", sink, "update", available_now)
+    return start_merging(stats, f"{out}/checkpoint", sink, "update", available_now)
 
 
 # -- event-time candles with a watermark ----------------------------------------------------
@@ -362,12 +353,6 @@ def watermarked_candles_stream(
 # -- registered jobs: drain the stored table as a stream and return the result ----------------
 
 
-def _drain(query: StreamingQuery) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """Read a sink table with an explicit schema (partition values such as days stay text)."""
     if not path_exists(spark, table):
@@ -379,56 +364,56 @@ def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:
 def streaming_session_candles(spark: SparkSession, base: str) -> DataFrame:
     """Stream the trade table through :func:`session_candles_stream` and return the finished candle table."""
     out = run_folder(spark, "streaming_session_candles")
-    _drain(session_candles_stream(spark, base, out, "ticks.parquet"))
+    drain(session_candles_stream(spark, base, out, "ticks.parquet"))
     return _read(spark, f"{out}/table", CANDLES_DDL)
 
 
 def streaming_daily_range(spark: SparkSession, base: str) -> DataFrame:
     """Stream the trade table through :func:`daily_range_stream` and return the daily ranges."""
     out = run_folder(spark, "streaming_daily_range")
-    _drain(daily_range_stream(spark, base, out, "ticks.parquet"))
+    drain(daily_range_stream(spark, base, out, "ticks.parquet"))
     return _read(spark, f"{out}/table", RANGE_DDL)
 
 
 def streaming_trade_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stream the raw export lines through :func:`trade_ingest_stream` and return the typed trade table."""
     out = run_folder(spark, "streaming_trade_ingest")
-    _drain(trade_ingest_stream(spark, base, out, "tick_lines.parquet"))
+    drain(trade_ingest_stream(spark, base, out, "tick_lines.parquet"))
     return ingested_trades(spark, out)
 
 
 def streaming_trade_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Stream the raw export lines through :func:`reject_stream` and return the rejected lines."""
     out = run_folder(spark, "streaming_trade_quarantine")
-    _drain(reject_stream(spark, base, out, "tick_lines.parquet"))
+    drain(reject_stream(spark, base, out, "tick_lines.parquet"))
     return _read(spark, f"{out}/table", REJECTS_DDL)
 
 
 def streaming_lagged_correlations(spark: SparkSession, base: str) -> DataFrame:
     """Stream the trade table through :func:`lagged_correlations_stream` (1 and 5 minutes, shifts -2..2)."""
     out = run_folder(spark, "streaming_lagged_correlations")
-    _drain(lagged_correlations_stream(spark, base, out, "ticks.parquet"))
+    drain(lagged_correlations_stream(spark, base, out, "ticks.parquet"))
     return _read(spark, f"{out}/correlations", CORR_DDL)
 
 
 def streaming_word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stream the text lines through :func:`word_counts_stream` and return counts with the top words marked."""
     out = run_folder(spark, "streaming_word_counts")
-    _drain(word_counts_stream(spark, base, out, "corpus_lines.parquet"))
+    drain(word_counts_stream(spark, base, out, "corpus_lines.parquet"))
     return current_top_words(spark, f"{out}/table")
 
 
 def streaming_job_log_stats(spark: SparkSession, base: str) -> DataFrame:
     """Stream the job-log lines through :func:`job_log_stats_stream` and return the per-run figures."""
     out = run_folder(spark, "streaming_job_log_stats")
-    _drain(job_log_stats_stream(spark, base, out, "job_log_lines.parquet"))
+    drain(job_log_stats_stream(spark, base, out, "job_log_lines.parquet"))
     return _read(spark, f"{out}/table", LOG_STATS_DDL)
 
 
 def watermarked_candle_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stream the trade table through :func:`watermarked_candles_stream` and return the emitted candles."""
     out = run_folder(spark, "watermarked_candle_stream")
-    _drain(watermarked_candles_stream(spark, base, out, "ticks.parquet"))
+    drain(watermarked_candles_stream(spark, base, out, "ticks.parquet"))
     return spark.read.parquet(f"{out}/table")
 
 
