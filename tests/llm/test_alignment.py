@@ -67,7 +67,7 @@ def odd_texts(count):
 def test_words_give_what_whole_texts_give(libraries):
     words = alignment.AlignedWords(f"{TOKENIZERS}/byte_bpe_50k.json", f"{TOKENIZERS}/piece_bpe_32k.model")
     for text in odd_texts(4000):
-        numbers = [words[word] for word in alignment.words_of(text)]
+        numbers = words.numbers(text)
         a, b = tokens(text, libraries)
         cuts = sorted({x[2] for x in a} & {y[2] for y in b})
         assert sum(words.sizes[4 * n] for n in numbers) == len(a), text

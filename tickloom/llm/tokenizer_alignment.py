@@ -40,8 +40,6 @@ from tickloom.llm.common import read_documents, stored
 from tickloom.llm.token_ids import LETTERS, TextIds, encode_whole, texts_to_encode, tokenizer_path
 
 SPACE = "▁"
-#: White space other than single spaces and line feeds between words.
-ODD = re.compile(r"\s\s|^\s|\s\Z|[^\S \n]")
 #: Before a space between two characters that are not white space.
 BETWEEN_WORDS = re.compile(r"(?<=\S)(?= \S)")
 #: Words remembered by one worker; beyond, it starts anew.
@@ -59,36 +57,36 @@ SIZES = ("n_a", "n_b", "n_groups", "n_links")
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-def align(a: list[int], b: list[int], bytes_a: list[bytes], bytes_b: list[bytes]) -> tuple[list[str], list[tuple[int, int]]]:
-    """The groups of two lists of ids for the same bytes, as text, and the linked ids."""
+def align(a: list[int], b: list[int], size_a: list[int], size_b: list[int]) -> tuple[list[str], list[int]]:
+    """The groups of two lists of ids for the same bytes, as text, and the linked ids as numbers of pairs."""
     groups, links = [], []
     i = j = from_i = from_j = 0
-    end_a, end_b = len(bytes_a[a[0]]), len(bytes_b[b[0]])
+    end_a, end_b = size_a[a[0]], size_b[b[0]]
     while True:
-        links.append((a[i], b[j]))
-        together = end_a == end_b
-        if together:
-            groups.append(",".join(map(str, a[from_i : i + 1])) + "|" + ",".join(map(str, b[from_j : j + 1])))
-            from_i, from_j = i + 1, j + 1
-            if from_i == len(a):
-                return groups, links
-        first = end_a < end_b
-        if together or first:
+        links.append(a[i] << 15 | b[j])
+        if end_a < end_b:
             i += 1
-            end_a += len(bytes_a[a[i]])
-        if together or not first:
+            end_a += size_a[a[i]]
+        elif end_b < end_a:
             j += 1
-            end_b += len(bytes_b[b[j]])
+            end_b += size_b[b[j]]
+        else:
+            i, j = i + 1, j + 1
+            groups.append(",".join(map(str, a[from_i:i])) + "|" + ",".join(map(str, b[from_j:j])))
+            if i == len(a):
+                return groups, links
+            from_i, from_j = i, j
+            end_a += size_a[a[i]]
+            end_b += size_b[b[j]]
 
 
-class AlignedWords(dict):
-    """Numbers of words, which are aligned when first asked for.
+class AlignedWords:
+    """Numbers of the words aligned so far.
 
     A word stands for itself with a space before it, unless it begins with the white space before it.
     """
 
     def __init__(self, path_a: str, path_b: str):
-        super().__init__()
         self.a = TextIds(path_a)
         # Special tokens' strings are ordinary text.
         self.a.tokenizer.encode_special_tokens = True
@@ -98,43 +96,49 @@ class AlignedWords(dict):
         self.bytes_a = [bytes(letters.get(c, 0) for c in token) for _, token in vocabulary]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
         self.bytes_b = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
+        self.size_a, self.size_b = list(map(len, self.bytes_a)), list(map(len, self.bytes_b))
         self.forget()
 
     def forget(self) -> None:
         """Start anew; numbers given before are no longer valid."""
-        self.clear()
+        self.known: dict[str, int] = {}
         self.groups: list[str] = []
         #: Ids of A, ids of B, groups and links of each word; without links the word is not given back.
         self.sizes = array("I")
         self.links = array("I")
 
-    def ids(self, word: str) -> tuple[str, bytes, list[int]]:
-        """The word with what stands before it, and its ids."""
+    def ids_of_a(self, word: str) -> tuple[bytes, bytes]:
+        """A word with what stands before it, in UTF-8, and A's ids of both."""
         if word[0] == " ":
-            return word, encode_whole(self.a.tokenizer, word), self.b.encode(word[1:])
+            return word.encode(), encode_whole(self.a.tokenizer, word)
         if word[0] == "\n":
-            # The model puts a space before the line feed.
-            return word, self.a.line_feed + self.a.first.find(word[1:]), self.b.encode(word)[1:]
-        return " " + word, self.a.later.find(word), self.b.encode(word)
-
-    def __missing__(self, word: str) -> int:
-        text, a, b = self.ids(word)
-        a = np.frombuffer(a, "<u4").tolist()
-        found: tuple = [], []
-        if b"".join(map(self.bytes_a.__getitem__, a)) == text.encode() == b"".join(map(self.bytes_b.__getitem__, b)):
-            found = align(a, b, self.bytes_a, self.bytes_b)
-        self.sizes.extend((len(a), len(b), len(found[0]), len(found[1])))
-        self.links.extend(x << 15 | y for x, y in found[1])
-        self.groups.append(";".join(found[0]))
-        number = self[word] = len(self.groups) - 1
-        return number
+            return word.encode(), self.a.line_feed + self.a.first.find(word[1:])
+        return b" " + word.encode(), self.a.later.find(word)
+
+    def numbers(self, text: str) -> list[int]:
+        """The numbers of a text's words, in order; new words are aligned."""
+        words = words_of(text)
+        new = list(set(words).difference(self.known))
+        # The model puts a space before each word itself, also before a line feed.
+        for word, b in zip(new, self.b.encode([word.removeprefix(" ") for word in new], num_threads=1), strict=True):
+            marked, ids = self.ids_of_a(word)
+            a, b = memoryview(ids).cast("I").tolist(), b[1:] if word[0] == "\n" else b
+            groups, links = [], []
+            if b"".join([self.bytes_a[i] for i in a]) == marked == b"".join([self.bytes_b[i] for i in b]):
+                groups, links = align(a, b, self.size_a, self.size_b)
+            self.sizes.extend((len(a), len(b), len(groups), len(links)))
+            self.links.extend(links)
+            self.known[word] = len(self.groups)
+            self.groups.append(";".join(groups))
+        return list(map(self.known.__getitem__, words))
 
 
 def words_of(text: str) -> list[str]:
     """A text as words that both tokenizers encode apart from each other."""
     if not text:
         return []
-    if ODD.search(text):
+    if text.replace("\n", " ").split(" ") != text.split():
+        # White space other than single spaces and line feeds between words.
         return BETWEEN_WORDS.split(" " + text)
     return text.replace("\n", " \n").split(" ")
 
@@ -281,7 +285,7 @@ def tokenizer_agreement(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         held: tuple = [], array("I"), [], []
         for doc_id, text in chain.from_iterable(zip(*(b.column(c).to_pylist() for c in ("doc_id", "text")), strict=True) for b in batches):
             doc_ids, numbers, ends, digests = held
-            own = list(map(words.__getitem__, words_of(text)))
+            own = words.numbers(text)
             numbers.extend(own)
             digests.append(sha256(";".join(map(words.groups.__getitem__, own)).encode()).hexdigest())
             doc_ids.append(doc_id)
@@ -289,11 +293,11 @@ def tokenizer_agreement(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
             if len(ends) == BLOCK_DOCUMENTS or len(numbers) >= BLOCK_WORDS:
                 yield block_rows(block, words, *held)
                 block, held = block + 1, ([], array("I"), [], [])
-                if len(words) > REMEMBERED:
+                if len(words.known) > REMEMBERED:
                     words.forget()
         if held[0]:
             yield block_rows(block, words, *held)
-        if len(words) > REMEMBERED:
+        if len(words.known) > REMEMBERED:
             words.forget()
 
     blocks = stored(texts_to_encode(docs).mapInArrow(index, BLOCKS), "aligned-blocks")
