@@ -18,6 +18,14 @@ def test_ids_equal_the_library(name):
     assert [ids.encode(t) for t in TEXTS] == [token_ids.encode_whole(ids.tokenizer, t) for t in TEXTS]
 
 
+def test_ids_of_words_that_end_in_marks_equal_the_library():
+    rng = random.Random(8)
+    parts = ["İ", "I", "ı", "é", "e\u0301", "\u0307", "Ş", "ß", "a", "TARİHİ", ",", ".", "!", "'", " ", "-"]
+    ids = token_ids.TextIds(token_ids.tokenizer_path("word_bpe_49k.json"))
+    for text in ["TARİHİ, yeni", *("".join(rng.choices(parts, k=rng.randrange(1, 9))) for _ in range(5000))]:
+        assert ids.encode(text) == token_ids.encode_whole(ids.tokenizer, text), text
+
+
 def test_pieces_equal_the_library_and_decode():
     pieces = sentence_pieces.PieceModel(token_ids.tokenizer_path("piece_bpe_32k.model"))
     ids = pieces.encode(TEXTS)

@@ -49,6 +49,24 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACES), "")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def in_blocks(items: Column) -> Column:
+    """An array cut into about as many blocks as each has items.
+
+    Folding items into a growing array copies it at every step; with blocks the copies stay short.
+    """
+
+    def cut(items: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(items))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(items), size), lambda start: F.slice(items, start, size))
+
+    return once(items, lambda items: F.when(F.size(items) > 0, cut(items)).otherwise(F.array(items)))
+
+
 def pattern_spans(
     text: Column, kind: str, pattern: str, valid: Callable[[Column], Column] | None = None, sign: str = ""
 ) -> Column:
@@ -73,7 +91,14 @@ def pattern_spans(
         return F.struct(end.alias("at"), found.otherwise(acc["found"]).cast(SPANS).alias("found"))
 
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("found"))
-    some = F.aggregate(steps, nothing, add, lambda acc: acc["found"])
+
+    def placed(parts: Column) -> Column:
+        """Spans of all blocks, moved by the lengths of the blocks before their own."""
+        before = lambda i: F.aggregate(F.slice(parts, F.lit(1), i), F.lit(0), lambda total, part: total + part["at"])
+        moved = lambda by: lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["kind"].alias("kind"))
+        return F.flatten(F.transform(parts, lambda part, i: once(before(i), lambda by: F.transform(part["found"], moved(by)))))
+
+    some = once(F.transform(in_blocks(steps), lambda block: F.aggregate(block, nothing, add)), placed)
     return F.when(F.contains(text, F.lit(sign)) & F.regexp_like(text, F.lit(pattern)), some).otherwise(F.array().cast(SPANS))
 
 

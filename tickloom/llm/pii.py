@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from tickloom.llm.common import (
     SPANS,
     count_kind,
+    in_blocks,
+    once,
     pattern_spans,
     read_documents,
     span_text,
@@ -225,16 +227,31 @@ def find_spans(docs: DataFrame, columns: list[str]) -> DataFrame:
 def without_spans(text: Column, spans: Column) -> Column:
     """The text with every span replaced by its kind in brackets, removed terms by nothing."""
 
-    def add(acc: Column, span: Column) -> Column:
-        label = F.when(span["kind"] == "removed", "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        gap = F.substring(text, acc["at"] + 1, span["start"] - acc["at"])
-        apart = span["start"] >= acc["at"]
-        parts = F.when(apart, F.concat(acc["parts"], F.array(gap, label))).otherwise(acc["parts"])
-        return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), parts.alias("parts"))
+    def replaced_in(block: Column, first: Column) -> Column:
+        """What the part of the text from ``first`` to the end of the block's spans becomes."""
+        # Places are looked up in this part alone, as finding one takes time in proportion to the text before it.
+        part = F.substring(text, first + 1, F.array_max(block["end"]) - first)
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(F.sort_array(spans), start, add, rest)).otherwise(text)
+        def add(part: Column):
+            def step(acc: Column, span: Column) -> Column:
+                label = F.when(span["kind"] == "removed", "").otherwise(F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
+                gap = F.substring(part, acc["at"] - first + 1, span["start"] - acc["at"])
+                apart = span["start"] >= acc["at"]
+                parts = F.when(apart, F.concat(acc["parts"], F.array(gap, label))).otherwise(acc["parts"])
+                return F.struct(F.greatest(acc["at"], span["end"]).alias("at"), parts.alias("parts"))
+
+            return step
+
+        start = F.struct(first.alias("at"), F.array().cast("array<string>").alias("parts"))
+        return once(part, lambda part: F.aggregate(block, start, add(part), lambda acc: F.array_join(acc["parts"], "")))
+
+    def replaced(blocks: Column) -> Column:
+        ends = lambda blocks: F.transform(blocks, lambda block: F.array_max(block["end"]))
+        last = lambda i: F.coalesce(F.array_max(ends(F.slice(blocks, F.lit(1), i))), F.lit(0))
+        parts = F.transform(blocks, lambda block, i: once(last(i), lambda first: replaced_in(block, first)))
+        return F.concat(F.array_join(parts, ""), F.substring(text, last(F.size(blocks)) + 1, F.length(text)))
+
+    return F.when(F.size(spans) > 0, once(in_blocks(F.sort_array(spans)), replaced)).otherwise(text)
 
 
 def sanitise(docs: DataFrame) -> DataFrame:

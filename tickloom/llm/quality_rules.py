@@ -2,9 +2,9 @@
 
 Fixed rules reject very short and very repetitive texts.  The others compare a
 document with its own language and source: mergeable quantile sketches of each
-measure are built per (language, source), merged into one per language where a
-source has few documents, and a document far beyond a high quantile of its
-group is rejected.  A joined filter applies the thresholds.
+measure are built per (language, source) and merged into one per language.  A
+group's limit lies between the two, the nearer to its own the more documents it
+has, and a document beyond it is rejected.  A joined filter applies the thresholds.
 
 Words are separated by ASCII white space.  A null or empty text has no words
 and is rejected; null languages and sources form groups of their own.
@@ -40,8 +40,8 @@ MEASURES = {
 }
 #: So few symbols, lines or words are no pattern, whatever their share.
 FEW = 5
-#: Groups with fewer documents use the sketches of their language: ten documents must lie beyond the outermost quantile.
-MIN_GROUP = 1000
+#: A group of so many documents has a limit halfway between its own and its language's.
+HALFWAY = 5000
 
 
 def count_words_and_repeats(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -109,7 +109,7 @@ def count_words_and_repeats(docs: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def adaptive_limits(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame:
+def adaptive_limits(counted: DataFrame, halfway: int = HALFWAY) -> DataFrame:
     """``lang, source`` and the upper limit of every measure, from quantile sketches over rows that pass the fixed rules.
 
     ``counted`` has ``lang``, ``source`` and the measures. The result has one row per group.
@@ -121,12 +121,18 @@ def adaptive_limits(counted: DataFrame, min_group: int = MIN_GROUP) -> DataFrame
     )
     by_lang = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in MEASURES))
 
+    own = F.col("n") / (F.col("n") + halfway)
+
     def limit(m: str):
-        sketch = F.when(F.col("n") >= min_group, F.col(m)).otherwise(F.col(f"lang_{m}"))
         _, _, high, spreads = MEASURES[m]
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(high))
-        return (middle + spreads * (upper - middle)).alias(f"max_{m}")
+
+        def of(sketch: str):
+            middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, high))
+            return middle + spreads * (upper - middle)
+
+        # A group without any value of a measure has no limit of its own.  Equal limits must stay exactly as they are.
+        common = of(f"lang_{m}")
+        return (common + F.coalesce(own * (of(m) - common), F.lit(0.0))).alias(f"max_{m}")
 
     joined = sketches.alias("s").join(by_lang.alias("l"), F.col("s.lang").eqNullSafe(F.col("l.lang")))
     return joined.select("s.lang", "s.source", *(limit(m) for m in MEASURES))

@@ -67,8 +67,8 @@ class PieceIds(dict):
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise Inseparable(piece)
         word = piece.rstrip(AFTER_WORD)
-        if word and len(word) < len(piece) and word[-1].isalpha():
-            # Marks after a letter are split from it.
+        if word and len(word) < len(piece) and word[-1].isalpha() and word[-1] != "İ":
+            # Marks after a letter are split from it, but for the dotted capital I: in lower case it ends in a mark itself.
             return self[word] + self.marks(piece[len(word) :])
         if word.isalpha() and (word.isascii() or self._plain(word)):
             letters = word.lower() if self.lower else word
