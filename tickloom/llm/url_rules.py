@@ -69,18 +69,18 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(tokens, lambda t: ~F.endswith(t, F.lit(":"))))
 
 
-def _with_telling_tokens(labelled: DataFrame) -> DataFrame:
-    """``tokens, bad`` of every page, without tokens of too few bad pages to be in a rule."""
-    pages = stored(labelled.select(F.monotonically_increasing_id().alias("page"), "tokens", "bad"), "labelled-urls")
+def _telling_tokens(pages: DataFrame) -> DataFrame:
+    """``token, leader`` for tokens of enough bad pages to be in a rule, from ``page, tokens, bad``.
+
+    Tokens that all occur on the same pages have the first of them as leader.  Mining sees only leaders: each set of
+    tokens that always come together would otherwise be mined in every combination.
+    """
     token = F.explode("tokens").alias("token")
-    telling = stored(
-        pages.where("bad").select(token).groupBy("token").count().where(F.col("count") >= MIN_PAGES).select("token"),
-        "url-tokens",
-    )
-    left = pages.select("page", token).join(telling, "token").groupBy("page").agg(F.collect_list("token").alias("tokens"))
-    return pages.select("page", "bad").join(left, "page", "left").select(
-        F.coalesce("tokens", F.array().cast("array<string>")).alias("tokens"), "bad"
-    )
+    telling = pages.where("bad").select(token).groupBy("token").count().where(F.col("count") >= MIN_PAGES).select("token")
+    found = pages.select("page", token).join(telling, "token").groupBy("token")
+    places = found.agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(page))").alias("places"))
+    leaders = places.groupBy("n", "places").agg(F.min("token").alias("leader"))
+    return stored(places.join(leaders, ["n", "places"]).select("token", "leader"), "url-tokens")
 
 
 def _without_covered(rules: DataFrame) -> DataFrame:
@@ -95,14 +95,23 @@ def _without_covered(rules: DataFrame) -> DataFrame:
 
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """Blocking rules from ``tokens`` and ``bad`` (boolean): ``mined, tokens, confidence``."""
-    items = F.when(F.col("bad"), F.concat("tokens", F.array(F.lit(BAD)))).otherwise(F.col("tokens"))
-    pages = stored(_with_telling_tokens(labelled).select(items.alias("items")), "url-items")
+    pages = stored(labelled.select(F.monotonically_increasing_id().alias("page"), "tokens", "bad"), "labelled-urls")
+    telling = _telling_tokens(pages)
+    leaders = pages.select("page", F.explode("tokens").alias("leader")).join(telling.select("leader").distinct(), "leader")
+    leaders = leaders.groupBy("page").agg(F.collect_list("leader").alias("leaders"))
+    mark = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
+    items = F.concat(F.coalesce("leaders", F.array().cast("array<string>")), mark)
+    pages = stored(pages.select("page", "bad").join(leaders, "page", "left").select(items.alias("items")), "url-items")
     # Half a page less, as the share is multiplied by the number of pages again and rounded up.
     support = min(1.0, (MIN_PAGES - 0.5) / max(1, pages.count()))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(pages)
     rules = (
         model.associationRules.where(F.array_contains("consequent", BAD) & (F.col("lift") > 1))
         .select(F.sort_array("antecedent").alias("tokens"), "confidence")
+        .withColumn("leader", F.when(F.size("tokens") == 1, F.col("tokens")[0]))
+        .join(telling, "leader", "left")
+        # What one token tells, the tokens that it leads tell as well.
+        .select(F.when(F.col("token").isNotNull(), F.array("token")).otherwise(F.col("tokens")).alias("tokens"), "confidence")
         .select(F.array_join("tokens", " ").alias("mined"), "tokens", "confidence")
     )
     return _without_covered(stored(rules, "url-rule-candidates"))
