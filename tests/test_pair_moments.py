@@ -9,9 +9,9 @@ import pytest
 from tests.helpers import assert_frames_match
 from tickloom.functions.moments import DAY_MS
 from tickloom.operators.correlation import return_moments
-from tickloom.operators.pair_moments import PAIR_KEYS, pair_moments
-from tickloom.operators.pairs import align_pairs_lagged
-from tickloom.operators.returns import pair_returns
+from tickloom.operators.pair_moments import PAIR_KEYS, pair_moments, pair_steps
+from tickloom.operators.pairs import align_pairs, align_pairs_lagged
+from tickloom.operators.returns import pair_returns, previous_row
 
 SHIFTS = [-2, -1, 0, 1, 2]
 COLUMNS = "width_ms long, symbol string, bucket_ms long, close double"
@@ -58,3 +58,16 @@ def test_no_closes_and_no_partner(spark):
     assert pair_moments(spark.createDataFrame([], COLUMNS), SHIFTS).count() == 0
     alone = spark.createDataFrame([(60_000, "A", 0, 1.0), (60_000, None, 0, 1.0), (60_000, "A", 60_000, 2.0)], COLUMNS)
     assert pair_moments(alone, SHIFTS).count() == 0
+
+
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_steps_equal_those_of_the_pair_series(spark, blocks):
+    closes = closes_over_midnights(spark).where("width_ms = 60000").withColumnRenamed("bucket_ms", "t")
+    keys = ["symbol1", "symbol2"]
+    series = previous_row(align_pairs(closes, t="t"), keys, "t", ["close1", "close2"]).where("prev_t is not null")
+    names = {"prev_t": "before_t", "prev_close1": "before1", "prev_close2": "before2"}
+    found = pair_steps(closes, blocks=blocks).toPandas()
+    expected = series.withColumnsRenamed(names).select(*found.columns).toPandas()
+    assert len(expected) > 300 and (expected.t // DAY_MS != expected.before_t // DAY_MS).any()
+    assert_frames_match(found, expected, [*keys, "t"], tol=0)
+    assert pair_steps(closes.limit(0)).count() == 0

@@ -58,7 +58,9 @@ def test_no_row_python_and_no_cartesian_product(spark, base, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     if name != "approx_top_words":
         assert "MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan
-    assert plan.count("FlatMapGroupsInArrow") == (1 if name in PAIR_MOMENT_JOBS else 0)
+    # The return series takes steps within days and steps between them from two passes over the cells.
+    cells = 2 if name == "pair_return_series" else int(name in PAIR_MOMENT_JOBS)
+    assert plan.count("FlatMapGroupsInArrow") == cells
 
 
 def test_candles_shuffle_once_and_aggregate_partially(spark, base):
@@ -74,9 +76,11 @@ def test_day_range_reaches_the_scan(spark, base):
     assert "LessThan(moment,20250311:)" in plan
 
 
-def test_top_ties_limit_before_the_single_partition_shuffle(spark, base):
+def test_tied_top_words_stay_spread_over_tasks(spark, base):
     plan = plan_of(text.top_words_of(spark.read.parquet(f"{base}/corpus_lines.parquet")))
-    assert plan.count("WindowGroupLimit") >= 2
+    assert "Window" not in plan and "BroadcastHashJoin" in plan
+    # Only the largest count of each task meets in one.
+    assert plan.count("Exchange SinglePartition") == plan.count("partial_max") == 1
 
 
 def test_lag_grid_is_one_plan(spark, base):

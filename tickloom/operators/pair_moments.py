@@ -7,7 +7,8 @@ blocks.  Each close is copied to the cells that need it, once per block.  A
 cell pairs its symbols at all shifts, takes returns between consecutive shared
 moments, and returns one row per pair: counts, means and squared deviations,
 with the first and last closes.  The step from one day to the next is added
-from those few rows.
+from those few rows.  Where the returns themselves are wanted, a cell gives them out
+in batches, and they are not shuffled either.
 
 A cell holds the closes of two blocks for one day as a matrix of symbols by
 moments; more blocks make it smaller and the number of copies larger.  Where
@@ -16,6 +17,8 @@ the number of instruments grows with the data, :func:`blocks_for` sets it.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,11 +33,17 @@ BLOCKS = 4
 BLOCK_SYMBOLS = 64
 PAIR_KEYS = ["width_ms", "shift", "symbol1", "symbol2"]
 #: Pairs times moments that a cell compares at once; it bounds memory, not results.
-COMPARED = 4_000_000
+COMPARED = 1_000_000
+#: Rows that a cell hands over at once.
+BATCH = 50_000
 STATS = ("n", "mean1", "mean2", "m2_1", "m2_2", "c12", "first1", "first2", "last1", "last2")
-DAILY = "width_ms long, shift int, symbol1 string, symbol2 string, day long, n long, " + ", ".join(
-    f"{name} double" for name in STATS[1:]
-)
+#: What every row of a cell starts with.
+CELL_KEYS = "width_ms long, shift int, symbol1 string, symbol2 string, day long"
+DAILY = f"{CELL_KEYS}, n long, " + ", ".join(f"{name} double" for name in STATS[1:])
+#: A shared moment with its closes, and the one before it on the same day.
+STEPS = ("t", "before_t", "close1", "close2", "before1", "before2")
+#: The first and the last shared moment of a day.
+ENDS = ("t", "last_t", "close1", "close2", "last1", "last2")
 
 
 def blocks_for(rows: DataFrame) -> int:
@@ -43,17 +52,21 @@ def blocks_for(rows: DataFrame) -> int:
     return max(BLOCKS, -(-symbols // BLOCK_SYMBOLS))
 
 
-def daily_pair_moments(closes: DataFrame, shifts: list[int], t: str = "bucket_ms", blocks: int = BLOCKS) -> DataFrame:
-    """One row of ``DAILY`` per (width, shift, pair, day of ``symbol1``'s moment) with a shared moment.
+def _from_cells(
+    closes: DataFrame, shifts: list[int], t: str, blocks: int, found_in: Callable[..., list[np.ndarray]], columns: str
+) -> DataFrame:
+    """``CELL_KEYS`` and ``columns`` (all long or double) of what ``found_in`` makes of the shared moments of pairs.
 
-    ``closes`` has one row per (``width_ms``, ``symbol``, ``t``).  Shift ``k`` pairs ``symbol1`` at ``t`` with
-    ``symbol2`` at ``t - k*width``.  ``m2_1``, ``m2_2`` and ``c12`` sum products of deviations from the means.
+    ``found_in(closes, at, first)`` gets the closes of both legs by moment, pair after pair, the moments, and where
+    each pair starts.  It returns the positions that its rows stand for, followed by its columns.
     """
     shifts = sorted({int(k) for k in shifts})
+    types = [(name, pa.int64() if kind == "long" else pa.float64()) for name, kind in (c.split() for c in columns.split(", "))]
 
     # Nested, so that it is sent to executors whole and they need no copy of this package.
-    def cell(key: tuple, rows: pa.Table) -> pa.Table:
+    def cell(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         width, day, low, high = (part.as_py() for part in key)
+        rows = pa.Table.from_batches(batches)
         names = pa.array(sorted(rows["symbol"].unique().to_pylist()), rows["symbol"].type)
         symbol = pc.index_in(rows["symbol"], names).to_numpy()
         moments, at = np.unique(rows["t"].to_numpy(), return_inverse=True)
@@ -67,7 +80,6 @@ def daily_pair_moments(closes: DataFrame, shifts: list[int], t: str = "bucket_ms
         if low != high:
             one, two = one[block[one] != block[two]], two[block[one] != block[two]]
 
-        found = []
         for shift in shifts:
             wanted = moments - shift * width
             other = np.minimum(np.searchsorted(moments, wanted), len(moments) - 1)
@@ -78,44 +90,22 @@ def daily_pair_moments(closes: DataFrame, shifts: list[int], t: str = "bucket_ms
             for i in range(0, len(one), chunk):
                 a, b = one[i : i + chunk], two[i : i + chunk]
                 pair, moment = np.nonzero(left[a] & right[b])
-                if len(pair):
-                    c = np.stack([close[a[pair], own[moment]], close[b[pair], other[moment]]])
-                    first = np.flatnonzero(np.diff(pair, prepend=-1))
-                    found.append((shift, a[pair[first]], b[pair[first]], *moments_of(c, first)))
-        sizes = [len(part[1]) for part in found]
-        columns = [np.concatenate(part) if part else np.array([]) for part in list(zip(*found))[1:]] or [[]] * 12
-        ones = np.ones(sum(sizes), np.int64)
-        return pa.table(
-            {
-                "width_ms": pa.array(width * ones, pa.int64()),
-                "shift": pa.array(np.repeat([part[0] for part in found], sizes), pa.int32()),
-                "symbol1": names.take(pa.array(columns[0], pa.int64())),
-                "symbol2": names.take(pa.array(columns[1], pa.int64())),
-                "day": pa.array(day * ones, pa.int64()),
-                "n": pa.array(columns[2], pa.int64()),
-                **{name: pa.array(c, pa.float64()) for name, c in zip(STATS[1:], columns[3:], strict=True)},
-            }
-        )
-
-    def moments_of(c: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-        """``STATS`` of each run of closes ``c`` (two legs) that starts at ``first``."""
-        runs, last = len(first), np.append(first[1:], c.shape[1]) - 1
-        run = np.repeat(np.arange(runs), last - first + 1)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            r = np.diff(c) / c[:, :-1]
-        # A step from a zero close is infinite or undefined and counts for neither leg.
-        good = (run[1:] == run[:-1]) & np.isfinite(r).all(axis=0)
-        r, run = r[:, good], run[1:][good]
-        n = np.bincount(run, minlength=runs)
-        total = lambda values: np.bincount(run, values, runs)
-        # Deviations from a run's first return are exactly 0 for constant returns, and so is their variance.
-        base = np.zeros((2, runs))
-        base[:, run[::-1]] = r[:, ::-1]
-        r = r - base[:, run]
-        mean = np.stack([total(leg) for leg in r]) / np.maximum(n, 1)
-        r = r - mean[:, run]
-        squares = [total(r[0] * r[0]), total(r[1] * r[1]), total(r[0] * r[1])]
-        return [n, *(base + mean), *squares, *c[:, first], *c[:, last]]
+                if not len(pair):
+                    continue
+                c = np.stack([close[a[pair], own[moment]], close[b[pair], other[moment]]])
+                place, *found = found_in(c, moments[own[moment]], np.flatnonzero(np.diff(pair, prepend=-1)))
+                ones = np.ones(len(place), np.int64)
+                made = pa.RecordBatch.from_pydict(
+                    {
+                        "width_ms": pa.array(width * ones),
+                        "shift": pa.array(shift * ones, pa.int32()),
+                        "symbol1": names.take(pa.array(a[pair[place]])),
+                        "symbol2": names.take(pa.array(b[pair[place]])),
+                        "day": pa.array(day * ones),
+                        **{name: pa.array(values, kind) for (name, kind), values in zip(types, found, strict=True)},
+                    }
+                )
+                yield from (made.slice(k, BATCH) for k in range(0, made.num_rows, BATCH))
 
     reach = F.col("width_ms") * max(abs(k) for k in shifts)
     day_of = lambda moment: F.floor(moment / F.lit(DAY_MS)).cast("long")
@@ -136,7 +126,65 @@ def daily_pair_moments(closes: DataFrame, shifts: list[int], t: str = "bucket_ms
     )
     # A fixed number of partitions: the rows are few for the work they cause, so merging by size would idle cores.
     partitions = int(closes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return copies.repartition(partitions, *cells).groupBy(*cells).applyInArrow(cell, DAILY)
+    return copies.repartition(partitions, *cells).groupBy(*cells).applyInArrow(cell, f"{CELL_KEYS}, {columns}")
+
+
+def daily_pair_moments(closes: DataFrame, shifts: list[int], t: str = "bucket_ms", blocks: int = BLOCKS) -> DataFrame:
+    """One row of ``DAILY`` per (width, shift, pair, day of ``symbol1``'s moment) with a shared moment.
+
+    ``closes`` has one row per (``width_ms``, ``symbol``, ``t``).  Shift ``k`` pairs ``symbol1`` at ``t`` with
+    ``symbol2`` at ``t - k*width``.  ``m2_1``, ``m2_2`` and ``c12`` sum products of deviations from the means.
+    """
+
+    def moments_of(c: np.ndarray, at: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+        """``STATS`` of each pair's closes."""
+        runs, last = len(first), np.append(first[1:], c.shape[1]) - 1
+        run = np.repeat(np.arange(runs), last - first + 1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            r = np.diff(c) / c[:, :-1]
+        # A step from a zero close is infinite or undefined and counts for neither leg.
+        good = (run[1:] == run[:-1]) & np.isfinite(r).all(axis=0)
+        r, run = r[:, good], run[1:][good]
+        n = np.bincount(run, minlength=runs)
+        total = lambda values: np.bincount(run, values, runs)
+        # Deviations from a run's first return are exactly 0 for constant returns, and so is their variance.
+        base = np.zeros((2, runs))
+        base[:, run[::-1]] = r[:, ::-1]
+        r = r - base[:, run]
+        mean = np.stack([total(leg) for leg in r]) / np.maximum(n, 1)
+        r = r - mean[:, run]
+        squares = [total(r[0] * r[0]), total(r[1] * r[1]), total(r[0] * r[1])]
+        return [first, n, *(base + mean), *squares, *c[:, first], *c[:, last]]
+
+    return _from_cells(closes, shifts, t, blocks, moments_of, DAILY.removeprefix(f"{CELL_KEYS}, "))
+
+
+def pair_steps(closes: DataFrame, t: str = "t", blocks: int = BLOCKS) -> DataFrame:
+    """Each pair's shared moments, but for its first, with the shared moment before: ``symbol1, symbol2``, ``STEPS``.
+
+    ``closes`` has one row per (``symbol``, ``t``).  Steps within a day come straight from the cells.  Those from one
+    day to the next are made from one row per pair and day.  A null close comes back as NaN.
+    """
+    typed = lambda names: ", ".join(f"{name} {'long' if name.endswith('t') else 'double'}" for name in names)
+
+    def steps_of(c: np.ndarray, at: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+        later = np.delete(np.arange(len(at)), first)
+        return [later, at[later], at[later - 1], *c[:, later], *c[:, later - 1]]
+
+    def ends_of(c: np.ndarray, at: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+        last = np.append(first[1:], len(at)) - 1
+        return [first, at[first], at[last], *c[:, first], *c[:, last]]
+
+    # Unshifted, so the width does not matter.
+    closes = closes.withColumn("width_ms", F.lit(1))
+    within = _from_cells(closes, [0], t, blocks, steps_of, typed(STEPS))
+    days = _from_cells(closes, [0], t, blocks, ends_of, typed(ENDS))
+    before = Window.partitionBy("symbol1", "symbol2").orderBy("day")
+    between = days.select(
+        "*", *(F.lag(last).over(before).alias(name) for last, name in (("last_t", "before_t"), ("last1", "before1"), ("last2", "before2")))
+    ).where(F.col("before_t").isNotNull())
+    columns = ["symbol1", "symbol2", *STEPS]
+    return within.select(*columns).unionByName(between.select(*columns))
 
 
 def pair_moments(

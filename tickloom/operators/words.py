@@ -32,11 +32,14 @@ def word_counts(words: DataFrame, with_files: str | None = None) -> DataFrame:
 def top_ties(counts: DataFrame, group: list[str] | None = None, n: str = "n") -> DataFrame:
     """Rows whose count equals the largest count (of their group), all ties kept.
 
-    ``rank() == 1`` lets Spark keep only each map task's local leaders before
-    the shuffle (a partial group limit), so little data moves even without a
-    group key.
+    Without a group the largest count is found first and the rows are filtered
+    by it where they are, so ties stay spread over the tasks.  With one,
+    ``rank() == 1`` lets Spark keep only each task's local leaders before the
+    shuffle (a partial group limit).
     """
-    w = Window.partitionBy(*(group or [])).orderBy(F.col(n).desc())
+    if not group:
+        return counts.join(F.broadcast(counts.agg(F.max(n).alias(n))), n, "left_semi").select(*counts.columns)
+    w = Window.partitionBy(*group).orderBy(F.col(n).desc())
     return counts.withColumn("_rk", F.rank().over(w)).where(F.col("_rk") == 1).drop("_rk")
 
 

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.moments import DAY_MS, format_day, format_moment, moment_ms
 from tickloom.operators.correlation import pearson_from_moments
 from tickloom.operators.graph import connected_components, strongest_forest
-from tickloom.operators.pair_moments import PAIR_KEYS, blocks_for, daily_pair_moments, merge_days, pair_moments
+from tickloom.operators.pair_moments import PAIR_KEYS, blocks_for, daily_pair_moments, merge_days, pair_moments, pair_steps
 from tickloom.operators.pairs import align_pairs, decode_pairs, encode_symbols, symbol_codes
-from tickloom.operators.returns import pair_returns
 from tickloom.operators.trades import filter_days, filter_session, with_buckets, with_moment_ms
 from tickloom.session import run_folder
 from tickloom.sources.candle_files import require_closes, validated_candles
@@ -60,17 +59,19 @@ def aligned_close_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def pair_return_series(spark: SparkSession, base: str) -> DataFrame:
     """Per pair, simple returns between consecutive shared session moments (null after a zero close)."""
-    a, codes = _coded_pairs(spark, base)
-    r = pair_returns(a, ["symbol1", "symbol2"])
-    r = r.select(
+    steps = pair_steps(candle_closes(spark, base), blocks=blocks_for(read_candle_bars(spark, base)))
+    before = [F.col("before1"), F.col("before2")]
+    usable = F.lit(True)
+    for close in before:
+        usable = usable & (close != 0) & ~F.isnan(close)
+    returns = [F.when(usable & ~F.isnan(c), (F.col(c) - b) / b) for c, b in zip(("close1", "close2"), before, strict=True)]
+    return steps.select(
         "symbol1",
         "symbol2",
         format_moment("t").alias("moment"),
-        format_moment("prev_t").alias("prev_moment"),
-        "ret1",
-        "ret2",
+        format_moment("before_t").alias("prev_moment"),
+        *(r.alias(f"ret{leg}") for leg, r in enumerate(returns, 1)),
     )
-    return decode_pairs(r, codes)
 
 
 def pair_shared_buckets(spark: SparkSession, base: str) -> DataFrame:

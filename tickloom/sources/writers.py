@@ -54,16 +54,17 @@ def read_candle_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_report(df: DataFrame, path: str, line: Column, order: list, single_file: bool = False) -> DataFrame:
     """Write ``line`` for every row in a total order; return the rows in that order without computing them again.
 
-    By default the rows are range-partitioned by ``order``, so the part files,
-    read in name order, are one ordered report.  ``single_file`` shuffles the
-    rows into one partition and sorts it there; it is meant for outputs whose
-    size is bounded (one row per word length or log), and the upstream stages
-    keep their parallelism.
+    The rows are range-partitioned by ``order`` and sorted by many tasks, so
+    the part files, read in name order, are one ordered report.  With
+    ``single_file`` the sorted parts are stored first, and one task appends
+    them to each other in order; it holds no more than a few rows at a time.
     """
-    rows = cut_lineage(df)
-    out = rows.repartition(1).sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
-    out.select(line.alias("value")).write.mode("overwrite").text(path)
-    return rows.orderBy(*order)
+    rows = cut_lineage(df).orderBy(*order)
+    if single_file:
+        rows = cut_lineage(rows)
+    out = rows.select(line.alias("value"))
+    (out.coalesce(1) if single_file else out).write.mode("overwrite").text(path)
+    return rows
 
 
 def gathered_by(df: DataFrame, column: str) -> DataFrame:
