@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ NOT_SPACE = r"[^\x20\x09-\x0D]"
 SPANS = "array<struct<start:int,end:int,kind:string>>"
 
 
+#: Folders written by :func:`stored` on the way to a result that :func:`stored_alone` is making.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
+
+
 def read_documents(spark: SparkSession, base: str) -> DataFrame:
     """The stored documents: ``doc_id, text, lang, source, n_chars``."""
     return spark.read.parquet(f"{base}/documents.parquet")
@@ -27,10 +32,31 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later uses read the files instead of computing ``df`` again, also after an executor is lost.
     """
     path = run_folder(df.sparkSession, name)
+    if (made := _on_the_way.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(spark: SparkSession, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """What ``make`` returns, stored; tables that :func:`stored` wrote for it are removed, also if it fails.
+
+    They can hold whole texts, with the personal data that the result lacks.
+    """
+    made: list[str] = []
+    outer = _on_the_way.set(made)
+    try:
+        try:
+            result = make()
+        finally:
+            _on_the_way.reset(outer)
+        return stored(result, name)
+    finally:
+        for folder in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -34,6 +34,7 @@ from tickloom.llm.common import (
     read_documents,
     span_text,
     stored,
+    stored_alone,
     text_or_empty,
     unused,
 )
@@ -262,12 +263,16 @@ def sanitise(docs: DataFrame) -> DataFrame:
 
 
 def document_personal_data(spark: SparkSession, base: str) -> DataFrame:
-    """Every document with its entities by kind and the places of all spans."""
-    found = find_spans(read_documents(spark, base), ["doc_id"])
-    entities = F.col("entities")
-    return found.select(
-        "row.doc_id",
-        *(count_kind(entities, kind).alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(span_text(entities), 256).alias("base_sha256"),
-        span_text(F.concat("entities", "terms")).alias("spans"),
-    )
+    """Every document with its entities by kind and the places of all spans; no copy of a text is left behind."""
+
+    def listed() -> DataFrame:
+        found = find_spans(read_documents(spark, base), ["doc_id"])
+        entities = F.col("entities")
+        return found.select(
+            "row.doc_id",
+            *(count_kind(entities, kind).alias(f"n_{kind}") for kind in KINDS),
+            F.sha2(span_text(entities), 256).alias("base_sha256"),
+            span_text(F.concat("entities", "terms")).alias("spans"),
+        )
+
+    return stored_alone(spark, "personal-data-places", listed)
