@@ -13,10 +13,12 @@ stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm import exact_dedup, packing, pii, quality_rules, simhash_dedup
-from tickloom.llm.common import read_documents, stored
+from tickloom.llm.common import read_documents, stored_alone
 from tickloom.llm.token_ids import tokenizer_path
 
 
@@ -55,8 +57,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """All stages over the documents in ``base``, each stored before the next."""
-    docs = read_documents(spark, base)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, base), f"corpus-{name}")
-    return docs
+    """All stages over the documents in ``base``, each stored before the next; only the last result is left."""
+    *early, (_, last) = STAGES
+
+    def pieces() -> DataFrame:
+        docs = read_documents(spark, base)
+        for name, stage in early:
+            docs = stored_alone(spark, f"corpus-{name}", partial(stage, spark, docs, base))
+        return last(spark, docs, base)
+
+    return stored_alone(spark, "corpus", pieces)
