@@ -23,6 +23,7 @@ MODULES = [
         "tickloom.plans.trade_lines",
         "tickloom.plans.candles",
         "tickloom.plans.candle_tables",
+        "tickloom.plans.contracts",
         "tickloom.plans.text",
         "tickloom.plans.logs",
         "tickloom.streaming.alerts",
@@ -49,6 +50,7 @@ KEYS = {
     "candles_midnight_grid": ["symbol", "moment"],
     "close_series": ["width_s", "symbol", "moment"],
     "characteristic_words_per_file": ["file_name", "rank"],
+    "continuous_contract_series": ["family", "moment"],
     "daily_candles": ["day", "symbol"],
     "daily_pair_correlations": ["day", "symbol1", "symbol2"],
     "daily_price_report": ["day", "symbol"],

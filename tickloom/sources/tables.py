@@ -42,6 +42,19 @@ CANDLE_BARS_SCHEMA = T.StructType(
     ]
 )
 
+CONTRACT_BARS_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("moment", T.StringType()),
+        T.StructField("delivery", T.LongType()),
+        T.StructField("open", T.DoubleType()),
+        T.StructField("high", T.DoubleType()),
+        T.StructField("low", T.DoubleType()),
+        T.StructField("close", T.DoubleType()),
+        T.StructField("volume", T.LongType()),
+    ]
+)
+
 BROKER_FILLS_SCHEMA = T.StructType(
     [
         T.StructField("fill_id", T.LongType()),
@@ -73,6 +86,7 @@ SCHEMAS = {
     "ticks": TICKS_SCHEMA,
     "tick_lines": TICK_LINES_SCHEMA,
     "candle_bars": CANDLE_BARS_SCHEMA,
+    "contract_bars": CONTRACT_BARS_SCHEMA,
     "broker_fills": BROKER_FILLS_SCHEMA,
     "corpus_lines": CORPUS_LINES_SCHEMA,
     "job_log_lines": JOB_LOG_LINES_SCHEMA,
@@ -104,6 +118,11 @@ def read_candle_bars(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "candle_bars")
 
 
+def read_contract_bars(spark: SparkSession, base: str) -> DataFrame:
+    """The ``contract_bars`` table of ``base``."""
+    return read_table(spark, base, "contract_bars")
+
+
 def read_corpus_lines(spark: SparkSession, base: str) -> DataFrame:
     """The ``corpus_lines`` table of ``base``."""
     return read_table(spark, base, "corpus_lines")
