@@ -33,6 +33,14 @@ def test_pieces_equal_the_library_and_decode():
     assert [pieces.decode(i) for i in ids] == [t.replace("▁", " ") for t in TEXTS]
 
 
+def test_pieces_of_texts_with_markers_equal_the_library():
+    rng = random.Random(5)
+    parts = ["▁", " ", "▁▁", "  ", "a", "the", "é", "\n", "ing", "."]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(5000)]
+    pieces = sentence_pieces.PieceModel(token_ids.tokenizer_path("piece_bpe_32k.model"))
+    assert [np.frombuffer(i, "<u4").tolist() for i in pieces.encode(texts)] == [pieces.model.encode(t) for t in texts]
+
+
 def test_documents_are_restored_from_pieces(documents):
     rows = sentence_pieces.encode_pieces(documents([*enumerate(TEXTS[:9]), (20, None)]), token_ids.tokenizer_path("piece_bpe_32k.model"))
     assert {r.doc_id: r.restored for r in rows.collect()} == dict(enumerate(TEXTS[:9])) | {20: ""}

@@ -3,8 +3,8 @@
 A Misra-Gries summary of the text digests names every digest that may make up
 a given share of the rows.  Their groups are then counted exactly, and the
 winners, a table whose size the share bounds, are broadcast: copies of a
-frequent text are decided where they are read.  All other digests are grouped
-by an ordinary shuffle, in which no group can be larger than that share.
+frequent text are decided where they are read.  All other digests are counted by
+an ordinary shuffle and joined back, so no task holds a whole group.
 
 Of equal texts the row with the largest ``doc_id`` stays.  A null text equals
 an empty one.  A null ``doc_id`` loses to any other; of rows that repeat both
@@ -49,20 +49,11 @@ def copy_groups(docs: DataFrame, one_in: int = FREQUENT_ONE_IN) -> DataFrame:
     )
     candidates = F.broadcast(frequent_digests(rows.select("digest"), one_in))
     rank = F.struct("doc_id", "row")
-    winners = stored(
-        rows.join(candidates, "digest", "left_semi")
-        .groupBy("digest")
-        .agg(F.max(rank).alias("best"), F.count("*").alias("group_size")),
-        "frequent-texts",
-    )
+    groups = lambda some: some.groupBy("digest").agg(F.max(rank).alias("best"), F.count("*").alias("group_size"))
+    winners = stored(groups(rows.join(candidates, "digest", "left_semi")), "frequent-texts")
     frequent = rows.join(F.broadcast(winners), "digest")
-    group = Window.partitionBy("digest")
-    rest = (
-        rows.join(F.broadcast(winners.select("digest")), "digest", "left_anti")
-        .withColumn("best", F.max(rank).over(group))
-        .withColumn("group_size", F.count("*").over(group))
-    )
-    return frequent.unionByName(rest).select(
+    rest = rows.join(F.broadcast(winners.select("digest")), "digest", "left_anti")
+    return frequent.unionByName(rest.join(groups(rest), "digest")).select(
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
         "group_size",

@@ -9,7 +9,8 @@ keeps apart from the piece before it.  Words reuse the states of the prefix
 they share with the word before, and the pieces are read backwards.
 
 Characters the model lacks become their UTF-8 bytes.  A null or empty text has
-no pieces.  Decoding returns the text unchanged.
+no pieces.  Decoding returns the text, with a space for every ``▁`` in it, as the
+model cannot tell them apart.
 """
 
 from __future__ import annotations
@@ -98,7 +99,7 @@ class PieceModel:
         split = []
         for text in texts:
             words = [SPACE + word for word in text.split(" ")] if text else []
-            split.append(SEGMENTS.findall("".join(words)) if SPACE in words else words)
+            split.append(SEGMENTS.findall("".join(words)) if SPACE in words or SPACE in text else words)
         new = {word for words in split for word in words} - self.words.keys()
         if len(self.words) + len(new) > REMEMBERED:
             self.words.clear()

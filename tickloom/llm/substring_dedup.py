@@ -1,13 +1,13 @@
-"""Removal of passages that an earlier document already has, by relative Lempel-Ziv factors.
+"""Removal of passages that an earlier document already has, by matching blocks of text.
 
-All texts together are the reference.  It is indexed in blocks: the rarest
+All texts together are the reference.  It is indexed in blocks: the smallest
 phrase of every 13-word window, by hash, is the window's anchor, consecutive
 windows with one anchor form a block, and equal passages are cut into equal
-blocks wherever they stand.  Each document is factored against the blocks of
-all documents before it:
+blocks wherever they stand.  Each document is compared with the blocks of all
+documents before it:
 
-* a block that an earlier document has in full is one factor;
-* where only the anchor is shared, a factor begins or ends inside the block,
+* a block that an earlier document has in full is repeated as a whole;
+* where only the anchor is shared, a repeat may begin or end inside the block,
   and its windows are looked up one by one.
 
 Every word covered by a 13-word window that also starts in a document with a

@@ -4,8 +4,9 @@ Listed rules name a host and a path start; the longest that fits decides.  The
 other URLs are judged by mined rules: FP-growth finds combinations of URL
 tokens (host labels, path parts, query names) that are frequent among labelled
 pages, and combinations whose pages are almost always labelled bad become
-blocking rules, pruned by support, confidence and lift.  A rule goes if one
-with a token less is right at least as often.  Rules are matched
+blocking rules, pruned by support, confidence and lift.  A token that is a rule
+by itself is not combined further, and a longer rule goes if one with a token
+less is right at least as often.  Rules are matched
 through an inverted index from their rarest token, then checked in full.
 
 A null URL or one without ``://`` has an empty host and path and is allowed.
@@ -70,17 +71,21 @@ def url_tokens(url: Column) -> Column:
 
 
 def _telling_tokens(pages: DataFrame) -> DataFrame:
-    """``token, leader`` for tokens of enough bad pages to be in a rule, from ``page, tokens, bad``.
+    """``token, leader, confidence`` for tokens of enough bad pages to be in a rule, from ``page, tokens, bad``.
 
     Tokens that all occur on the same pages have the first of them as leader.  Mining sees only leaders: each set of
     tokens that always come together would otherwise be mined in every combination.
     """
     token = F.explode("tokens").alias("token")
     telling = pages.where("bad").select(token).groupBy("token").count().where(F.col("count") >= MIN_PAGES).select("token")
-    found = pages.select("page", token).join(telling, "token").groupBy("token")
-    places = found.agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(page))").alias("places"))
+    found = pages.select("page", "bad", token).join(telling, "token").groupBy("token")
+    places = found.agg(
+        F.count("*").alias("n"),
+        F.avg(F.col("bad").cast("int")).alias("confidence"),
+        F.expr("bit_xor(xxhash64(page))").alias("places"),
+    )
     leaders = places.groupBy("n", "places").agg(F.min("token").alias("leader"))
-    return stored(places.join(leaders, ["n", "places"]).select("token", "leader"), "url-tokens")
+    return stored(places.join(leaders, ["n", "places"]).select("token", "leader", "confidence"), "url-tokens")
 
 
 def _without_covered(rules: DataFrame) -> DataFrame:
@@ -94,26 +99,28 @@ def _without_covered(rules: DataFrame) -> DataFrame:
 
 
 def mine_rules(labelled: DataFrame) -> DataFrame:
-    """Blocking rules from ``tokens`` and ``bad`` (boolean): ``mined, tokens, confidence``."""
+    """Blocking rules from ``tokens`` and ``bad`` (boolean): ``mined, tokens, confidence``.
+
+    What a single token tells is counted directly.  Combinations with it would block no further page, so FP-growth, which
+    gathers its frequent tokens in one place, sees only the tokens that need company.
+    """
     pages = stored(labelled.select(F.monotonically_increasing_id().alias("page"), "tokens", "bad"), "labelled-urls")
+    share = pages.agg(F.avg(F.col("bad").cast("int"))).first()[0]
     telling = _telling_tokens(pages)
-    leaders = pages.select("page", F.explode("tokens").alias("leader")).join(telling.select("leader").distinct(), "leader")
+    alone = (F.col("confidence") >= MIN_CONFIDENCE) & (F.col("confidence") > F.lit(share))
+    single = telling.where(alone).select(F.array("token").alias("tokens"), "confidence")
+    partners = telling.where(~alone).select("leader").distinct()
+    leaders = pages.select("page", F.explode("tokens").alias("leader")).join(partners, "leader")
     leaders = leaders.groupBy("page").agg(F.collect_list("leader").alias("leaders"))
     mark = F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))
-    items = F.concat(F.coalesce("leaders", F.array().cast("array<string>")), mark)
-    pages = stored(pages.select("page", "bad").join(leaders, "page", "left").select(items.alias("items")), "url-items")
+    items = pages.select("page", "bad").join(leaders, "page").select(F.concat("leaders", mark).alias("items"))
+    items = stored(items, "url-items")
     # Half a page less, as the share is multiplied by the number of pages again and rounded up.
-    support = min(1.0, (MIN_PAGES - 0.5) / max(1, pages.count()))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(pages)
-    rules = (
-        model.associationRules.where(F.array_contains("consequent", BAD) & (F.col("lift") > 1))
-        .select(F.sort_array("antecedent").alias("tokens"), "confidence")
-        .withColumn("leader", F.when(F.size("tokens") == 1, F.col("tokens")[0]))
-        .join(telling, "leader", "left")
-        # What one token tells, the tokens that it leads tell as well.
-        .select(F.when(F.col("token").isNotNull(), F.array("token")).otherwise(F.col("tokens")).alias("tokens"), "confidence")
-        .select(F.array_join("tokens", " ").alias("mined"), "tokens", "confidence")
-    )
+    support = min(1.0, (MIN_PAGES - 0.5) / max(1, items.count()))
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(items)
+    several = model.associationRules.where(F.array_contains("consequent", BAD) & (F.size("antecedent") > 1))
+    several = several.where(F.col("confidence") > F.lit(share)).select(F.sort_array("antecedent").alias("tokens"), "confidence")
+    rules = single.unionByName(several).select(F.array_join("tokens", " ").alias("mined"), "tokens", "confidence")
     return _without_covered(stored(rules, "url-rule-candidates"))
 
 
