@@ -42,6 +42,8 @@ MEASURES = {
 FEW = 5
 #: A group of so many documents has a limit halfway between its own and its language's.
 HALFWAY = 5000
+#: Size of the quantile sketches, which rank values to about 0.2 %; they are exact for groups of up to so many documents.
+SKETCH_SIZE = 1600
 
 
 def count_words_and_repeats(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -117,9 +119,9 @@ def adaptive_limits(counted: DataFrame, halfway: int = HALFWAY) -> DataFrame:
     sketches = (
         counted.where(~F.col("base_failed"))
         .groupBy("lang", "source")
-        .agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
+        .agg(F.count("*").alias("n"), *(F.kll_sketch_agg_double(m, SKETCH_SIZE).alias(m) for m in MEASURES))
     )
-    by_lang = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in MEASURES))
+    by_lang = sketches.groupBy("lang").agg(*(F.kll_merge_agg_double(m, SKETCH_SIZE).alias(f"lang_{m}") for m in MEASURES))
 
     own = F.col("n") / (F.col("n") + halfway)
 
