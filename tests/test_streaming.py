@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.conftest import duck, write_table
 from tests.helpers import assert_frames_match
 from tickloom.plans import reference_sql
-from tickloom.streaming import jobs
+from tickloom.streaming import alerts, jobs
 
 
 def _stage(spark, df, folder, name):
@@ -280,3 +280,21 @@ def test_rejected_lines_appear_once_across_restarts(spark, tmp_path):
     jobs.reject_stream(spark, folder, out, "*.parquet", max_files=1).awaitTermination()
     got = sorted(tuple(r) for r in jobs._read(spark, f"{out}/table", jobs.REJECTS_DDL).collect())
     assert got == [("a", 2, "blank"), ("a", 3, "fields"), ("b", 1, "fields"), ("b", 2, "price")]
+
+# Registered jobs and the key of their result.
+STORED_AS_FOLDERS = [
+    (jobs.streaming_daily_range, ["day", "symbol"]),
+    (jobs.streaming_trade_ingest, ["deal_id"]),
+    (jobs.streaming_trade_quarantine, ["src_file", "line_no"]),
+    (alerts.silent_instrument_alerts, ["symbol", "last_moment"]),
+]
+
+
+@pytest.mark.parametrize("job, key", STORED_AS_FOLDERS, ids=lambda x: getattr(x, "__name__", ""))
+def test_a_table_of_several_files_gives_the_rows_of_one_file(spark, data_root, tmp_path, job, key):
+    base = os.path.join(data_root, "sf0.001")
+    for name in ("ticks", "tick_lines", "broker_fills", "corpus_lines", "job_log_lines"):
+        spark.read.parquet(f"{base}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = job(spark, base).toPandas()
+    assert len(expected)
+    assert_frames_match(job(spark, str(tmp_path)).toPandas(), expected, key)

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.moments import DAY_MS, format_moment
 from tickloom.operators.trades import with_moment_ms
 from tickloom.session import cut_lineage, run_folder
-from tickloom.sources.tables import TICKS_SCHEMA
+from tickloom.sources.tables import TICKS_SCHEMA, table_path
 from tickloom.streaming.io import drain, path_exists, start_merging, table_stream, write_batch
 
 ALERTS = "symbol string, last_ms bigint, alert_deal_id bigint"
@@ -121,5 +121,5 @@ def silence_alerts(spark: SparkSession, out: str) -> DataFrame:
 def silent_instrument_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Stream the trade table through :func:`silence_alert_stream`: half an hour without a deal while others trade."""
     out = run_folder(spark, "silent_instrument_alerts")
-    drain(silence_alert_stream(spark, base, out, "ticks.parquet"))
+    drain(silence_alert_stream(spark, table_path(base, "ticks"), out))
     return silence_alerts(spark, out)

@@ -36,7 +36,10 @@ def table_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files under ``folder``, sub-folders included (optionally only names matching ``file_glob``)."""
+    """Stream the Parquet files under ``folder``, sub-folders included (optionally only names matching ``file_glob``).
+
+    ``folder`` may also be a stored table's own path, be it one file or a folder of part files.
+    """
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

@@ -27,7 +27,7 @@ from tickloom.operators import candles as C
 from tickloom.operators.trades import filter_session, priced_trades, with_bucket, with_buckets
 from tickloom.plans.trade_lines import LOADED_COLUMNS, LOADED_DDL, first_line_per_deal
 from tickloom.session import run_folder
-from tickloom.sources.tables import CORPUS_LINES_SCHEMA, JOB_LOG_LINES_SCHEMA, TICK_LINES_SCHEMA, TICKS_SCHEMA
+from tickloom.sources.tables import CORPUS_LINES_SCHEMA, JOB_LOG_LINES_SCHEMA, TICK_LINES_SCHEMA, TICKS_SCHEMA, table_path
 from tickloom.sources.trade_lines import parse_trade_lines
 from tickloom.streaming.io import (
     disk_backed_state,
@@ -371,21 +371,21 @@ def streaming_session_candles(spark: SparkSession, base: str) -> DataFrame:
 def streaming_daily_range(spark: SparkSession, base: str) -> DataFrame:
     """Stream the trade table through :func:`daily_range_stream` and return the daily ranges."""
     out = run_folder(spark, "streaming_daily_range")
-    drain(daily_range_stream(spark, base, out, "ticks.parquet"))
+    drain(daily_range_stream(spark, table_path(base, "ticks"), out))
     return _read(spark, f"{out}/table", RANGE_DDL)
 
 
 def streaming_trade_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stream the raw export lines through :func:`trade_ingest_stream` and return the typed trade table."""
     out = run_folder(spark, "streaming_trade_ingest")
-    drain(trade_ingest_stream(spark, base, out, "tick_lines.parquet"))
+    drain(trade_ingest_stream(spark, table_path(base, "tick_lines"), out))
     return ingested_trades(spark, out)
 
 
 def streaming_trade_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Stream the raw export lines through :func:`reject_stream` and return the rejected lines."""
     out = run_folder(spark, "streaming_trade_quarantine")
-    drain(reject_stream(spark, base, out, "tick_lines.parquet"))
+    drain(reject_stream(spark, table_path(base, "tick_lines"), out))
     return _read(spark, f"{out}/table", REJECTS_DDL)
 
 
