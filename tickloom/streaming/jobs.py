@@ -406,7 +406,7 @@ def streaming_word_counts(spark: SparkSession, base: str) -> DataFrame:
 def streaming_job_log_stats(spark: SparkSession, base: str) -> DataFrame:
     """Stream the job-log lines through :func:`job_log_stats_stream` and return the per-run figures."""
     out = run_folder(spark, "streaming_job_log_stats")
-    drain(job_log_stats_stream(spark, base, out, "job_log_lines.parquet"))
+    drain(job_log_stats_stream(spark, table_path(base, "job_log_lines"), out))
     return _read(spark, f"{out}/table", LOG_STATS_DDL)
 
 
