@@ -285,6 +285,7 @@ def test_rejected_lines_appear_once_across_restarts(spark, tmp_path):
 STORED_AS_FOLDERS = [
     (jobs.streaming_daily_range, ["day", "symbol"]),
     (jobs.streaming_job_log_stats, ["log_file"]),
+    (jobs.streaming_session_candles, ["symbol", "moment"]),
     (jobs.streaming_trade_ingest, ["deal_id"]),
     (jobs.streaming_trade_quarantine, ["src_file", "line_no"]),
     (alerts.silent_instrument_alerts, ["symbol", "last_moment"]),

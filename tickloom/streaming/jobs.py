@@ -364,7 +364,7 @@ def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:
 def streaming_session_candles(spark: SparkSession, base: str) -> DataFrame:
     """Stream the trade table through :func:`session_candles_stream` and return the finished candle table."""
     out = run_folder(spark, "streaming_session_candles")
-    drain(session_candles_stream(spark, base, out, "ticks.parquet"))
+    drain(session_candles_stream(spark, table_path(base, "ticks"), out))
     return _read(spark, f"{out}/table", CANDLES_DDL)
 
 
