@@ -399,7 +399,7 @@ def streaming_lagged_correlations(spark: SparkSession, base: str) -> DataFrame:
 def streaming_word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Stream the text lines through :func:`word_counts_stream` and return counts with the top words marked."""
     out = run_folder(spark, "streaming_word_counts")
-    drain(word_counts_stream(spark, base, out, "corpus_lines.parquet"))
+    drain(word_counts_stream(spark, table_path(base, "corpus_lines"), out))
     return current_top_words(spark, f"{out}/table")
 
 
