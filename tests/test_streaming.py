@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.conftest import duck, write_table
 from tests.helpers import assert_frames_match
 from tickloom.plans import reference_sql
-from tickloom.streaming import alerts, jobs
+from tickloom.streaming import alerts, fills, jobs
 
 
 def _stage(spark, df, folder, name):
@@ -284,6 +284,7 @@ def test_rejected_lines_appear_once_across_restarts(spark, tmp_path):
 # Registered jobs and the key of their result.
 STORED_AS_FOLDERS = [
     (jobs.streaming_daily_range, ["day", "symbol"]),
+    (fills.streaming_fill_matching, ["fill_id"]),
     (jobs.streaming_job_log_stats, ["log_file"]),
     (jobs.streaming_session_candles, ["symbol", "moment"]),
     (jobs.streaming_word_counts, ["word"]),

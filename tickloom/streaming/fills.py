@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.moments import DAY_MS
 from tickloom.operators.trades import with_moment_ms
 from tickloom.session import run_folder
-from tickloom.sources.tables import BROKER_FILLS_SCHEMA, TICKS_SCHEMA
+from tickloom.sources.tables import BROKER_FILLS_SCHEMA, TICKS_SCHEMA, table_path
 from tickloom.streaming.io import drain, path_exists, read_stored, start_merging, store_new_rows, table_stream, upsert
 
 #: How long after its deal a report can come.
@@ -93,5 +93,5 @@ def matched_fills(spark: SparkSession, out: str) -> DataFrame:
 def streaming_fill_matching(spark: SparkSession, base: str) -> DataFrame:
     """Stream the broker's reports and the trade table through :func:`fill_matching_stream`; one row per report."""
     out = run_folder(spark, "streaming_fill_matching")
-    drain(fill_matching_stream(spark, base, base, out, "broker_fills.parquet", "ticks.parquet"))
+    drain(fill_matching_stream(spark, table_path(base, "broker_fills"), table_path(base, "ticks"), out))
     return matched_fills(spark, out)
