@@ -288,6 +288,7 @@ STORED_AS_FOLDERS = [
     (jobs.streaming_job_log_stats, ["log_file"]),
     (jobs.streaming_session_candles, ["symbol", "moment"]),
     (jobs.streaming_word_counts, ["word"]),
+    (jobs.watermarked_candle_stream, ["symbol", "moment"]),
     (jobs.streaming_trade_ingest, ["deal_id"]),
     (jobs.streaming_trade_quarantine, ["src_file", "line_no"]),
     (alerts.silent_instrument_alerts, ["symbol", "last_moment"]),

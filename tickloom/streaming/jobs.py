@@ -413,7 +413,7 @@ def streaming_job_log_stats(spark: SparkSession, base: str) -> DataFrame:
 def watermarked_candle_stream(spark: SparkSession, base: str) -> DataFrame:
     """Stream the trade table through :func:`watermarked_candles_stream` and return the emitted candles."""
     out = run_folder(spark, "watermarked_candle_stream")
-    drain(watermarked_candles_stream(spark, base, out, "ticks.parquet"))
+    drain(watermarked_candles_stream(spark, table_path(base, "ticks"), out))
     return spark.read.parquet(f"{out}/table")
 
 
