@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import write_table
 from tickloom.functions.moments import DAY_MS
@@ -96,3 +97,16 @@ def test_jobs_without_any_usable_deal(spark, tmp_path):
     write_table(spark, tmp_path, "ticks", bad)
     jobs = (ticks.asynchronous_pair_correlations, ticks.last_price_spreads, ticks.trading_bursts, ticks.volume_subtotals)
     assert [job(spark, str(tmp_path)).count() for job in jobs] == [0, 0, 0, 0]
+
+
+def test_more_deals_make_more_tasks_not_larger_ones(spark, data_root, monkeypatch):
+    held = []
+
+    def compare(rows, *args):
+        held.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return compare_with_last_known(rows, *args)
+
+    monkeypatch.setattr(ticks, "TASK_DEALS", 100, raising=False)
+    monkeypatch.setattr(ticks, "compare_with_last_known", compare)
+    ticks.last_price_spreads(spark, f"{data_root}/sf0.001")
+    assert sum(held) > 2000 and max(held) < 200

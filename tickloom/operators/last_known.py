@@ -70,7 +70,7 @@ def compare_with_last_known(
     rows = cut_lineage(rows)
     names = [c for c in rows.columns if c != "symbol"]
     days = rows.groupBy(F.floor(F.col("t") / DAY_MS).alias("day")).count()
-    busiest, last_day = days.agg(F.max("count"), F.max("day")).first()
+    busiest, last_day, n_days = days.agg(F.max("count"), F.max("day"), F.count("day")).first()
     a_day = max(1, -(-(busiest or 0) // slice_rows))
 
     def cell(key: tuple, table: pa.Table) -> pa.Table:
@@ -103,7 +103,8 @@ def compare_with_last_known(
 
     schema = "day long, symbol string, other_symbol string, " + ", ".join(f"{name} double" for name in merge)
     # A fixed number of partitions: the rows are few for the work they cause, so merging by size would idle cores.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # With one for every slice at least, a task sorts few slices however many there are.
+    partitions = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_days * a_day)
     held = with_last_before(rows, a_day, None if within_day else last_day or 0).repartition(partitions, "slice")
     by_slice = held.groupBy("slice").applyInArrow(cell, schema)
     return by_slice.groupBy("day", "symbol", "other_symbol").agg(*(MERGE[how](name).alias(name) for name, how in merge.items()))

@@ -30,6 +30,8 @@ from tickloom.operators.trades import filter_session, filter_symbols, priced_tra
 from tickloom.sources.tables import read_ticks
 
 FIVE_MIN = 300_000
+#: Deals that a task counts once by moment.  They take several times the memory that their shuffled size suggests.
+TASK_DEALS = 100_000
 
 
 def _priced(spark: SparkSession, base: str) -> DataFrame:
@@ -314,8 +316,10 @@ def last_price_spreads(spark: SparkSession, base: str) -> DataFrame:
     prices compared with were.  Both directions of a pair have their own rows.
     """
     deals = _priced(spark, base).where("price > 0").select("symbol", "ts_ms", "deal_id", "price")
-    # Deals at one moment share what is known there.  Distinct deals and their moments need one shuffle.
-    moments = deals.repartition("symbol", "ts_ms").distinct().groupBy("symbol", F.col("ts_ms").alias("t")).agg(
+    # Deals at one moment share what is known there.  Distinct deals and their moments need one shuffle, into
+    # a number of tasks that grows with the table, so that a task's memory does not.
+    tasks = read_ticks(spark, base).count() // TASK_DEALS + 1
+    moments = deals.repartition(tasks, "symbol", "ts_ms").distinct().groupBy("symbol", F.col("ts_ms").alias("t")).agg(
         F.count(F.lit(1)).cast("double").alias("deals"),
         F.sum("price").alias("total"),
         F.min("price").alias("low"),
