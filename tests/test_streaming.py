@@ -286,6 +286,7 @@ STORED_AS_FOLDERS = [
     (jobs.streaming_daily_range, ["day", "symbol"]),
     (fills.streaming_fill_matching, ["fill_id"]),
     (jobs.streaming_job_log_stats, ["log_file"]),
+    (jobs.streaming_lagged_correlations, ["symbol1", "symbol2", "width_s", "shift"]),
     (jobs.streaming_session_candles, ["symbol", "moment"]),
     (jobs.streaming_word_counts, ["word"]),
     (jobs.watermarked_candle_stream, ["symbol", "moment"]),

@@ -392,7 +392,7 @@ def streaming_trade_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def streaming_lagged_correlations(spark: SparkSession, base: str) -> DataFrame:
     """Stream the trade table through :func:`lagged_correlations_stream` (1 and 5 minutes, shifts -2..2)."""
     out = run_folder(spark, "streaming_lagged_correlations")
-    drain(lagged_correlations_stream(spark, base, out, "ticks.parquet"))
+    drain(lagged_correlations_stream(spark, table_path(base, "ticks"), out))
     return _read(spark, f"{out}/correlations", CORR_DDL)
 
 
